@@ -63,7 +63,7 @@ def with_running(
             .agg(*(fold(name).alias(name) for name, (fold, _) in totals.items()))
             .withColumns({**before(keys, direction(_SLICE)), _SEED: F.lit(True)})
         )
-        sliced = sliced.unionByName(seeds)
+        sliced = sliced.unionByName(seeds, allowMissingColumns=True)
     within_slice = before([_SLICE, *keys], F.desc(_SEED), *map(direction, order))
     return sliced.withColumns(within_slice).filter(~F.col(_SEED)).drop(_SLICE, _SEED)
 
