@@ -1,6 +1,7 @@
 """Sorting users into segments by volume, block share and request size, with k-means."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ def with_point(habits: DataFrame) -> DataFrame:
         return (axis - mean) / deviation if deviation else F.lit(0.0)
 
     point = F.array(*(standardised(axis, *scale) for axis, scale in zip(axes, scales)))
-    return habits.withColumn("point", point)
+    return habits.withColumn("point", array_to_vector(point))
 
 
 def fit_segments(points: DataFrame, segments: int = SEGMENTS) -> KMeansModel | None:
@@ -56,6 +57,7 @@ def fit_segments(points: DataFrame, segments: int = SEGMENTS) -> KMeansModel | N
         weightCol="count",
         maxIter=200,
         tol=0.01,
+        solver="row",
     )
     for seed in range(MAX_STARTS):
         model = kmeans.setSeed(seed).setInitMode("random" if seed else "k-means||").fit(distinct)
@@ -66,13 +68,15 @@ def fit_segments(points: DataFrame, segments: int = SEGMENTS) -> KMeansModel | N
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
     """Each segment's number of users and mean point."""
-    means = [F.avg(F.col("point")[index]).alias(f"mean_{axis}") for index, axis in enumerate(AXES)]
+    point = vector_to_array(F.col("point"))
+    means = [F.avg(point[index]).alias(f"mean_{axis}") for index, axis in enumerate(AXES)]
     return segmented.groupBy("segment").agg(F.count("*").alias("users"), *means)
 
 
 def run_user_segments(spark: SparkSession, star_dir: str, out_dir: str) -> DataFrame:
     """Return each user's habits and `segment`, and write the segments' profiles to `out_dir`."""
-    points = with_point(materialize(user_habits(*read_tables(spark, star_dir, AUDIT_EVENTS, USERS))))
+    habits = user_habits(*read_tables(spark, star_dir, AUDIT_EVENTS, USERS))
+    points = with_point(materialize(habits))
     model = fit_segments(points)
     segmented = model.transform(points) if model else points.withColumn("segment", F.lit(0))
     publish(segment_profiles(segmented), f"{out_dir}/segment_profiles.parquet")

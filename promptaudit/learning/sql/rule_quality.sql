@@ -6,7 +6,8 @@ with judged as materialized (
 ), flags as (
     select unnest(list_append(labels, 'ANY')) as rule_name, has_pii from judged where len(labels) > 0
 ), rules as (
-    select label as rule_name from ${scan_rules} union all select 'ANY'
+    select unnest(['SSN', 'Email', 'Phone', 'Credit card', 'Bank account', 'Routing number',
+                   'Account number', 'ANY']) as rule_name
 )
 select rule_name, count(has_pii) as flagged, count(*) filter (has_pii) as confirmed,
        confirmed / nullif(flagged, 0) as precision_rate,

@@ -49,7 +49,8 @@ def assign_topics(prompts: DataFrame, topics: int = TOPICS) -> DataFrame:
         HashingTF(inputCol="words", outputCol="present", numFeatures=FEATURES, binary=True),
         IDF(inputCol="present", outputCol="weighted", minDocFreq=2),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=topics, predictionCol="topic", maxIter=15, tol=0.01, seed=0),
+        # The block solver fails when there are fewer distinct prompts than topics.
+        KMeans(k=topics, predictionCol="topic", maxIter=15, tol=0.01, seed=0, solver="row"),
     ]
     return Pipeline(stages=stages).fit(prompts).transform(prompts).select(*prompts.columns, "topic")
 
