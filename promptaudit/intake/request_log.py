@@ -92,9 +92,10 @@ def run_intake(
         return rows.join(known_ids, "request_id", "left_anti")
 
     def log_and_set_aside() -> None:
-        unlogged = without(incoming, store.read(REQUEST_LOGS), "id")
+        # Copies go first, on the map side: a request stuck in redelivery would swamp the join.
+        unlogged = without(incoming.dropDuplicates(["request_id"]), store.read(REQUEST_LOGS), "id")
         logged = store.append(REQUEST_LOGS, log_rows(unlogged, replies.filter(in_range), prices))
-        open_ids = as_lookup(without(unlogged.select("request_id").distinct(), logged, "id"))
+        open_ids = as_lookup(without(unlogged.select("request_id"), logged, "id"))
         waiting = incoming.dropna(subset="message").join(open_ids, "request_id", "left_semi")
         store.replace(AWAITING_REPLY, waiting.distinct())
 

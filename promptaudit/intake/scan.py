@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from promptaudit.functions import pii
 from promptaudit.functions.events import decide
+from promptaudit.operators.lookup import as_lookup
 from promptaudit.sources.schemas import MODEL_REPLIES, PROMPT_REQUESTS
 from promptaudit.sources.store import read_table, read_tables
 
@@ -68,7 +69,7 @@ def response_pii_scan(replies: DataFrame, requests: DataFrame) -> DataFrame:
         .select("reply_id", "request_id", F.col("hits").alias("own"))
         .filter(F.col("own") != 0)
         .distinct()
-        .join(request_hits(requests), "request_id", "left")
+        .join(as_lookup(request_hits(requests)), "request_id", "left")
         .select(
             "reply_id",
             "request_id",

@@ -96,7 +96,9 @@ def _split_points(positions: DataFrame) -> tuple[Column, int]:
 
 def _slice_of(position: Column, points: Column, slices: int) -> Column:
     """Binary search: the number of split points at or before the position."""
-    steps = [1 << power for power in reversed(range(max(slices - 1, 1).bit_length()))]
+    if slices == 1:
+        return F.lit(0)
+    steps = [1 << power for power in reversed(range((slices - 1).bit_length()))]
 
     def advance(found: Column, step: Column) -> Column:
         return F.when(F.get(points, found + step - 1) <= position, found + step).otherwise(found)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from promptaudit.functions.money import MONEY, price
 from promptaudit.functions.times import in_seconds, interval
 from promptaudit.operators.frames import value_range
+from promptaudit.operators.lookup import as_lookup
 from promptaudit.sources.schemas import MODEL_REPLIES, PROMPT_REQUESTS, Table
 from promptaudit.sources.store import Store
 from promptaudit.streaming.replay import replay
@@ -43,7 +44,7 @@ def request_outcomes(arrivals: DataFrame, timeout: timedelta = REPLY_TIMEOUT) ->
     reply = F.struct("reply_id", in_seconds(end - start).alias("latency_seconds"), "cost_usd")
     in_time = (
         arrivals.filter(F.isnotnull("reply_id"))
-        .join(received, "request_id")
+        .join(as_lookup(received), "request_id")
         .filter(end.between(start, start + interval(timeout)))
         .select("request_id", reply.alias("reply"))
     )
@@ -75,8 +76,8 @@ def start_reply_matching(
 
 def _match_batch(store: Store, batch: DataFrame) -> None:
     earlier = store.read(ARRIVALS)
-    new = store.append(ARRIVALS, batch)
-    touched = new.select("request_id").distinct()
+    new = store.append(ARRIVALS, batch.distinct())
+    touched = as_lookup(new.select("request_id").distinct())
     related = earlier.filter(F.col("request_id").between(*value_range(new, "request_id"))).join(
         touched, "request_id", "left_semi"
     )
