@@ -2,9 +2,10 @@
 
     <archive>/request_logs.parquet/log_day=2026-07-01/sync_run=3/
 
-Each run adds its own subfolder to the days it has rows for, so late rows displace nothing. A run
-that stopped is repeated under the same number and overwrites what it left. The archive is an
-ordinary table folder: every job that reads a raw log can read it.
+Each run adds its own subfolder to the days it has rows for, so late rows displace nothing. It notes
+its range of ids before it writes. A run that stopped is repeated with the same number and range,
+and so overwrites exactly what it left. Between runs the archive is an ordinary table folder: every
+job that reads a raw log can read it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,7 @@ def log_day() -> Column:
 
 def read_archive(store: Store) -> DataFrame:
     """The rows of all completed runs, with `log_day` and `sync_run`."""
-    return store.read(ARCHIVED_LOG, where=F.col("sync_run") < store.load_no)
+    return store.read(ARCHIVED_LOG, where=F.col("sync_run") <= store.marks.get("runs", 0))
 
 
 def overwrite_days(rows: DataFrame, archive_dir: str) -> None:
@@ -50,15 +51,24 @@ def sync_raw_log(
 ) -> None:
     """Copy the log rows above the highest id copied so far; `up_to_id` limits a backfill step."""
     store = Store(spark, archive_dir)
-    new = above(read_table(spark, log_dir, REQUEST_LOGS), "id", store.marks.get("highest_id"))
+    log = read_table(spark, log_dir, REQUEST_LOGS)
+    if "planned_id" in store.marks:
+        _copy_planned_range(store, log)
+    new = above(log, "id", store.marks.get("highest_id"))
     if up_to_id is not None:
         new = new.filter(F.col("id") <= up_to_id)
     _, highest_id = value_range(new, "id")
-    if highest_id is None:
-        return
-    located = new.withColumns({"log_day": log_day(), "sync_run": F.lit(store.load_no)})
-    overwrite_days(located, archive_dir)
-    store.marks["highest_id"] = highest_id
+    if highest_id is not None:
+        store.marks["planned_id"] = highest_id
+        store.commit()
+        _copy_planned_range(store, log)
+
+
+def _copy_planned_range(store: Store, log: DataFrame) -> None:
+    run, planned_id = store.marks.get("runs", 0) + 1, store.marks.pop("planned_id")
+    rows = above(log, "id", store.marks.get("highest_id")).filter(F.col("id") <= planned_id)
+    overwrite_days(rows.withColumns({"log_day": log_day(), "sync_run": F.lit(run)}), store.folder)
+    store.marks.update(highest_id=planned_id, runs=run)
     store.commit()
 
 
