@@ -21,8 +21,8 @@ from promptaudit.session import run_together
 from promptaudit.sources import files
 from promptaudit.sources.schemas import Table
 
-# An upserted table is rewritten in one piece when it has grown to this many.
-MAX_UPSERT_PARTS = 32
+# This many subfolders of a table are merged into one, and this many merged ones again, and so on.
+PARTS_PER_MERGE = 32
 
 _LOAD = "load_no"
 
@@ -64,18 +64,17 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, once per load. Returns them as stored."""
-        return self._write(table, rows, table.name, keep=self.parts(table))
+        self._merge_newest_parts(table)
+        return self._write(table, rows, table.name, self.parts(table), self.load_no)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, once per load. Returns them as stored."""
-        return self._write(table, rows, table.name, keep=[])
+        return self._write(table, rows, table.name, [], self.load_no)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Update and insert by key, writing only the given rows. Returns them as stored."""
         if not table.upserted:
             raise ValueError(f"{table.name} is not declared as an upserted table")
-        if len(self.parts(table)) >= MAX_UPSERT_PARTS:
-            self.compact(table)
         return self.append(table, rows)
 
     def start_over(self, *tables: Table) -> None:
@@ -83,23 +82,32 @@ class Store:
         self._parts.update({table.name: [] for table in tables})
         self.marks = {}
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many small loads have left in many small files."""
-        self._write(table, self.read(table), f"{table.name}-compacted", keep=[])
-
     def commit(self) -> None:
         """Publish everything written since the last commit, together with `marks`."""
         state = {"load_no": self.load_no, "parts": self._parts, "marks": self.marks}
         files.create_json(self.spark, f"{self.folder}/_loads/{self.load_no:08d}.json", state)
         self.load_no += 1
 
-    def _write(self, table: Table, rows: DataFrame, name: str, keep: list[str]) -> DataFrame:
+    def _merge_newest_parts(self, table: Table) -> None:
+        """Keep a table that gains a subfolder a minute quick to list, without rewriting it all."""
+        parts = self.parts(table)
+        older, newest = parts[:-PARTS_PER_MERGE], parts[-PARTS_PER_MERGE:]
+        names = {part.rpartition("/")[2] for part in newest}
+        if len(newest) == PARTS_PER_MERGE and len(names) == 1:
+            # Merged rows count as the previous load's, so that this load's upserts win over them.
+            rows = self._scan(table, newest)
+            self._write(table, rows, f"{names.pop()}-merged", older, self.load_no - 1)
+            self._merge_newest_parts(table)
+
+    def _write(
+        self, table: Table, rows: DataFrame, name: str, keep: list[str], version: int
+    ) -> DataFrame:
         part = f"load-{self.load_no:08d}/{name}"
         if part in self._parts.get(table.name, ()):
             raise RuntimeError(f"{table.name} was already written in this load; commit first")
         rows = table.conform(rows)
         if table.upserted:
-            rows = rows.withColumn(_LOAD, F.lit(self.load_no))
+            rows = rows.withColumn(_LOAD, F.lit(version))
         rows.write.mode("overwrite").parquet(f"{self.folder}/{part}")
         self._parts[table.name] = [*keep, part]
         return self._scan(table, [part])
