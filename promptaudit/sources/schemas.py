@@ -30,6 +30,10 @@ class Table:
         (column,) = self.key
         return column
 
+    def narrowed(self, name: str, *columns: str) -> "Table":
+        """Another table, with this one's key and some of its other columns."""
+        return Table(name, {kept: self.columns[kept] for kept in (*self.key, *columns)}, self.key)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns by name, in its order and with its types."""
         return rows.selectExpr(

@@ -19,10 +19,12 @@ from promptaudit.reports.blocks import TOLERATED_BLOCKS
 from promptaudit.sources.schemas import AUDIT_EVENTS, Table
 from promptaudit.sources.store import Store
 from promptaudit.streaming.replay import replay
-from promptaudit.streaming.runner import read_feed, start_stream
+from promptaudit.streaming.runner import read_feed, record_unseen, start_stream
 
 BURST_GAP = timedelta(minutes=10)
 
+MERGED_BLOCKS = AUDIT_EVENTS.narrowed("merged_blocks", "user_id", "event_timestamp")
+
 # Runs of any length. One that was merged into an earlier run is `absorbed` and takes on that
 # run's end and count, so both only ever grow from one version of a row to the next.
 BLOCK_RUNS = Table(
@@ -44,10 +46,11 @@ def start_block_bursts(
 ) -> StreamingQuery:
     """Keep `block_runs` current; `current_bursts` reads the long ones."""
     blocks = read_feed(spark, feed_dir, AUDIT_EVENTS).filter(is_blocked())
-    return start_stream(blocks.select("user_id", "event_timestamp"), out_dir, _merge_batch, every)
+    return start_stream(MERGED_BLOCKS.conform(blocks), out_dir, _merge_batch, every)
 
 
-def _merge_batch(store: Store, blocks: DataFrame) -> None:
+def _merge_batch(store: Store, batch: DataFrame) -> None:
+    blocks = record_unseen(store, MERGED_BLOCKS, batch)
     earliest, latest = map(time_literal, value_range(blocks, "event_timestamp"))
     gap = interval(BURST_GAP)
     within_reach = (F.col("ended_at") >= earliest - gap) & (F.col("started_at") <= latest + gap)

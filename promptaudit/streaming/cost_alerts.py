@@ -17,6 +17,7 @@ from promptaudit.operators.running import with_running
 from promptaudit.reports.cost_outliers import exceeds_mean
 from promptaudit.session import run_together
 from promptaudit.sources.schemas import AUDIT_EVENTS, Table
+from promptaudit.sources.scratch import materialize
 from promptaudit.sources.store import Store
 from promptaudit.streaming.replay import replay
 from promptaudit.streaming.runner import read_feed, start_stream
@@ -52,11 +53,14 @@ def start_cost_outliers(
 
 
 def _flag_batch(store: Store, batch: DataFrame) -> None:
-    new = above(batch, "event_id", store.marks.get("highest_id"))
-    rows = store.read(DEPARTMENT_HISTORY).unionByName(new)
+    new = above(batch, "event_id", store.marks.get("highest_id")).distinct()
+    rows = materialize(store.read(DEPARTMENT_HISTORY).unionByName(new))
 
     def raise_alerts() -> None:
-        totals = {"prior_events": (F.sum, F.col("events")), "prior_cost": (F.sum, F.col("cost_usd"))}
+        totals = {
+            "prior_events": (F.sum, F.col("events")),
+            "prior_cost": (F.sum, F.col("cost_usd")),
+        }
         prior = F.col("prior_cost"), F.col("prior_events")
         judged = with_running(rows, ["event_id"], totals, per="department_id")
         alerts = judged.filter(exceeds_mean(*prior)).withColumn("prior_avg_cost", ratio(*prior))

@@ -11,17 +11,12 @@ from promptaudit.sources.schemas import AUDIT_EVENTS, Table
 from promptaudit.sources.store import Store
 from promptaudit.star.usage_summary import USAGE_SUMMARY, add_to_summary
 from promptaudit.streaming.replay import replay
-from promptaudit.streaming.runner import first_deliveries, read_feed, start_stream
+from promptaudit.streaming.runner import read_feed, record_unseen, start_stream
 
 HOURLY_LATENESS = "24 hours"
 
-COUNTED_EVENTS = Table(
-    "counted_events",
-    {
-        name: AUDIT_EVENTS.columns[name]
-        for name in ("event_id", "event_timestamp", "prompt_tokens", "response_tokens", "cost_usd")
-    },
-    key=("event_id",),
+COUNTED_EVENTS = AUDIT_EVENTS.narrowed(
+    "counted_events", "event_timestamp", "prompt_tokens", "response_tokens", "cost_usd"
 )
 HOURLY_DECISIONS = Table(
     "hourly_decisions",
@@ -45,8 +40,7 @@ def start_daily_usage(
 
 
 def _count_batch(store: Store, batch: DataFrame) -> None:
-    new = first_deliveries(batch, "event_id", [store.read(COUNTED_EVENTS)])
-    add_to_summary(store, store.append(COUNTED_EVENTS, new))
+    add_to_summary(store, record_unseen(store, COUNTED_EVENTS, batch))
 
 
 def start_hourly_decisions(

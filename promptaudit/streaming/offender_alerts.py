@@ -14,8 +14,11 @@ from promptaudit.reports.dimensions import with_names
 from promptaudit.sources.schemas import AUDIT_EVENTS, DEPARTMENTS, USERS, Table
 from promptaudit.sources.store import Store, read_tables
 from promptaudit.streaming.replay import replay
-from promptaudit.streaming.runner import read_feed, start_stream
+from promptaudit.streaming.runner import read_feed, record_unseen, start_stream
 
+COUNTED_BLOCKS = AUDIT_EVENTS.narrowed(
+    "counted_blocks", "event_timestamp", "user_id", "department_id"
+)
 WINDOW_COUNTS = Table(
     "window_counts",
     {
@@ -39,17 +42,18 @@ def start_repeat_offenders(
     An alert appears with the batch that crosses the limit, long before its window ends. Users and
     departments are looked up in `star_dir`.
     """
-    blocks = read_feed(spark, feed_dir, AUDIT_EVENTS).filter(is_blocked())
-    dated = blocks.select("user_id", "department_id", event_date())
-    return start_stream(dated, out_dir, partial(_count_batch, star_dir=star_dir), every)
+    blocks = COUNTED_BLOCKS.conform(read_feed(spark, feed_dir, AUDIT_EVENTS).filter(is_blocked()))
+    return start_stream(blocks, out_dir, partial(_count_batch, star_dir=star_dir), every)
 
 
-def _count_batch(store: Store, blocks: DataFrame, star_dir: str) -> None:
+def _count_batch(store: Store, batch: DataFrame, star_dir: str) -> None:
+    blocks = record_unseen(store, COUNTED_BLOCKS, batch).select("*", event_date())
     first_day, last_day = value_range(blocks, "event_date")
     if first_day is None:
         return
     daily = blocks.groupBy("user_id", "department_id", "event_date").count()
-    week = F.window(F.col("event_date").cast("timestamp_ntz"), f"{OFFENDER_PERIOD.days} days", "1 day")
+    midnight = F.col("event_date").cast("timestamp_ntz")
+    week = F.window(midnight, f"{OFFENDER_PERIOD.days} days", "1 day")
     additions = (
         with_names(daily, *read_tables(store.spark, star_dir, USERS, DEPARTMENTS))
         .groupBy(week, "username", "department_name")

@@ -67,3 +67,9 @@ def first_deliveries(batch: DataFrame, key: str, seen: Sequence[DataFrame]) -> D
     in_range = F.col(key).between(*value_range(batch, key))
     seen_keys = union_all(rows.select(key) for rows in seen).filter(in_range)
     return batch.dropDuplicates([key]).join(seen_keys, key, "left_anti")
+
+
+def record_unseen(store: Store, seen: Table, batch: DataFrame) -> DataFrame:
+    """Add the batch's first deliveries to the `seen` table, and return just those."""
+    new = first_deliveries(seen.conform(batch), seen.id_column, [store.read(seen)])
+    return store.append(seen, new)
