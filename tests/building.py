@@ -4,13 +4,30 @@ import uuid
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+
+from promptaudit.operators.lookup import BROADCAST_LIMIT_SETTING
+from promptaudit.operators.running import SLICE_ROWS_SETTING
+from promptaudit.sources.store import Store
+from promptaudit.streaming.replay import DELIVERIES_SETTING
 
 NOON = datetime(2026, 3, 2, 12)
 
+# Makes small tables take the paths meant for huge ones, in a zone with daylight saving time.
+AS_IF_HUGE = {
+    SLICE_ROWS_SETTING: "5",
+    BROADCAST_LIMIT_SETTING: "-1",
+    DELIVERIES_SETTING: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -59,6 +76,21 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_at_commit(number=1):
+    """The enclosed job dies at its n-th commit: its tables are written, but not yet visible."""
+    commit, commits = Store.commit, count(1)
+
+    def commit_or_die(store):
+        if next(commits) >= number:
+            raise OSError("power cut")
+        commit(store)
+
+    with mock.patch.object(Store, "commit", commit_or_die):
+        with pytest.raises(Exception, match="power cut"):
+            yield
+
+
 def request(request_id, message="Summarise the memo.", **other):
     return {
         "request_id": request_id,

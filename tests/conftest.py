@@ -2,29 +2,26 @@ import os
 
 import pytest
 
-from promptaudit.operators.lookup import BROADCAST_LIMIT_SETTING
-from promptaudit.operators.running import SLICE_ROWS_SETTING
 from promptaudit.session import build_session
-from promptaudit.streaming.replay import DELIVERIES_SETTING
 from tests.awkward import awkward_tables
-from tests.building import settings, write_tables
-
-# Makes small tables take the paths meant for huge ones, in a zone with daylight saving time.
-AS_IF_HUGE = {
-    SLICE_ROWS_SETTING: "5",
-    BROADCAST_LIMIT_SETTING: "-1",
-    DELIVERIES_SETTING: "3",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "America/New_York",
-}
+from tests.building import AS_IF_HUGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    # Tiny jobs end before the optimising compiler would pay off.
+    quick_jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": quick_jvm,
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 

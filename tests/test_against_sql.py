@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from promptaudit.crosscheck import crosscheck_sql
@@ -27,6 +29,7 @@ from promptaudit.streaming import (
     scan_route,
 )
 from promptaudit.validation import export_checks, gate, log_checks, star_checks
+from tests.building import AS_IF_HUGE, settings
 from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
@@ -105,6 +108,21 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """The outcome for each selected query on one set of tables. They run side by side."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(query):
+        assert_matches_sql(query(spark, folder), crosscheck_sql(STATEMENTS[query]), folder)
+
+    with settings(spark, AS_IF_HUGE if request.param == "awkward" else {}):
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            return {query: pool.submit(compare, query) for query in selected}
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, any_dir, query):
-    assert_matches_sql(query(spark, any_dir), crosscheck_sql(STATEMENTS[query]), any_dir)
+def test_query_matches_its_statement(comparisons, query):
+    comparisons[query].result()
