@@ -47,7 +47,8 @@ def _choose_moves(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("target"))
         for end in ("a", "b")
     ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
+    each_end = F.explode(F.array("a", "b")).alias("node")
+    offers = edges.select(each_end, F.least(*ranked).alias("best"))
     return as_lookup(offers.groupBy("node").agg(F.min("best")["target"].alias("target")))
 
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 SLICE_ROWS_SETTING = "spark.promptaudit.minSliceRows"
 DEFAULT_SLICE_ROWS = 100_000
@@ -42,13 +42,10 @@ def with_running(
     """
     keys = [per] if per else []
     direction = F.desc if backwards else F.asc
-    position = [*keys, *order]
-    points, slices = _split_points(rows.select(*position))
-    sliced = rows.select(
-        "*",
-        *(value.alias(name) for name, (_, value) in totals.items()),
-        _slice_of(F.struct(*position), points, slices).alias(_SLICE),
-        F.lit(False).alias(_SEED),
+    positions = rows.select(*keys, *order)
+    points = _split_points(positions)
+    sliced = _with_slice(rows, points, positions.schema).select(
+        "*", *(value.alias(name) for name, (_, value) in totals.items()), F.lit(False).alias(_SEED)
     )
 
     def before(partition: list[str], *sort: Column) -> dict[str, Column]:
@@ -56,9 +53,9 @@ def with_running(
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         return {name: fold(name).over(earlier) for name, (fold, _) in totals.items()}
 
-    if slices > 1:
+    if points:
         seeds = (
-            (sliced.filter(_is_cut(per, points)) if per else sliced)
+            (sliced.filter(_is_cut(per, points, positions.schema)) if per else sliced)
             .groupBy(_SLICE, *keys)
             .agg(*(fold(name).alias(name) for name, (fold, _) in totals.items()))
             .withColumns({**before(keys, direction(_SLICE)), _SEED: F.lit(True)})
@@ -76,37 +73,42 @@ def with_serial(
     return counted.withColumn(name, F.zeroifnull(name) + after + 1)
 
 
-def _split_points(positions: DataFrame) -> tuple[Column, int]:
-    """A constant, ascending array of positions that start a slice, and the number of slices."""
+def _split_points(positions: DataFrame) -> list[str]:
+    """The positions that start a slice, ascending and as JSON: about MAX_SLICES at most."""
     spark = positions.sparkSession
     row_count = positions.count()
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(math.ceil(row_count / slice_rows), SLICES_PER_PARTITION * partitions, MAX_SLICES)
-    text, point_count = "[]", 0
-    if wanted > 1:
-        sample = positions.sample(min(1.0, wanted * SAMPLES_PER_SLICE / row_count), seed=0)
-        chosen = F.filter(
-            F.sort_array(F.collect_list(F.struct("*"))),
-            lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0,
-        )
-        text, point_count = sample.agg(F.to_json(chosen, _JSON), F.size(chosen)).collect()[0]
-    return F.from_json(F.lit(text), ArrayType(positions.schema), _JSON), point_count + 1
+    if wanted <= 1:
+        return []
+    sample = positions.sample(min(1.0, wanted * SAMPLES_PER_SLICE / row_count), seed=0)
+    chosen = F.filter(
+        F.sort_array(F.collect_list(F.struct("*"))),
+        lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0,
+    )
+    return sample.agg(F.transform(chosen, lambda point: F.to_json(point, _JSON))).collect()[0][0]
 
 
-def _slice_of(position: Column, points: Column, slices: int) -> Column:
-    """Binary search: the number of split points at or before the position."""
-    if slices == 1:
-        return F.lit(0)
-    steps = [1 << power for power in reversed(range((slices - 1).bit_length()))]
+def _constant(points: Sequence[str], position: StructType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(position), _JSON)
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(points, found + step - 1) <= position, found + step).otherwise(found)
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _with_slice(rows: DataFrame, points: Sequence[str], position: StructType) -> DataFrame:
+    """Add the number of split points at or before each row, found by binary search.
+
+    Each step is a projection that settles one bit, which keeps the search in generated code. The
+    closing generator stops Spark from copying all steps into a later filter.
+    """
+    rows = rows.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range(len(points).bit_length())):
+        middles = _constant(points[2**bit - 1 :: 2 ** (bit + 1)], position)
+        is_past = F.get(middles, F.col(_SLICE)) <= F.struct(*position.names)
+        rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + F.when(is_past, 1).otherwise(0))
+    return rows.withColumn(_SLICE, F.explode(F.array(_SLICE)))
 
 
-def _is_cut(key: str, points: Column) -> Column:
+def _is_cut(key: str, points: Sequence[str], position: StructType) -> Column:
     """Whether a split point touches the row's key. Only these keys, two per slice, need seeds."""
-    lower, upper = F.get(points, F.col(_SLICE) - 1), F.get(points, F.col(_SLICE))
-    return F.col(key).isin(lower[key], upper[key])
+    cut_keys = _constant(points, position)[key]
+    return F.col(key).isin(F.get(cut_keys, F.col(_SLICE) - 1), F.get(cut_keys, F.col(_SLICE)))

@@ -61,8 +61,12 @@ def repeat_offenders(
 
     `as_of` defaults to the latest event, so that the report does not depend on when it is run.
     """
-    end = time_literal(as_of) if as_of else events.agg(F.max("event_timestamp")).scalar()
-    recent = F.col("event_timestamp").between(end - interval(period), end)
+    time = F.col("event_timestamp")
+    if as_of:
+        recent = time.between(time_literal(as_of - period), time_literal(as_of))
+    else:
+        # Subtracting inside the subquery leaves a plain bound, by which Parquet skips old events.
+        recent = time >= events.agg(F.max(time) - interval(period)).scalar()
     per_key = events.filter(is_blocked() & recent).groupBy("user_id", "department_id").count()
     return (
         with_names(per_key, users, departments)
@@ -158,16 +162,20 @@ def raise_block_rate_alerts(spark: SparkSession, star_dir: str, alerts_dir: str)
 
 
 def query_top_blocked_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where blocks pile up: the five leading departments."""
     return top_blocked_departments(*read_tables(spark, data_dir, AUDIT_EVENTS, DEPARTMENTS))
 
 
 def query_repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was blocked more than three times in the latest week on record."""
     return repeat_offenders(*read_events_and_dimensions(spark, data_dir))
 
 
 def query_repeat_offender_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was ever a repeat offender, and how bad their worst week was."""
     return repeat_offender_history(read_table(spark, data_dir, AUDIT_EVENTS))
 
 
 def query_block_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the days on which a department's block rate jumped."""
     return raise_block_rate_alerts(spark, data_dir, new_folder(spark, "alerts"))

@@ -11,7 +11,7 @@ from promptaudit.intake import scan
 from promptaudit.operators.components import connected_components
 from promptaudit.operators.lookup import BROADCAST_LIMIT_SETTING, as_lookup
 from promptaudit.operators.running import SLICE_ROWS_SETTING, with_running, with_serial
-from promptaudit.reports import cost_outliers, findings, operations, spend, usage, users
+from promptaudit.reports import blocks, cost_outliers, findings, operations, spend, usage, users
 from promptaudit.sources.scratch import shared_folder
 from promptaudit.validation import star_checks
 from tests.building import settings
@@ -105,6 +105,11 @@ def test_filters_and_column_choice_reach_the_files(spark, sample_dir, capsys):
     assert "user_id" not in physical_plan(usage.query_daily_usage(spark, sample_dir), capsys)
 
 
+def test_the_start_of_the_offender_period_reaches_the_files(spark, sample_dir, capsys):
+    plan = physical_plan(blocks.query_repeat_offenders(spark, sample_dir), capsys)
+    assert "GreaterThanOrEqual(event_timestamp" in plan
+
+
 def test_the_audit_sample_is_trimmed_before_and_after_its_shuffle(spark, sample_dir, capsys):
     plan = physical_plan(operations.query_audit_sample(spark, sample_dir), capsys)
     assert len(re.findall(r"\d\) WindowGroupLimit", plan)) == 2
