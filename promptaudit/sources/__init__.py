@@ -1 +1 @@
-"""Table definitions, and reading and writing tables as Parquet and CSV."""
+"""Table definitions, Parquet and CSV input and output, and the import of SQLite logs."""

@@ -7,7 +7,7 @@ from promptaudit.operators.frames import union_all
 from promptaudit.operators.lookup import as_lookup
 from promptaudit.operators.running import with_serial
 from promptaudit.sources import files
-from promptaudit.sources.schemas import CSV_LINES, STAR_TABLES, Table
+from promptaudit.sources.schemas import CSV_LINES, STAR_TABLES, USERS, Table
 from promptaudit.sources.scratch import materialize
 from promptaudit.sources.store import Store
 
@@ -49,7 +49,8 @@ def read_csv_lines(spark: SparkSession, export_dir: str) -> DataFrame:
     """Unchecked files, `<table>.csv` or `<table>/*.csv`, as a table of numbered lines.
 
     Lines are numbered by file name and position. Large files are split among tasks, which is why
-    a cell may not hold a line break here.
+    a cell may not hold a line break here. The header of a users file may say `role` for
+    `user_role`, and any header may start with the byte order mark that spreadsheets write.
     """
     patterns = [
         (table.name, pattern)
@@ -73,4 +74,10 @@ def read_csv_lines(spark: SparkSession, export_dir: str) -> DataFrame:
     lines = materialize(with_serial(unnumbered, ["file_name", "block", "read_order"], "line_id"))
     starts = as_lookup(lines.groupBy("file_name").agg(F.min("line_id").alias("first_id")))
     line_no = F.col("line_id") - F.col("first_id") + 1
-    return CSV_LINES.conform(lines.join(starts, "file_name").withColumn("line_no", line_no))
+    text = F.col("line_text")
+    says_role = (line_no == 1) & (F.col("target_table") == USERS.name) & ~text.contains("user_role")
+    renamed = F.regexp_replace(text, r'(?<![^,])("?)role\1(?![^,])', "user_role")
+    numbered = lines.join(starts, "file_name").withColumns(
+        {"line_no": line_no, "line_text": F.when(says_role, renamed).otherwise(text)}
+    )
+    return CSV_LINES.conform(numbered)

@@ -67,6 +67,13 @@ def test_files_load_by_header_name_and_rejections_cascade(spark, tmp_path):
     assert_same_rows(rejected.select("target_table", "line_no", "outcome"), expected)
 
 
+def test_a_spreadsheet_export_with_a_role_column_is_read(spark, tmp_path):
+    text = "user_id,username,department_id,role\r\n1,role,2,Clerk\r\n"
+    Path(tmp_path, "users.csv").write_bytes(text.encode("utf-8-sig"))
+    users = read_exported_table(spark, str(tmp_path), USERS, str(tmp_path / "quarantine"))
+    assert_same_rows(users.drop("line_id"), [(1, "role", 2, "Clerk")])
+
+
 def test_a_file_that_lacks_columns_is_reported(spark, tmp_path):
     Path(tmp_path, "users.csv").write_text("user_id,username\n1,ann\n2,bob\n")
     quarantine_dir = str(tmp_path / "quarantine")
