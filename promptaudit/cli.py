@@ -22,6 +22,7 @@ from promptaudit.plans import ad_hoc, end_to_end, report_library
 from promptaudit.rawlog import archive, redaction, retention, rows
 from promptaudit.reports import blocks, estimates, spend, usage, users
 from promptaudit.session import build_session
+from promptaudit.sources import sqlite_log
 from promptaudit.star import csv_export, csv_load, load, usage_summary, users_upsert
 from promptaudit.streaming import (
     block_bursts,
@@ -40,6 +41,7 @@ PASSED, FAILED_VALIDATION, BAD_INPUT = 0, 1, 2
 JOBS: dict[str, Callable] = {
     "intake": request_log.run_intake,
     "end-to-end": end_to_end.run_end_to_end,
+    "import-sqlite": sqlite_log.import_sqlite_log,
     "sync-log": archive.sync_raw_log,
     "expire-texts": retention.apply_retention,
     "export-redacted": redaction.export_redacted_log,
@@ -101,8 +103,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             if parameter.default is parameter.empty:
@@ -114,6 +116,11 @@ def build_parser() -> argparse.ArgumentParser:
             shown = PRINTED_ROWS if name in PRINTING_JOBS else 0
             command.add_argument("--show", type=int, default=shown, help="rows to print")
             command.add_argument("--save", help="a new folder for the whole result, as Parquet")
+    listing = commands.choices["query"]
+    listing.formatter_class = argparse.RawDescriptionHelpFormatter
+    listing.epilog = "\n".join(
+        f"{name:<28}{inspect.getdoc(query)}" for name, query in ad_hoc.library_queries().items()
+    )
     return parser
 
 

@@ -120,4 +120,5 @@ def query_request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_logged_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was blocked or cleared, and for which labels."""
     return logged_decisions(read_table(spark, data_dir, REQUEST_LOGS))

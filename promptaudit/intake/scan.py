@@ -80,12 +80,15 @@ def response_pii_scan(replies: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def query_scan_pii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of personal data each request holds, and whether it may pass."""
     return scan_pii(read_table(spark, data_dir, PROMPT_REQUESTS))
 
 
 def query_pii_match_instances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where in each prompt every match lies, for highlighting it without storing it."""
     return pii_match_instances(read_table(spark, data_dir, PROMPT_REQUESTS))
 
 
 def query_response_pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which replies hold personal data, and whether the model brought it in."""
     return response_pii_scan(*read_tables(spark, data_dir, MODEL_REPLIES, PROMPT_REQUESTS))

@@ -66,4 +66,5 @@ def _extrapolate(measure: str) -> Column:
 
 
 def query_daily_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forecast of the last two weeks' requests and spend, beside what happened."""
     return daily_spend_forecast(read_table(spark, data_dir, AUDIT_EVENTS))

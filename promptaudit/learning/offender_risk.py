@@ -123,4 +123,5 @@ def run_offender_risk(
 
 
 def query_offender_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is likely to be blocked again and again in the coming four weeks."""
     return run_offender_risk(spark, data_dir, new_folder(spark, "offender-risk"))

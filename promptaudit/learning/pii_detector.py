@@ -88,4 +88,5 @@ def run_pii_detector(spark: SparkSession, feed_dir: str, out_dir: str) -> DataFr
 
 
 def query_learned_pii_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each request is to hold personal data, as learned from reviews."""
     return run_pii_detector(spark, data_dir, new_folder(spark, "pii-detector"))

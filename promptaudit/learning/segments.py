@@ -84,4 +84,5 @@ def run_user_segments(spark: SparkSession, star_dir: str, out_dir: str) -> DataF
 
 
 def query_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of five kinds of user each user is, by how they use the model."""
     return run_user_segments(spark, data_dir, new_folder(spark, "segments"))

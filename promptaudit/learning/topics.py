@@ -104,4 +104,5 @@ def blocked_prompt_topics(log: DataFrame, topics: int = TOPICS) -> DataFrame:
 
 
 def query_blocked_prompt_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What people were trying to do when they were blocked."""
     return blocked_prompt_topics(read_table(spark, data_dir, REQUEST_LOGS))

@@ -93,7 +93,7 @@ def unusual_user_days(
     excess = {name: F.greatest(F.col(f"{name}_signal"), F.lit(0.0)) for name in signals}
     score = F.round(F.sqrt(reduce(add, (value * value for value in excess.values()))), 4)
     strongest = F.greatest(
-        *(F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in excess.items())
+        *(F.struct(excess[name].alias("value"), F.lit(name).alias("name")) for name in signals)
     )
     unusual = materialize(
         user_days(events, findings)
@@ -111,4 +111,5 @@ def unusual_user_days(
 
 
 def query_unusual_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a user behaved unlike themselves, strangest first."""
     return unusual_user_days(*read_tables(spark, data_dir, AUDIT_EVENTS, PII_EVENTS))

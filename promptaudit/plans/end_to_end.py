@@ -73,4 +73,5 @@ def run_end_to_end(spark: SparkSession, feed_dir: str, out_dir: str) -> DataFram
 
 
 def query_requests_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the feed through log and star to usage and risk per day and department."""
     return run_end_to_end(spark, data_dir, new_folder(spark, "end-to-end"))

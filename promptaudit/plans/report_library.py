@@ -75,4 +75,5 @@ def run_reports(
 
 
 def query_report_library_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all standard reports to a new folder and count their rows."""
     return run_reports(spark, data_dir, new_folder(spark, "reports"))

@@ -32,4 +32,5 @@ def export_redacted_log(spark: SparkSession, log_dir: str, out_dir: str) -> Data
 
 
 def query_redacted_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a masked copy of the log for auditors and return it as stored."""
     return export_redacted_log(spark, data_dir, new_folder(spark, "redacted"))

@@ -71,4 +71,5 @@ def quarantine_rejects(spark: SparkSession, log_dir: str, out_dir: str) -> DataF
 
 
 def query_raw_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the log rows that no load can use, and say what is wrong with each."""
     return quarantine_rejects(spark, data_dir, new_folder(spark, "rejects"))

@@ -157,4 +157,5 @@ def _is_outlier(cost: Column, moments: Column) -> Column:
 
 
 def query_robust_cost_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a request normally costs in each department, extremes set aside."""
     return robust_cost_baseline(read_table(spark, data_dir, AUDIT_EVENTS))

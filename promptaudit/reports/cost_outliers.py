@@ -95,12 +95,15 @@ def cost_percentiles(events: DataFrame) -> DataFrame:
 
 
 def query_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty requests that most exceed their department's mean cost."""
     return cost_outliers(*read_events_and_dimensions(spark, data_dir))
 
 
 def query_cost_outlier_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All requests above twice their department's mean cost, for review."""
     return cost_outlier_events(read_table(spark, data_dir, AUDIT_EVENTS))
 
 
 def query_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a typical and a dear cleared request cost in each department."""
     return cost_percentiles(read_table(spark, data_dir, AUDIT_EVENTS))

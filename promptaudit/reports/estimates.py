@@ -65,4 +65,5 @@ def query_approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_approx_token_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large cleared requests get per department and month, to set limits by."""
     return token_quantiles(read_table(spark, data_dir, AUDIT_EVENTS))

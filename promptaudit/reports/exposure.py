@@ -67,8 +67,10 @@ def pii_sharing_groups(log: DataFrame) -> DataFrame:
 
 
 def query_shared_pii_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which identifiers turn up in the prompts of more than one user."""
     return shared_pii_values(read_table(spark, data_dir, REQUEST_LOGS))
 
 
 def query_pii_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which users an inquiry into a leaked identifier would have to cover."""
     return pii_sharing_groups(read_table(spark, data_dir, REQUEST_LOGS))

@@ -103,20 +103,25 @@ def pii_type_cooccurrence(findings: DataFrame) -> DataFrame:
 
 
 def query_pii_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which departments send personal data most often, relative to their traffic."""
     return pii_rate(read_table(spark, data_dir, AUDIT_EVENTS))
 
 
 def query_pii_rate_mom_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether personal data in requests is getting more or less common by the month."""
     return pii_rate_mom_trend(read_table(spark, data_dir, AUDIT_EVENTS))
 
 
 def query_block_ratio_by_pii_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether some types of personal data get through more often than others."""
     return block_ratio_by_pii_type(*read_tables(spark, data_dir, PII_EVENTS, AUDIT_EVENTS))
 
 
 def query_pii_type_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which types of personal data are on the rise, month by month."""
     return pii_type_trend(*read_tables(spark, data_dir, AUDIT_EVENTS, PII_EVENTS))
 
 
 def query_pii_type_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which types of personal data tend to be sent together."""
     return pii_type_cooccurrence(read_table(spark, data_dir, PII_EVENTS))

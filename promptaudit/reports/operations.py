@@ -53,8 +53,10 @@ def audit_sample(events: DataFrame, draw: str = "audit", per_stratum: int = 20)
 
 
 def query_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far behind each day's events were delivered."""
     return late_arrivals(read_table(spark, data_dir, AUDIT_EVENTS))
 
 
 def query_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable, weighted sample of events for checking by hand."""
     return audit_sample(read_table(spark, data_dir, AUDIT_EVENTS))

@@ -88,12 +88,15 @@ def frequent_prompts(log: DataFrame, min_share: float = FREQUENT_SHARE) -> DataF
 
 
 def query_repeated_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which prompts a user sent over again, and the money that wasted."""
     return repeated_submissions(read_table(spark, data_dir, REQUEST_LOGS))
 
 
 def query_risky_prompt_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which opening words tend to end in a block."""
     return risky_prompt_patterns(read_table(spark, data_dir, REQUEST_LOGS))
 
 
 def query_frequent_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which prompts come so often that a script or a cached answer is worth a look."""
     return frequent_prompts(read_table(spark, data_dir, REQUEST_LOGS))

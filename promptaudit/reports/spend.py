@@ -134,16 +134,20 @@ def publish_chargeback(
 
 
 def query_cost_per_user_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty users who spend most, beside what the average one spends."""
     return cost_per_user_ranked(*read_events_and_dimensions(spark, data_dir))
 
 
 def query_top_spenders_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who accounts for most of each department's bill."""
     return top_spenders_by_department(*read_events_and_dimensions(spark, data_dir))
 
 
 def query_cost_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each department used and spent in all."""
     return cost_by_department(*read_tables(spark, data_dir, AUDIT_EVENTS, DEPARTMENTS))
 
 
 def query_monthly_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return each cost center's monthly statement."""
     return publish_chargeback(spark, data_dir, new_folder(spark, "chargeback"))

@@ -137,20 +137,25 @@ def use_case_risk(log: DataFrame) -> DataFrame:
 
 
 def query_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the model was used each day, and at what cost."""
     return daily_usage(read_table(spark, data_dir, AUDIT_EVENTS))
 
 
 def query_decision_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of requests was blocked and cleared, daily and in all."""
     return decision_ratio(read_table(spark, data_dir, AUDIT_EVENTS))
 
 
 def query_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the dashboard table, with every subtotal."""
     return publish_usage_rollup(spark, data_dir, new_folder(spark, "dashboard"))
 
 
 def query_cross_department_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which departments pay for requests by other departments' people."""
     return cross_department_usage(*read_tables(spark, data_dir, AUDIT_EVENTS, USERS))
 
 
 def query_use_case_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stated purposes are risky, and which are expensive."""
     return use_case_risk(read_table(spark, data_dir, REQUEST_LOGS))

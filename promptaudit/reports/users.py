@@ -133,16 +133,20 @@ def publish_department_history(spark: SparkSession, star_dir: str, out_dir: str)
 
 
 def query_user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that compliance needs to know about each user, in one row."""
     return user_risk_profile(*read_tables(spark, data_dir, USERS, AUDIT_EVENTS, PII_EVENTS))
 
 
 def query_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each user sat down to work with the model, and what came of it."""
     return user_sessions(read_table(spark, data_dir, AUDIT_EVENTS))
 
 
 def query_cleared_after_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which blocks were followed by a quick retry that got through."""
     return cleared_after_block(read_table(spark, data_dir, AUDIT_EVENTS))
 
 
 def query_user_department_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return which department each user worked for, and when."""
     return publish_department_history(spark, data_dir, new_folder(spark, "history"))

@@ -102,19 +102,23 @@ def _fresh_users(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def query_build_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The departments that a full load of the folder's log would store."""
     return new_departments(_usable(spark, data_dir), DEPARTMENTS.empty(spark))
 
 
 def query_build_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users that a full load of the folder's log would store."""
     users, _ = _fresh_users(_usable(spark, data_dir))
     return users
 
 
 def query_build_audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that a full load of the folder's log would store."""
     rows = _usable(spark, data_dir)
     users, department_keys = _fresh_users(rows)
     return new_events(rows, keys_of_users(users), department_keys)
 
 
 def query_build_pii_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings that a full load of the folder's log would store."""
     return new_findings(_usable(spark, data_dir), PII_EVENTS.empty(spark))

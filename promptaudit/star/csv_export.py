@@ -57,4 +57,5 @@ def export_star_csv(spark: SparkSession, star_dir: str, export_dir: str) -> Data
 
 
 def query_star_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the star as CSV to a new folder and profile what reads back."""
     return export_star_csv(spark, data_dir, new_folder(spark, "csv-export"))

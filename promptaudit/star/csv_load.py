@@ -122,8 +122,10 @@ def read_exported_table(
 
 
 def query_star_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the folder's export into a new star and say what became of its lines."""
     return load_star_csv(spark, data_dir, new_folder(spark, "star"))
 
 
 def query_csv_read_audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable exported events as typed rows; the rest is quarantined."""
     return read_exported_table(spark, data_dir, AUDIT_EVENTS, new_folder(spark, "csv-quarantine"))

@@ -117,4 +117,5 @@ def query_star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def query_star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each table of the star has."""
     return row_counts(spark, data_dir)

@@ -81,4 +81,5 @@ def current_bursts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def query_stream_block_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the events as a stream and return each user's flurries of blocks."""
     return current_bursts(spark, replay(spark, data_dir, start_block_bursts, AUDIT_EVENTS))

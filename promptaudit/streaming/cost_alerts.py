@@ -77,5 +77,6 @@ def _flag_batch(store: Store, batch: DataFrame) -> None:
 
 
 def query_stream_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the events as a stream and return the cost alerts raised on the way."""
     out_dir = replay(spark, data_dir, start_cost_outliers, AUDIT_EVENTS)
     return Store(spark, out_dir).read(COST_ALERTS)

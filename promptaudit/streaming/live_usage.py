@@ -69,10 +69,12 @@ def start_hourly_decisions(
 
 
 def query_stream_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the events as a stream and return the daily usage that it leaves."""
     out_dir = replay(spark, data_dir, start_daily_usage, AUDIT_EVENTS)
     return in_cents(Store(spark, out_dir).read(USAGE_SUMMARY))
 
 
 def query_stream_hourly_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the events as a stream and return its hourly decision counts."""
     out_dir = replay(spark, data_dir, start_hourly_decisions, AUDIT_EVENTS)
     return Store(spark, out_dir).read(HOURLY_DECISIONS)

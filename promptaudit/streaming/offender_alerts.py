@@ -74,5 +74,6 @@ def _count_batch(store: Store, batch: DataFrame, star_dir: str) -> None:
 
 
 def query_stream_repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the events as a stream and return the repeat offender alerts."""
     job = partial(start_repeat_offenders, star_dir=data_dir)
     return Store(spark, replay(spark, data_dir, job, AUDIT_EVENTS)).read(OFFENDER_ALERTS)

@@ -85,5 +85,6 @@ def _match_batch(store: Store, batch: DataFrame) -> None:
 
 
 def query_stream_reply_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay requests and replies as streams and return each request's outcome."""
     out_dir = replay(spark, data_dir, start_reply_matching, PROMPT_REQUESTS, MODEL_REPLIES)
     return Store(spark, out_dir).read(REQUEST_OUTCOMES)

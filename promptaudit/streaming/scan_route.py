@@ -74,4 +74,5 @@ def routed_requests(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def query_stream_scan_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the requests as a stream and return where each was sent."""
     return routed_requests(spark, replay(spark, data_dir, start_scan_route, PROMPT_REQUESTS))

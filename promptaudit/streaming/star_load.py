@@ -50,4 +50,5 @@ def loaded_events(spark: SparkSession, star_dir: str) -> DataFrame:
 
 
 def query_stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the log as a stream into a new star and return its events."""
     return loaded_events(spark, replay(spark, data_dir, start_star_load, REQUEST_LOGS))

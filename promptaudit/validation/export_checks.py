@@ -83,12 +83,15 @@ def null_violations(lines: DataFrame) -> DataFrame:
 
 
 def query_pk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which exported records lack a key or share one."""
     return pk_violations(read_export(spark, data_dir))
 
 
 def query_unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which department names an export repeats."""
     return unique_violations(read_export(spark, data_dir))
 
 
 def query_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which required cells of an export are empty or unreadable."""
     return null_violations(read_export(spark, data_dir))

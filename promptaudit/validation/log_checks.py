@@ -107,13 +107,16 @@ def log_star_reconciliation(
 
 
 def query_raw_log_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which log rows contradict themselves, and how."""
     return raw_log_consistency(read_table(spark, data_dir, REQUEST_LOGS))
 
 
 def query_rescan_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which logged prompts today's rules would label differently."""
     return rescan_drift(read_table(spark, data_dir, REQUEST_LOGS))
 
 
 def query_log_star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the star differs from the log that it was loaded from."""
     tables = read_tables(spark, data_dir, REQUEST_LOGS, AUDIT_EVENTS, USERS, DEPARTMENTS)
     return log_star_reconciliation(*tables)

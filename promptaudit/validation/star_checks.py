@@ -102,32 +102,40 @@ def cost_recompute_audit(events: DataFrame, prices: Prices = LIST_PRICES) -> Dat
 
 
 def query_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which events point to a missing user."""
     return orphan_check(*read_tables(spark, data_dir, AUDIT_EVENTS, USERS))
 
 
 def query_orphan_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which events and users point to a missing department."""
     return orphan_departments(*read_tables(spark, data_dir, AUDIT_EVENTS, USERS, DEPARTMENTS))
 
 
 def query_orphan_pii_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which findings point to a missing event."""
     return orphan_pii_events(*read_tables(spark, data_dir, PII_EVENTS, AUDIT_EVENTS))
 
 
 def query_impossible_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which requests were blocked for no recorded reason."""
     return impossible_blocks(read_table(spark, data_dir, AUDIT_EVENTS))
 
 
 def query_cost_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cleared requests were recorded as free, or as a refund."""
     return cost_sanity(read_table(spark, data_dir, AUDIT_EVENTS))
 
 
 def query_blocked_with_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which blocked requests seem to have reached the model anyway."""
     return blocked_with_usage(read_table(spark, data_dir, AUDIT_EVENTS))
 
 
 def query_pii_flag_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which events' flag, findings and decision do not fit together."""
     return pii_flag_mismatches(*read_tables(spark, data_dir, AUDIT_EVENTS, PII_EVENTS))
 
 
 def query_cost_recompute_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which events were charged other than the list price of their tokens."""
     return cost_recompute_audit(read_table(spark, data_dir, AUDIT_EVENTS))

@@ -112,7 +112,8 @@ STATEMENTS = {
 def comparisons(request, spark):
     """The outcome for each selected query on one set of tables. They run side by side."""
     folder = request.getfixturevalue(f"{request.param}_dir")
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    cases = [item.callspec.params for item in items if "comparisons" in item.fixturenames]
     selected = [case["query"] for case in cases if case["comparisons"] == request.param]
 
     def compare(query):

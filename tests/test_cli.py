@@ -21,8 +21,8 @@ from tests.building import department, event, reply, request, user, write_tables
 
 @pytest.fixture
 def star_dir(spark, tmp_path):
-    star = {DEPARTMENTS: [department(1)], USERS: [user(1)], AUDIT_EVENTS: [event(1)], PII_EVENTS: []}
-    return write_tables(tmp_path / "star", star)
+    star = {DEPARTMENTS: [department(1)], USERS: [user(1)], AUDIT_EVENTS: [event(1)]}
+    return write_tables(tmp_path / "star", {**star, PII_EVENTS: []})
 
 
 @pytest.fixture

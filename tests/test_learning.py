@@ -9,7 +9,14 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from promptaudit.learning import forecast, offender_risk, pii_detector, segments, topics, unusual_days
+from promptaudit.learning import (
+    forecast,
+    offender_risk,
+    pii_detector,
+    segments,
+    topics,
+    unusual_days,
+)
 from promptaudit.sources.schemas import (
     AUDIT_EVENTS,
     PII_EVENTS,
@@ -72,12 +79,14 @@ def test_risk_scores_rank_about_as_well_as_past_blocks_and_ignore_the_future(
     )
     known = {row["user_id"] for row in history} & {row["user_id"] for row in users}
     scores = offender_risk.query_offender_risk_model(spark, sample_dir).collect()
-    assert_same_rows([row[:3] for row in scores], [(u, past[u], ever[u] - past[u] > 3) for u in known])
+    expected = [(user_id, past[user_id], ever[user_id] - past[user_id] > 3) for user_id in known]
+    assert_same_rows([row[:3] for row in scores], expected)
     assert area_under_roc(scores, "risk_score") >= area_under_roc(scores, "past_blocked") - 0.05
 
     quiet_dir = write_tables(tmp_path, {AUDIT_EVENTS: [*history, event(1, latest)], USERS: users})
-    blind = offender_risk.query_offender_risk_model(spark, quiet_dir).select("user_id", "risk_score")
-    assert_same_rows(blind, [(row.user_id, row.risk_score) for row in scores])
+    blind = offender_risk.query_offender_risk_model(spark, quiet_dir)
+    expected = [(row.user_id, row.risk_score) for row in scores]
+    assert_same_rows(blind.select("user_id", "risk_score"), expected)
 
 
 def test_the_forecast_keeps_up_with_the_mean_of_four_like_weekdays(spark, sample_dir):

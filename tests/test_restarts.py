@@ -190,7 +190,8 @@ def test_retention_completes_after_a_stop_and_leaves_no_expired_text(spark, tmp_
     kept = retention.apply_retention(spark, archive_dir)
     assert_same_rows(kept.select("id", "expired"), [(1, True), (2, False), (3, False)])
     before = all_files(archive_dir)
-    stored = [pq.ParquetFile(path).read().to_pylist() for path in before if path.suffix == ".parquet"]
+    data_files = [path for path in before if path.suffix == ".parquet"]
+    stored = [pq.ParquetFile(path).read().to_pylist() for path in data_files]
     assert stored and "old secret" not in str(stored)
     retention.apply_retention(spark, archive_dir)
     assert all_files(archive_dir) == before
