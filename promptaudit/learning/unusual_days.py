@@ -66,7 +66,7 @@ def _level_signal(value: Column) -> Column:
     return (value - mean) / F.sqrt(variance + VARIANCE_FLOOR)
 
 
-def _count_signal(count: Column) -> Column:
+def _surplus(count: Column) -> Column:
     """How far a count lies above what the user's usual rate predicts for the day's requests."""
     requests = F.col("total_events")
     expected = requests * F.try_divide(_on_other_days(count), _on_other_days(requests))
@@ -74,6 +74,12 @@ def _count_signal(count: Column) -> Column:
     return 2 * (F.sqrt(count + 3 / 8) - F.sqrt(expected + 3 / 8))
 
 
+def _surplus_signal(surplus: Column) -> Column:
+    """Blocks and findings come in clumps, so a surplus is set against the user's usual swings."""
+    variance = F.try_divide(_on_other_days(surplus * surplus), _on_other_days(F.lit(1)))
+    return surplus / F.sqrt(F.greatest(variance, F.lit(1.0)))
+
+
 def unusual_user_days(
     events: DataFrame, findings: DataFrame, min_score: float = MIN_SCORE
 ) -> DataFrame:
@@ -87,8 +93,12 @@ def unusual_user_days(
         "volume": _level_signal(F.ln("total_events")),
         "size": _level_signal(F.log1p(mean_tokens)),
         "hours": _level_signal(F.col("hour_rarity")),
-        "blocks": _count_signal(F.col("blocked_count")),
-        "findings": _count_signal(F.col("finding_count")),
+        "blocks": _surplus_signal(F.col("block_surplus")),
+        "findings": _surplus_signal(F.col("finding_surplus")),
+    }
+    surpluses = {
+        "block_surplus": _surplus(F.col("blocked_count")),
+        "finding_surplus": _surplus(F.col("finding_count")),
     }
     excess = {name: F.greatest(F.col(f"{name}_signal"), F.lit(0.0)) for name in signals}
     score = F.round(F.sqrt(reduce(add, (value * value for value in excess.values()))), 4)
@@ -97,6 +107,7 @@ def unusual_user_days(
     )
     unusual = materialize(
         user_days(events, findings)
+        .withColumns(surpluses)
         .select(
             "user_id",
             "event_date",
