@@ -77,7 +77,11 @@ def frequent_prompts(log: DataFrame, min_share: float = FREQUENT_SHARE) -> DataF
     prompts = log.filter(F.isnotnull("original_input")).select(
         "original_input", F.xxhash64("original_input").alias("digest")
     )
-    candidates = prompts.freqItems(["digest"], min_share / 2).collect()[0][0]
+    # One task merges all sketches, so their number follows the cluster's size and not the log's.
+    spark = log.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sketched = prompts.coalesce(max(partitions, spark.sparkContext.defaultParallelism))
+    candidates = sketched.freqItems(["digest"], min_share / 2).collect()[0][0]
     prompt_count = prompts.agg(F.count("*")).scalar()
     return (
         prompts.filter(F.col("digest").isin(candidates))
