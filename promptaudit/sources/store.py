@@ -139,6 +139,7 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
 def copy_tables(spark: SparkSession, source: str, target: str, tables: Sequence[Table]) -> None:
     """Copy tables from one folder to another, in place of those of the same name."""
     store = Store(spark, target)
+    store.start_over(*tables)
     originals = read_tables(spark, source, *tables)
     run_together(spark, [partial(store.replace, *pair) for pair in zip(tables, originals)])
     store.commit()

@@ -1,7 +1,7 @@
 """Deriving the four star tables from usable raw log rows.
 
-Every function takes the rows already in the star and numbers new ones after them. A full load is
-the case in which there are none.
+New rows are numbered after those already in the star. A full load is the case in which there are
+none.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from promptaudit.functions import pii
 from promptaudit.operators.lookup import as_lookup
 from promptaudit.operators.running import with_running, with_serial
 from promptaudit.rawlog.rows import usable_rows
-from promptaudit.sources.schemas import AUDIT_EVENTS, DEPARTMENTS, PII_EVENTS, REQUEST_LOGS, USERS
+from promptaudit.sources.schemas import AUDIT_EVENTS, DEPARTMENTS, REQUEST_LOGS, USERS
 from promptaudit.sources.scratch import materialize
 from promptaudit.sources.store import read_table
 
@@ -67,12 +67,12 @@ def new_events(rows: DataFrame, user_keys: DataFrame, department_keys: DataFrame
     return AUDIT_EVENTS.conform(keyed)
 
 
-def new_findings(rows: DataFrame, known: DataFrame) -> DataFrame:
+def new_findings(rows: DataFrame, after_id: int = 0) -> DataFrame:
     """One finding per logged label, numbered by event and then by place in the label text."""
     labelled = rows.select("event_id", pii.logged_labels(F.col("label_text")).alias("labels"))
     flagged = materialize(labelled.filter(F.array_size("labels") > 0))
     counted = with_running(flagged, ["event_id"], {"earlier": (F.sum, F.array_size("labels"))})
-    number = _highest(known, "pii_event_id") + F.zeroifnull("earlier") + F.col("place") + 1
+    number = F.zeroifnull("earlier") + F.col("place") + after_id + 1
     return counted.select("*", F.posexplode("labels").alias("place", "pii_type")).select(
         number.alias("pii_event_id"),
         "event_id",
@@ -121,4 +121,4 @@ def query_build_audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_build_pii_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings that a full load of the folder's log would store."""
-    return new_findings(_usable(spark, data_dir), PII_EVENTS.empty(spark))
+    return new_findings(_usable(spark, data_dir))

@@ -27,6 +27,8 @@ from promptaudit.star import build
 from promptaudit.validation.constraints import verify_star
 
 HIGH_WATER_MARK = "highest_log_id"
+# Spares each small load a scan of all earlier findings.
+FINDING_MARK = "highest_finding_id"
 
 
 def extend_star(star: Store, log: DataFrame) -> DataFrame:
@@ -45,14 +47,16 @@ def extend_star(star: Store, log: DataFrame) -> DataFrame:
         user_keys = build.keys_of_users(star.read(USERS))
         return star.append(AUDIT_EVENTS, build.new_events(rows, user_keys, department_keys))
 
-    events, _, _ = run_together(
-        star.spark,
-        [
-            add_events,
-            lambda: star.append(PII_EVENTS, build.new_findings(rows, star.read(PII_EVENTS))),
-            lambda: star.append(QUARANTINE, rejected_rows(log)),
-        ],
-    )
+    def add_findings() -> None:
+        if FINDING_MARK not in star.marks:
+            _, star.marks[FINDING_MARK] = value_range(star.read(PII_EVENTS), "pii_event_id")
+        added = star.append(PII_EVENTS, build.new_findings(rows, star.marks[FINDING_MARK] or 0))
+        _, highest_id = value_range(added, "pii_event_id")
+        if highest_id is not None:
+            star.marks[FINDING_MARK] = highest_id
+
+    add_rejects = partial(star.append, QUARANTINE, rejected_rows(log))
+    events, _, _ = run_together(star.spark, [add_events, add_findings, add_rejects])
     return events
 
 

@@ -44,12 +44,15 @@ def start_stream(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, out_dir)
-        if batch_id <= store.marks.get("batch_id", -1):
+        # Batch numbers start over with a new checkpoint, which also gives the query a new id.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        last_batch = f"last_batch_of_{query_id}"
+        if batch_id <= store.marks.get(last_batch, -1):
             # Already stored, but Spark's own state advances only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
         apply_batch(store, batch)
-        store.marks["batch_id"] = batch_id
+        store.marks[last_batch] = batch_id
         store.commit()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -1,5 +1,6 @@
 """Streaming jobs resume after a stop, and take late and repeated rows in their stride."""
 
+import shutil
 from collections import Counter
 from datetime import datetime, timedelta
 from functools import partial
@@ -11,11 +12,13 @@ from promptaudit.sources.schemas import (
     AUDIT_EVENTS,
     DEPARTMENTS,
     MODEL_REPLIES,
+    PII_EVENTS,
     PROMPT_REQUESTS,
     REQUEST_LOGS,
     USERS,
 )
 from promptaudit.sources.store import read_table
+from promptaudit.star.load import load_star_increment
 from promptaudit.star.usage_summary import USAGE_SUMMARY
 from promptaudit.streaming import (
     block_bursts,
@@ -98,6 +101,28 @@ def test_keys_of_a_streamed_star_never_change(spark, interrupted):
     assert_same_rows(loaded, expected)
 
 
+def test_a_batch_load_skips_what_the_stream_has_loaded(spark, tmp_path):
+    log_dir = write_tables(tmp_path / "log", {REQUEST_LOGS: [log_row(1, pii_detected="SSN")]})
+    star_dir = str(tmp_path / "star")
+    load_star_increment(spark, log_dir, star_dir)
+    write_tables(log_dir, {REQUEST_LOGS: [log_row(2)]})
+    star_load.start_star_load(spark, log_dir, star_dir).awaitTermination()
+    write_tables(log_dir, {REQUEST_LOGS: [log_row(3, pii_detected="Email")]})
+    assert_same_rows(load_star_increment(spark, log_dir, star_dir).select("event_id"), [(3,)])
+    findings = read_table(spark, star_dir, PII_EVENTS).select("pii_event_id", "event_id")
+    assert_same_rows(findings, [(1, 1), (2, 3)])
+
+
+def test_tables_restored_without_their_checkpoint_catch_up(spark, tmp_path):
+    feed_dir = write_tables(tmp_path / "feed", {AUDIT_EVENTS: [event(1)]})
+    out_dir, restored_dir = str(tmp_path / "out"), str(tmp_path / "restored")
+    live_usage.start_daily_usage(spark, feed_dir, out_dir).awaitTermination()
+    shutil.copytree(out_dir, restored_dir, ignore=shutil.ignore_patterns("_stream"))
+    write_tables(feed_dir, {AUDIT_EVENTS: [event(2)]})
+    live_usage.start_daily_usage(spark, feed_dir, restored_dir).awaitTermination()
+    assert read_table(spark, restored_dir, USAGE_SUMMARY).first().total_requests == 2
+
+
 def test_a_late_event_corrects_its_day_and_a_repeat_does_not(spark, interrupted):
     later = NOON + timedelta(days=90)
     deliveries = {AUDIT_EVENTS: [event(1), event(2, later)]}, {AUDIT_EVENTS: [event(1), event(3)]}
