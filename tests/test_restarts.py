@@ -28,7 +28,7 @@ from promptaudit.sources.schemas import (
     Table,
 )
 from promptaudit.sources.store import Store, read_table
-from promptaudit.star import load, usage_summary
+from promptaudit.star import load, usage_summary, users_upsert
 from promptaudit.validation import constraints
 from tests.building import (
     NOON,
@@ -219,6 +219,20 @@ def test_the_usage_summary_counts_no_row_twice(spark, tmp_path):
         assert_same_rows(merged, [(NOON.date(), 2, 60, 0.00066, result)])
 
 
+def test_a_user_upsert_leaves_the_old_or_the_new_dimension(spark, tmp_path):
+    star_dir = write_tables(tmp_path / "star", {DEPARTMENTS: [department(1)], USERS: [user(1)]})
+    export = "user_id,username,department_id,user_role\n1,u1,1,Lead\n2,u2,1,Intern\n3,u3,9,Lead\n"
+    Path(tmp_path, "users.csv").write_text(export)
+    with stopped_at_commit():
+        users_upsert.upsert_users(spark, str(tmp_path), star_dir)
+    assert column(spark, star_dir, USERS, "user_role") == ["Clerk"]
+    for results in (["updated", "inserted"], ["unchanged", "unchanged"]):
+        merged = users_upsert.upsert_users(spark, str(tmp_path), star_dir)
+        assert_same_rows(merged.select("user_id", "merge_result"), enumerate(results, 1))
+    assert column(spark, star_dir, USERS, "user_role") == ["Intern", "Lead"]
+    assert column(spark, star_dir, users_upsert.REJECTED_USER_LINES, "outcome") == ["orphan"]
+
+
 def test_a_rerun_repeats_no_block_rate_alert(spark, tmp_path):
     events = [event(0, NOON - timedelta(days=1)), *(event(n, NOON, "BLOCKED") for n in range(1, 5))]
     star_dir, out_dir = write_tables(tmp_path / "star", {AUDIT_EVENTS: events}), str(tmp_path / "o")
