@@ -46,5 +46,5 @@ def rule_quality(requests: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def query_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each scan rule agrees with the human reviewers."""
+    """How often each scan rule agrees with human verdicts."""
     return rule_quality(*read_tables(spark, data_dir, PROMPT_REQUESTS, PROMPT_REVIEWS))

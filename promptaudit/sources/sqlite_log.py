@@ -1,6 +1,6 @@
 """Taking over the request log of a gateway that writes to a SQLite file.
 
-Spark ships no SQLite driver, so each task opens the file read-only and streams one range of ids
+Spark cannot read SQLite itself, so each task opens the file read-only and streams one range of ids
 from it as Arrow batches. The file has to lie on a mount that all executors share.
 """
 

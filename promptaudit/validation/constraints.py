@@ -55,5 +55,5 @@ def _total(value_counts: DataFrame, column: str) -> DataFrame:
 
 
 def query_star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows break each key, required column and reference of the star."""
+    """How many rows break each key, required column and foreign key of the star."""
     return constraint_violations(Store(spark, data_dir))

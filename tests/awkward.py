@@ -18,7 +18,7 @@ TEXT_PIECES = [
     *("ROUTING \n Number", "rerouting numbers", "Account number: 12-3", "account number"),
     *("Draft a reply to 17", "draft  A reply to ٩", "Fix row 4", "🙂", "none", '"', ",", "\\"),
 ]
-SEPARATORS = [" ", " ", " ", "", "\n", " ", "-", "."]
+SEPARATORS = [" ", " ", " ", "", "\n", "\u2003", "-", "."]
 LABEL_TEXTS = [
     *(None, "", "none", "none", "none", " None\t", "NONE", "none, SSN", "none,", ",", "SSN"),
     *("SSN, SSN", "SSN,, Email ", "\tEmail\xa0", "EMAIL, Phone", "Phone, Bank account", "a  b"),

@@ -21,7 +21,7 @@ KNOWN_LABELS = {
     "": [],
     "123-45-6789": ["SSN"],
     "١٢٣-٤٥-٦٧٨٩": ["SSN"],
-    "‍123-45-6789": ["SSN"],
+    "\u200d123-45-6789": ["SSN"],
     "x123-45-6789 é123-45-6789 𝐳123-45-6789 123-45-678": [],
     "josé@exémple.test and c@d.test": ["Email"],
     "(555) 010-0199": ["Phone"],
@@ -32,7 +32,7 @@ KNOWN_LABELS = {
     "ROUTING \n Number": ["Routing number"],
     "Account number: 12-3": ["Account number"],
 }
-FUZZ_PIECES = [*"aé1٣_.-@ \n(𝐳́", "a@b.c", "123-45-6789", "555-010-0199", "account number "]
+FUZZ_PIECES = [*"aé1٣_.-@ \n(𝐳\u0301", "a@b.c", "123-45-6789", "555-010-0199", "account number "]
 
 
 def fuzzed_texts():
