@@ -4,8 +4,6 @@ Keyed state would send a department's whole traffic through one task. Instead ea
 past is a single stored row, which goes in front of the batch in a distributed running total.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
