@@ -1,7 +1,7 @@
 """Connected components by randomised contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): every
-node moves to the neighbour that a fresh hash ranks first, which shrinks each component by a
+node moves to the neighbour that a hash ranks first. Each fresh hash shrinks a component by a
 constant factor on average. Long chains thus take logarithmically many steps, and a hub costs
 only a partial aggregate.
 """
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from promptaudit.operators.lookup import as_lookup
 from promptaudit.sources.scratch import materialize
 
+# Under one hash a hub's leaves all follow it within two steps; a fresh hash only halves them.
+STEPS_PER_HASH = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(`node`, `component`) for each node that an edge (`a`, `b`) links to another node.
@@ -21,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = _simplify(edges)
     steps: list[DataFrame] = []
     while not remaining.isEmpty():
-        moves = _choose_moves(remaining, seed=len(steps))
+        moves = _choose_moves(remaining, seed=len(steps) // STEPS_PER_HASH)
         remaining = _simplify(_follow(_follow(remaining, "a", moves), "b", moves))
         steps.append(moves)
     if not steps:

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,18 @@ def make_folder(spark: SparkSession, location: str) -> None:
     system.mkdirs(path)
 
 
+@contextmanager
+def own_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a new folder under `parent`, and remove that folder again when the block ends."""
+    location = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    system, path = _locate(spark, location)
+    system.mkdirs(path)
+    try:
+        yield location
+    finally:
+        system.delete(path, True)
+
+
 def read_json(spark: SparkSession, location: str) -> dict:
     system, path = _locate(spark, location)
     stream = system.open(path)

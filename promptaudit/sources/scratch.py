@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promptaudit.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,6 +29,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder under the shared one that lasts for a `with` block."""
+    return files.own_folder(spark, shared_folder(spark), purpose)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and once, and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
