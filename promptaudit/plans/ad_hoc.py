@@ -7,18 +7,21 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-import promptaudit
 from promptaudit.sources.schemas import STAR_TABLES
 from promptaudit.sources.store import read_tables
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+QUERY_PACKAGES = "intake learning plans rawlog reports star streaming validation".split()
+
 
 def library_queries() -> dict[str, Query]:
-    """Every `query_<name>(spark, data_dir)` function of the library, by that name."""
+    """Every `query_<name>(spark, data_dir)` function on the audit tables, by that name."""
+    packages = (import_module(f"promptaudit.{name}") for name in QUERY_PACKAGES)
     return {
         name.removeprefix("query_"): function
-        for module in pkgutil.walk_packages(promptaudit.__path__, "promptaudit.")
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in vars(import_module(module.name)).items()
         if name.startswith("query_")
     }
