@@ -17,8 +17,8 @@ from promptaudit.llm.words import Words, split_words
 
 SYMBOLS = "#*$%&|<>"
 
-# How prose ends a line: with a stop of some script, perhaps inside quotes or brackets.
-SENTENCE_END = r"""[.!?:…。！？؟।]["'”’»)\]]*\s*$"""
+# How a sentence ends: with a stop of some script, perhaps inside quotes or brackets.
+SENTENCE_END = r"""[.!?:…。！？؟।]["'”’»)\]]*"""
 
 # What stands between the entries of a menu or a breadcrumb trail.
 MENU_SEPARATOR = r"\||\s[>»›•·/]\s"
@@ -68,6 +68,7 @@ _RESULT_DDL = """
 class QualityRules:
     """The limits for lines, and then those for whole texts."""
 
+    min_paragraph_words: int = 20
     max_marks_per_word: float = 0.5
     max_words_per_menu_entry: int = 4
     max_notice_words: int = 30
@@ -83,7 +84,8 @@ def with_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     """Add `clean_text`, the verdict `kept`, and the measures behind it.
 
     A line with words is removed if it fails on
-    - punctuation: it does not end like a sentence, or is thick with symbols, `!` and `?`;
+    - punctuation: it neither ends like a sentence nor is a paragraph with a sentence in it, or it
+      is thick with symbols, `!` and `?`;
     - navigation: it is a row of short entries between separators, or a well-known link;
     - boilerplate: it is a short notice, equals an earlier line, or mostly stutters one word.
 
@@ -145,8 +147,10 @@ def _count_ascii(strings: pa.Array, characters: str) -> np.ndarray:
 def _fails_punctuation(lines: pa.Array, words: Words, rules: QualityRules) -> np.ndarray:
     # One mark is free, so that a short exclamation or question passes.
     marks = _count_ascii(lines, SYMBOLS + "!?") - 1
-    too_many = marks > rules.max_marks_per_word * np.diff(words.bounds)
-    return too_many | ~_matches(lines, SENTENCE_END)
+    counts = np.diff(words.bounds)
+    is_paragraph = (counts >= rules.min_paragraph_words) & _matches(lines, rf"{SENTENCE_END}\s")
+    is_prose = is_paragraph | _matches(lines, rf"{SENTENCE_END}\s*$")
+    return ~is_prose | (marks > rules.max_marks_per_word * counts)
 
 
 def _fails_navigation(lines: pa.Array, words: Words, rules: QualityRules) -> np.ndarray:

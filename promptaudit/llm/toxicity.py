@@ -26,7 +26,7 @@ from promptaudit.operators.lookup import as_lookup
 SAMPLE_ROWS = 20_000
 MAX_CUES = 2_000
 STEM_LETTERS = (4, 5)
-LASSO = 0.5
+LASSO = 0.1
 
 _TYPOGRAPHIC_MARKS = "«»‹›“”„‘’‚¡¿…–—"
 _WITHOUT_PUNCTUATION = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
