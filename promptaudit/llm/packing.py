@@ -98,16 +98,19 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def place_by_sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def place_by_sum_of_squares(
+    lengths: np.ndarray, capacity: int, sparing: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """For each length in turn, the item that opened its bin and its offset there.
 
-    Of equally good places the tightest is taken; a new bin counts as the loosest.
+    Of equally good places the tightest is taken; a new bin counts as the loosest. If `sparing`,
+    a new bin is a choice only where no open one has room.
     """
     stock = np.zeros(capacity + 1, np.int64)
     bins_with_gap: list[list[int]] = [[] for _ in stock]
     # What the sum of squares gains when a bin with that gap is taken, and when one is left.
     impossible = np.iinfo(np.int32).max
-    taking = np.append(np.full(capacity, impossible), 0)
+    taking = np.append(np.full(capacity, impossible), impossible // 2 if sparing else 0)
     leaving = np.append(0, np.ones(capacity, np.int64))
 
     def restock(gap: int, change: int) -> None:
@@ -129,9 +132,15 @@ def place_by_sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndar
 
 
 def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
-    """Longest pieces first, so that the short ones are left to fill the last gaps."""
+    """Longest pieces first, so that the short ones are left to fill the last gaps.
+
+    The rule opens bins to stock gaps for pieces yet to come, which need not pay off before a shard
+    ends. It is therefore run with and without that freedom, and the packing with fewer bins is kept.
+    """
     shard = shard.sort_by([("length", "descending"), ("serial", "ascending")])
-    openers, offsets = place_by_sum_of_squares(shard["length"].to_numpy(), capacity)
+    lengths = shard["length"].to_numpy()
+    packings = (place_by_sum_of_squares(lengths, capacity, sparing) for sparing in (False, True))
+    openers, offsets = min(packings, key=lambda packing: np.count_nonzero(packing[1] == 0))
     serials = shard["serial"]
     return pa.table({"serial": serials, "sequence_id": serials.take(openers), "offset": offsets})
 
