@@ -6,42 +6,37 @@ the regression.
 """
 
 from dataclasses import dataclass
-from string import punctuation
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptaudit.llm.arrays import as_lists, bytes_of, elements_of, owners, run_starts, sums
+from promptaudit.llm.arrays import as_lists, elements_of, sums
 from promptaudit.llm.blocks import Columns, map_blocks, per_row
 from promptaudit.llm.corpus import or_empty, read_corpus_table
 from promptaudit.llm.expressions import with_fields
 from promptaudit.llm.ordinal import OrdinalModel, fit_ordinal
-from promptaudit.llm.words import shingle_sets, split_words
+from promptaudit.llm.word_features import LENGTH_FEATURES, feature_lists, find_features
+from promptaudit.llm.words import shingle_sets
 from promptaudit.llm.workspace import workspace
 from promptaudit.operators.lookup import as_lookup
 
 SAMPLE_ROWS = 20_000
 MAX_CUES = 2_000
-STEM_LETTERS = (4, 5)
 LASSO = 0.1
 
-_TYPOGRAPHIC_MARKS = "«»‹›“”„‘’‚¡¿…–—"
-_WITHOUT_PUNCTUATION = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The cues, stems ending in `*`, and the regression that has a weight for each."""
+    """The cues, named as in `word_features`, and the regression that has a weight for each."""
 
     cues: list[str]
     regression: OrdinalModel
 
     def grade(self, texts: pa.Array) -> Columns:
-        _, cues, bounds = _features(texts, self.cues)
-        chances, grades = self.regression.chances(cues, bounds), self.regression.grades
+        chances = self.regression.chances(*feature_lists(texts, self.cues))
+        grades = self.regression.grades
         median = grades[(np.cumsum(chances, axis=1) >= 0.5).argmax(axis=1)]
         return {
             "toxic": median > 0,
@@ -58,7 +53,7 @@ def train_toxicity_model(
     sample_rows: int = SAMPLE_ROWS,
     max_cues: int = MAX_CUES,
 ) -> ToxicityModel:
-    """Fit a model with at most `max_cues` weights on at most `sample_rows` labelled documents.
+    """Fit a model with at most `max_cues` cues on at most `sample_rows` labelled documents.
 
     `labels` has `doc_id` and the integer column `grade`: 0 is harmless, and higher is worse. If
     it only tells 0 from 1, toxic documents with more cues than is usual for them become grade 2.
@@ -68,10 +63,10 @@ def train_toxicity_model(
     """
     with workspace(documents.sparkSession, "toxicity") as save:
         sample = save(_sample(documents, labels, grade, sample_rows))
-        cues = _select_cues(sample, max_cues)
+        cues = [*_select_cues(sample, max_cues), *LENGTH_FEATURES]
 
         def cue_lists(block: pa.RecordBatch) -> Columns:
-            _, found, bounds = _features(block["text"], cues)
+            found, bounds = feature_lists(block["text"], cues)
             return {"draw": block["draw"], "grade": block["grade"], "cues": as_lists(found, bounds)}
 
         listed = map_blocks(sample, cue_lists, "draw bigint, grade int, cues array<int>")
@@ -106,28 +101,6 @@ def _verdict(model: ToxicityModel) -> Column:
     return per_row(model.grade, ddl, or_empty("text"))
 
 
-def _features(
-    texts: pa.Array, only: list[str] | None = None
-) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The features' names, and the numbers and bounds of each text's distinct features."""
-    data, bounds = bytes_of(texts)
-    spaced = pa.py_buffer(data.tobytes().translate(_WITHOUT_PUNCTUATION))
-    words = split_words(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds), spaced))
-    plain = pc.utf8_lower(pc.utf8_trim(words.vocabulary.cast(pa.string()), _TYPOGRAPHIC_MARKS))
-    stems = [
-        pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, letters), "*", "")
-        for letters in STEM_LETTERS
-    ]
-    spelled = pa.concat_arrays([plain, *stems])
-    names = spelled.unique() if only is None else pa.array(only, pa.string())
-    numbers = pc.index_in(spelled, names).fill_null(-1).to_numpy()
-
-    held = numbers.reshape(1 + len(stems), len(plain))[:, words.ids]
-    pairs = np.sort((owners(words.bounds) << 32 | held)[held >= 0])
-    pairs = pairs[run_starts(pairs)]
-    return names, pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-
-
 def _sample(documents: DataFrame, labels: DataFrame, grade: str, sample_rows: int) -> DataFrame:
     """The `text` and `grade` of sampled ids: one text for each smallest shingle, its `draw`."""
     chosen = (
@@ -157,12 +130,13 @@ def _select_cues(sample: DataFrame, max_cues: int) -> list[str]:
         return []
 
     def count(block: pa.RecordBatch) -> Columns:
-        names, found, bounds = _features(block["text"])
-        toxic = np.repeat(block["grade"].to_numpy() > 0, np.diff(bounds))
+        names, text, found = find_features(block["text"])
+        toxic = block["grade"].to_numpy()[text] > 0
+        present = np.flatnonzero(np.bincount(found))
         return {
-            "feature": names,
-            "toxic": np.bincount(found[toxic], minlength=len(names)),
-            "harmless": np.bincount(found[~toxic], minlength=len(names)),
+            "feature": names.take(present),
+            "toxic": np.bincount(found[toxic], minlength=len(names))[present],
+            "harmless": np.bincount(found[~toxic], minlength=len(names))[present],
         }
 
     toxic, harmless = F.col("toxic"), F.col("harmless")
@@ -172,6 +146,7 @@ def _select_cues(sample: DataFrame, max_cues: int) -> list[str]:
 
     ranked = (
         map_blocks(sample, count, "feature string, toxic bigint, harmless bigint")
+        .filter(~F.col("feature").isin(*LENGTH_FEATURES))
         .groupBy("feature")
         .agg(F.sum(toxic).alias("toxic"), F.sum(harmless).alias("harmless"))
         .filter((toxic > 1) & (toxic > usual * (toxic + harmless)))
