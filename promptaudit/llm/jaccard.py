@@ -99,9 +99,10 @@ def drop_near_duplicates(
     All columns stay as they are. Rows without words are in no group, so all of them stay.
     """
     groups = similarity_groups(documents, shingle_words, threshold)
-    firsts = materialize(groups.filter("is_first").groupBy(*KEY).count())
-    single = join_facts(documents, firsts.filter(F.col("count") == 1), "left_semi")
-    repeated = firsts.filter(F.col("count") > 1)
+    has_copies = F.count_if(F.col("n_shingles") > 0) > 1
+    firsts = materialize(groups.filter("is_first").groupBy(*KEY).agg(has_copies.alias("repeated")))
+    single = join_facts(documents, firsts.filter("not repeated"), "left_semi")
+    repeated = firsts.filter("repeated")
     if repeated.isEmpty():
         return single
     once = join_facts(documents, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
