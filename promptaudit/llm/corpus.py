@@ -38,17 +38,18 @@ def in_fold(folds: int, fold: int) -> Column:
     return (checksum % folds).eqNullSafe(fold)
 
 
-def join_facts(documents: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Join documents to `facts`, which has at most one row per KEY.
+def join_facts(documents: DataFrame, *facts: DataFrame, how: str = "left") -> DataFrame:
+    """Join documents to tables of `facts`, each of which has at most one row per KEY.
 
-    Semi and anti joins only filter. The others add the columns of `facts` beyond its KEY.
+    Semi and anti joins only filter. The others add the facts' columns beyond their KEY. The digest
+    is taken first, so texts are not shuffled unless the caller goes on to use them.
     """
     own, other_id, other = (unused_name(documents, name) for name in ("own", "other_id", "other"))
-    if how not in ("left_semi", "left_anti"):
-        documents = documents.drop(*facts.drop(*KEY).columns)
     same = F.col("doc_id").eqNullSafe(F.col(other_id)) & (F.col(own) == F.col(other))
-    return (
-        documents.withColumn(own, F.xxhash64(or_empty("text")))
-        .join(facts.withColumnsRenamed({"doc_id": other_id, "digest": other}), same, how)
-        .drop(own, other_id, other)
-    )
+    rows = documents.withColumn(own, F.xxhash64(or_empty("text")))
+    for table in facts:
+        if how not in ("left_semi", "left_anti"):
+            rows = rows.drop(*table.drop(*KEY).columns)
+        renamed = table.withColumnsRenamed({"doc_id": other_id, "digest": other})
+        rows = rows.join(renamed, same, how).drop(other_id, other)
+    return rows.drop(own)

@@ -78,7 +78,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, repeated ones included, with all columns."""
     leaks = find_leaks(documents, benchmark, window_words).select(*KEY)
-    return join_facts(documents, as_lookup(leaks), "left_anti")
+    return join_facts(documents, as_lookup(leaks), how="left_anti")
 
 
 def _words(text: Column) -> Column:

@@ -76,7 +76,7 @@ def similarity_groups(
     texts = keyed_texts(documents)
     with workspace(documents.sparkSession, "jaccard") as save:
         alone = save(_proven_alone(texts, shingle_words, share))
-        others = save(_with_sets(join_facts(texts, alone, "left_anti"), shingle_words))
+        others = save(_with_sets(join_facts(texts, alone, how="left_anti"), shingle_words))
         sets = save(_distinct_sets(others))
         components = _components(_rank(sets, share, save), share, orders, tile_sets, save)
         described = others.join(_describe(sets, components, save), "set_id", "left")
@@ -101,11 +101,11 @@ def drop_near_duplicates(
     groups = similarity_groups(documents, shingle_words, threshold)
     has_copies = F.count_if(F.col("n_shingles") > 0) > 1
     firsts = materialize(groups.filter("is_first").groupBy(*KEY).agg(has_copies.alias("repeated")))
-    single = join_facts(documents, firsts.filter("not repeated"), "left_semi")
+    single = join_facts(documents, firsts.filter("not repeated"), how="left_semi")
     repeated = firsts.filter("repeated")
     if repeated.isEmpty():
         return single
-    once = join_facts(documents, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    once = join_facts(documents, repeated, how="left_semi").dropDuplicates(["doc_id", "text"])
     return single.union(once)
 
 
