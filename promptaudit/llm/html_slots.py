@@ -4,11 +4,14 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from promptaudit.llm.html_tokens import HEADINGS, Token, Zone
+from promptaudit.llm.html_tokens import HEADINGS, PROSE_TAGS, Element, Token, Zone
 
 # Text in records that repeat on a page, such as comments and teasers, counts this much.
 RECORD_WEIGHT = 0.1
 
+# Of look-alike elements, one without a heading needs this share of the fullest one's text.
+SIBLING_SHARE = 0.25
+
 
 class Member(NamedTuple):
     """A template token: the `index`-th of the `size` tokens in its equivalence class."""
@@ -77,18 +80,46 @@ def main_blocks(tokens: Sequence[Token], template: Template) -> list[str]:
         return region in titled, template[region].weight if region in template else weights[region]
 
     region = max(weights, key=rank)
-    blocks: list[str] = []
-    headline: list[str] = []
+    headline: list[Token] = []
+    instances: list[list[Token]] = [[]]
     inside = region == 0
     for token in tokens:
         if token.role in (region, ~region):
             inside = token.role == region
+            instances.append([])
         elif token.text and token.role not in template and _is_running_text(token):
-            if token.element.name == "h1" and (inside or not blocks):
-                headline = [] if inside else [token.text]
             if inside:
-                blocks.append(token.text)
-    return headline + blocks
+                instances[-1].append(token)
+            elif token.element.name == "h1" and not any(instances):
+                headline = [token]
+    blocks = _without_insets(_fuller_instances(instances, region), region)
+    if any(block.element.name == "h1" for block in blocks):
+        headline = []
+    return [block.text for block in headline + blocks]
+
+
+def _fuller_instances(instances: list[list[Token]], region: int) -> list[Token]:
+    """The blocks of those elements of a repeated region that are likely parts of the article."""
+    own = [[block for block in blocks if block.element.region == region] for blocks in instances]
+    sizes = [sum(len(block.text) for block in blocks) for blocks in own]
+    least = SIBLING_SHARE * max(sizes)
+    return [
+        block
+        for blocks, direct, size in zip(instances, own, sizes)
+        if size >= least or any(block.element.name in ("h1", "h2") for block in direct)
+        for block in blocks
+    ]
+
+
+def _without_insets(blocks: list[Token], region: int) -> list[Token]:
+    """In an article of paragraphs, bare text in a named box is a byline, advert or the like."""
+
+    def is_box(element: Element) -> bool:
+        return element.is_named and element.name not in PROSE_TAGS and element.role != region
+
+    kept = [block for block in blocks if not is_box(block.element)]
+    in_paragraphs = sum(len(block.text) for block in blocks if block.element.name == "p")
+    return kept if 2 * in_paragraphs > sum(len(block.text) for block in blocks) else blocks
 
 
 def _is_running_text(block: Token) -> bool:

@@ -68,13 +68,17 @@ class Zone(IntEnum):
 
 @dataclass(frozen=True, eq=False)
 class Element:
-    """A place in a layout. Its `region` is the enclosing article, or else layout element."""
+    """A place in a layout. Its `region` is the enclosing article, or else layout element.
+
+    A table cell counts as a layout element for the blocks inside it.
+    """
 
     name: str
     role: int
     zone: Zone
     region: int
     in_article: bool
+    is_named: bool = False
 
 
 class Token(NamedTuple):
@@ -103,9 +107,10 @@ def _child(parent: Element, name: str, attributes: str) -> Element:
     elif name == "header" or "header" in words:
         zone = max(zone, Zone.HEADER if parent.in_article else Zone.FURNITURE)
     role = _role(parent, " ".join([f"<{name}", *words]))
-    opens_region = not parent.in_article and name not in PROSE_TAGS
-    region = role if opens_region else parent.region
-    return Element(name, role, zone, region, parent.in_article or name == "article")
+    region = parent.region
+    if not parent.in_article:
+        region = role if name not in PROSE_TAGS else parent.role if parent.name == "td" else region
+    return Element(name, role, zone, region, parent.in_article or name == "article", bool(naming))
 
 
 class _Reader:
@@ -114,11 +119,12 @@ class _Reader:
         self._open = [_ROOT]
         self._open_names: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._in_link = False
+        self._in_link = self._after_break = False
         self._link_chars = 0
 
     def text(self, raw: str) -> None:
         self._pieces.append(unescape(raw))
+        self._after_break &= raw.isspace()
         if self._in_link:
             self._link_chars += len(raw.strip())
 
@@ -130,10 +136,11 @@ class _Reader:
         elif name[0] == "/" and self._open_names[name[1:]]:
             while self._close() != name[1:]:
                 pass
-        elif name in ("hr", "/p"):
+        elif name in ("hr", "/p") or name == "br" and self._after_break:
             self._end_block()
         elif name == "br":
             self._pieces.append(" ")
+            self._after_break = True
 
     def finish(self) -> list[Token]:
         while len(self._open) > 1:
@@ -170,6 +177,7 @@ def tokenize(html: str) -> list[Token]:
     """The page's tokens in order, with every element closed and scripts, styles and comments gone.
 
     In text, character references are decoded and white space is one space, never at either end.
+    One `br` is a space, and two in a row end a block.
     """
     reader = _Reader()
     parts = _MARKUP.split(html)

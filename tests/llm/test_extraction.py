@@ -50,7 +50,7 @@ def test_the_sample_yields_exactly_its_articles(spark, sample_dir):
 
 def test_the_template_alone_tells_the_article_from_notices_adverts_and_comments(spark, as_if_huge):
     site = [unmarked_page(number) for number in range(30)]
-    pages = table(spark, PAGES, [(n, f"http://a.test/{n}", html) for n, (html, _) in enumerate(site)])
+    pages = table(spark, PAGES, [(n, f"//a.test/{n}", html) for n, (html, _) in enumerate(site)])
     expected = [(n, "\n\n".join(blocks)) for n, (_, blocks) in enumerate(site)]
     assert_same_rows(extract(pages).select("page_id", "text"), expected)
     assert all(main_blocks(tokenize(html), {}) != blocks for html, blocks in site)
@@ -79,6 +79,9 @@ def test_classes_that_change_order_or_cross_another_are_no_template(spark):
         ("<article><p>A</p><form>no</form><section class='comments'><p>no no no", ["A"]),
         ("<div class=has-sidebar><p>A<ul><li><a href=/>no</a></ul><p hidden>no</div>", ["A"]),
         ("<nav>no</nav><article></article><footer>no</footer>", []),
+        ("<div><p>no</div><div><p>Long enough<div class=x>no</div></div>", ["Long enough"]),
+        ("<section><p>Long enough</section><section><h2>B</h2></section>", ["Long enough", "B"]),
+        ("<table><tr><td><p>no<td><p>Long enough<br> <br>B</table>no", ["Long enough", "B"]),
         pytest.param("<div>" * 20_000 + "deep" + "</span></ul>" * 20_000, ["deep"], id="deep"),
     ],
 )
