@@ -62,7 +62,8 @@ def sum_by_document(
     frequent = table.filter(F.col("seen") >= least_seen).select("key", *scores).toArrow()
     # A key that is not in the head gets the place -1, and with it the closing zero.
     columns = {name: np.append(frequent[name].to_numpy(), 0.0) for name in scores}
-    head = table.sparkSession.sparkContext.broadcast((pd.Index(frequent["key"].to_numpy()), columns))
+    head_index = pd.Index(frequent["key"].to_numpy())
+    head = table.sparkSession.sparkContext.broadcast((head_index, columns))
 
     def split(block: pa.RecordBatch) -> Columns:
         index, values = head.value

@@ -1,7 +1,7 @@
 """Cumulative-link ordinal regression on sparse binary features.
 
 After McCullagh, "Regression models for ordinal data" (1980): P(grade >= k) is the logistic
-function of `weights · x - thresholds[k - 1]`. All grades share the weights, and the thresholds rise.
+function of `weights · x - thresholds[k - 1]`. All grades share the weights; thresholds rise.
 """
 
 from dataclasses import dataclass
@@ -42,7 +42,8 @@ def fit_ordinal(
     """
     values, level = np.unique(grades, return_inverse=True)
     if len(values) < 2:
-        return OrdinalModel(values if len(values) else np.zeros(1, int), np.zeros(size), np.zeros(0))
+        only = values if len(values) else np.zeros(1, int)
+        return OrdinalModel(only, np.zeros(size), np.zeros(0))
     row = owners(bounds)
 
     def thresholds(parameters: np.ndarray) -> np.ndarray:

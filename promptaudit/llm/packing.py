@@ -41,7 +41,7 @@ def pack_documents(
     shard_pieces: int = SHARD_PIECES,
     with_ids: bool = False,
 ) -> DataFrame:
-    """One row per piece: `doc_id`, `piece`, `start`, `length`, `ids_crc32`, `sequence_id`, `offset`.
+    """Per piece: `doc_id`, `piece`, `start`, `length`, `ids_crc32`, `sequence_id`, `offset`.
 
     A document is its token ids and then `end_id`. Only one longer than `capacity` is cut, into
     full pieces and a rest; `start` counts its ids before the piece. `ids_crc32` is taken over the
@@ -135,7 +135,7 @@ def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
     """Longest pieces first, so that the short ones are left to fill the last gaps.
 
     The rule opens bins to stock gaps for pieces yet to come, which need not pay off before a shard
-    ends. It is therefore run with and without that freedom, and the packing with fewer bins is kept.
+    ends. It is therefore run with and without that freedom, and the tighter packing is kept.
     """
     shard = shard.sort_by([("length", "descending"), ("serial", "ascending")])
     lengths = shard["length"].to_numpy()

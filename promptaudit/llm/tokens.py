@@ -68,7 +68,7 @@ class DocumentEncoder:
         return pa.array(ids, self._word_ids.type)
 
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
-        """The ids of distinct words. The first words met are remembered: they are the common ones."""
+        """The ids of distinct words. Those met first, mostly the common ones, are remembered."""
         vocabulary = vocabulary.cast(self._words.type)
         asked = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
         places = np.full(len(vocabulary), -1)

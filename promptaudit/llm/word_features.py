@@ -35,7 +35,8 @@ def find_features(
     stems = [_suffixed(pc.utf8_slice_codeunits(plain, 0, letters), "*") for letters in STEM_LETTERS]
     spelled = pa.concat_arrays([plain, *stems])
     names = spelled.unique() if among is None else pa.array(among, pa.string())
-    numbers = pc.index_in(spelled, names).fill_null(-1).to_numpy().reshape(1 + len(stems), len(plain))
+    numbers = pc.index_in(spelled, names).fill_null(-1).to_numpy()
+    numbers = numbers.reshape(1 + len(stems), len(plain))
     is_long_enough = pc.utf8_length(plain).to_numpy() >= np.array([0, *STEM_LETTERS])[:, None]
     held = np.where(is_long_enough, numbers, -1)[:, word]
 

@@ -51,7 +51,8 @@ def jaccard_components(texts, shingle_words, threshold):
         sets[doc_id] = set(windows_of(words, min(shingle_words, len(words)))) if words else set()
     label = {doc_id: doc_id for doc_id in texts}
     for (a, one), (b, other) in combinations(sets.items(), 2):
-        if min(len(one), len(other)) * share.denominator < share.numerator * max(len(one), len(other)):
+        smaller, larger = sorted((len(one), len(other)))
+        if smaller * share.denominator < larger * share.numerator:
             continue
         common = len(one & other)
         if common and common >= share * (len(one) + len(other) - common) and label[a] != label[b]:

@@ -56,10 +56,8 @@ def test_the_sample_reads_back_however_it_is_divided(spark, sample_dir, template
     for row in sorted(sample_rows(sample_dir, "conversations"), key=lambda row: row["turn"]):
         said[row["conv_id"]].append((row["role"], row["text"]))
     turns = read_corpus_table(spark, sample_dir, "conversations")
-    whole, divided = (
-        chat.conversation_digests(chat.format_conversations(turns, template, part_turns=n), template)
-        for n in (512, 3)
-    )
+    formatted = (chat.format_conversations(turns, template, part_turns=n) for n in (512, 3))
+    whole, divided = (chat.conversation_digests(rows, template) for rows in formatted)
     assert_same_rows([row[:5] for row in whole.collect()], map(digests, said, said.values()))
     assert_same_rows(whole, divided)
 
@@ -80,7 +78,7 @@ def test_odd_rows(spark, template):
     expected = {1: first, None: [("tool", "</s>"), ("user", "")], 2: [("assistant", long_text)]}
     turns = with_clashing_columns(table(spark, TURNS, rows), "part", "turns")
     found = chat.conversation_digests(chat.format_conversations(turns, template), template)
-    assert_same_rows([row[:5] for row in found.collect()], map(digests, expected, expected.values()))
+    assert_same_rows(found.select(found.columns[:5]), map(digests, expected, expected.values()))
 
 
 def test_an_empty_table_gives_no_rows(spark, template):

@@ -32,10 +32,10 @@ def benchmark(spark, items):
 
 def test_the_sample_matches_brute_force_in_built_in_functions(spark, sample_dir, capsys):
     items = [(row["item_id"], row["text"]) for row in sample_rows(sample_dir, "benchmark")]
-    expected = [
-        (doc_id, words, len(hit), len(found), sha256(",".join(found).encode()).hexdigest(), bool(hit))
-        for doc_id, (words, hit, found) in brute_force.leaks(sample_texts(sample_dir), items).items()
-    ]
+    expected = []
+    for doc_id, (words, hit, found) in brute_force.leaks(sample_texts(sample_dir), items).items():
+        digest = sha256(",".join(found).encode()).hexdigest()
+        expected.append((doc_id, words, len(hit), len(found), digest, bool(hit)))
     result = query_benchmark_leaks(spark, sample_dir)
     assert any(row[-1] for row in expected)
     assert_same_rows(result, expected)
@@ -68,7 +68,8 @@ def test_winnowing_keeps_about_two_grams_in_seven(spark):
 
 def test_odd_rows(spark):
     leak, unnamed = prose(1, 10), prose(2, 10)
-    items = benchmark(spark, [(9, leak), (9, leak), (10, leak), (None, unnamed), (1, None), (2, "?")])
+    wordless = [(1, None), (2, "?")]
+    items = benchmark(spark, [(9, leak), (9, leak), (10, leak), (None, unnamed), *wordless])
     clean = [(1, None), (2, ""), (3, "clean"), (3, "clean"), (4, prose(1, 9)), (None, "clean")]
     dirty = [(4, leak), (4, leak), (None, unnamed), (5, f"{prose(3, 100_000)} {leak}")]
     rows = with_clashing_columns(documents(spark, clean + dirty), "n_hit")

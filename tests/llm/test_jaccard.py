@@ -20,7 +20,8 @@ def components(rows):
 def edited(text, chance, edits):
     words = text.split()
     for _ in range(edits):
-        words[chance.randrange(len(words))] = chance.choice(["the", "of", prose(chance.random(), 1)])
+        new_word = chance.choice(["the", "of", prose(chance.random(), 1)])
+        words[chance.randrange(len(words))] = new_word
     return " ".join(words)
 
 
@@ -51,9 +52,8 @@ def test_more_orders_pass_fewer_candidates_and_all_similar_pairs():
     tighter = list(prefix_filter.candidates(sets, Fraction(9, 10), 3))
     looser = list(prefix_filter.candidates(sets, Fraction(9, 10), 1))
     assert sum(map(int.bit_count, tighter)) < sum(map(int.bit_count, looser))
-    similar = [
-        (a, b) for a in range(60) for b in range(a) if len({*sets[a].shared} & {*sets[b].shared}) > 16
-    ]
+    members = [set(own.shared) for own in sets]
+    similar = [(a, b) for a in range(60) for b in range(a) if len(members[a] & members[b]) > 16]
     assert similar and all(one[a] & several[a] & 1 << b for a, b in similar)
 
 

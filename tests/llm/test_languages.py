@@ -64,7 +64,8 @@ def test_words_of_code_switched_text_get_their_own_language(spark, sample_dir, h
 
 def test_odd_rows(spark):
     # Both languages are made up for the test.
-    examples = [("aa", "lala nana"), ("zz", "жужу зузу" * 99), (None, "x"), ("qq", None), ("nn", "12")]
+    examples = [("aa", "lala nana"), ("zz", "жужу зузу" * 99)]
+    examples += [(None, "x"), ("qq", None), ("nn", "12")]
     training = table(spark, "lang string, text string", 2 * examples)
     tagger = train_language_tagger(with_clashing_columns(training, "bytes", "part"))
     assert tagger.languages == ["aa", "zz"]
@@ -80,7 +81,8 @@ def test_odd_rows(spark):
     given = with_clashing_columns(documents(spark, [case[:2] for case in cases]), "score")
     rows = with_language(given, tagger).collect()
     assert_same_rows([(row.doc_id, row.lang_pred) for row in rows], [case[::2] for case in cases])
-    assert [row.score for row in rows if row.doc_id in (1, 5)] == pytest.approx([0, 2 / 3], abs=0.05)
+    scores = [row.score for row in rows if row.doc_id in (1, 5)]
+    assert scores == pytest.approx([0, 2 / 3], abs=0.05)
     assert_extras_untouched(rows)
     assert with_language(documents(spark, []), tagger).collect() == []
 

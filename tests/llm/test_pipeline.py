@@ -36,12 +36,14 @@ def data_dir(spark, tmp_path_factory):
 def test_every_stage_acts_on_its_own_cases_and_keeps_the_columns(spark, data_dir):
     lasting = [*CLEAN, *ODD, LONG, (60, prose(60, 100)), (70, f"{prose(70, 99)}:{PASSAGE}")]
     copies = [CLEAN[0], (61, prose(60, 100)), (62, prose(60, 90))]
-    quoting, leaking = [(71, f"{prose(71, 99)};{PASSAGE}"), (72, PASSAGE)], [(80, f"So {QUESTION}?")]
+    quoting = [(71, f"{prose(71, 99)};{PASSAGE}"), (72, PASSAGE)]
     cut = [(doc_id, text or "") for doc_id, text in lasting] + [(71, f"{prose(71, 99)};")]
-    expected = [lasting + copies + quoting + leaking, lasting + quoting + leaking, cut + leaking, cut]
+    leak = (80, f"So {QUESTION}?")
+    expected = [[*lasting, *copies, *quoting, leak], [*lasting, *quoting, leak], [*cut, leak], cut]
 
     outputs = ("toxic", "component_id", "removed", "kept_bytes", "n_hit")
-    docs = documents(spark, TOXIC + expected[0]).withColumn("n_chars", F.length("text").cast("long"))
+    docs = documents(spark, TOXIC + expected[0])
+    docs = docs.withColumn("n_chars", F.length("text").cast("bigint"))
     docs = with_clashing_columns(docs.withColumn("lang", F.lit(None).cast("string")), *outputs)
     columns = docs.dtypes
     for (_, stage), kept in zip(corpus_pipeline.STAGES, expected):

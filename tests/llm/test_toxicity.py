@@ -44,9 +44,10 @@ def test_given_grades_and_odd_rows(spark):
     graded = list(enumerate([0, 0, 0, 1, 3] * 20))
     texts = [(n, f"{prose(n, 30)} {insults[grade]}") for n, grade in graded] + [(200, None)]
     odd_labels = [(None, 3), (0, None), (4, 0), (200, 0), (999, 3)]
+    labels = table(spark, "doc_id bigint, level int", graded + odd_labels)
     model = train_toxicity_model(
         with_clashing_columns(documents(spark, 2 * texts), "grade", "draw"),
-        with_clashing_columns(table(spark, "doc_id bigint, level int", graded + odd_labels), "text"),
+        with_clashing_columns(labels, "text"),
         grade="level",
     )
     cases = [
