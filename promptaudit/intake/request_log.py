@@ -1,6 +1,7 @@
 """The intake job: scan, route, price and log every incoming request exactly once."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,45 +10,38 @@ from promptaudit.functions import pii
 from promptaudit.functions.events import NO_RESPONSE, decide
 from promptaudit.functions.money import LIST_PRICES, Prices, price
 from promptaudit.functions.times import format_time
-from promptaudit.operators.frames import value_range
-from promptaudit.operators.lookup import as_lookup
+from promptaudit.operators.frames import union_all
+from promptaudit.operators.ranges import in_ranges, tight_ranges
 from promptaudit.session import run_together
 from promptaudit.sources.schemas import MODEL_REPLIES, PROMPT_REQUESTS, REQUEST_LOGS, Table
-from promptaudit.sources.scratch import new_folder
+from promptaudit.sources.scratch import materialize, new_folder
 from promptaudit.sources.store import Store, read_table, read_tables
 
-# Cleared requests whose reply has not come yet. Every later run tries them again.
-AWAITING_REPLY = replace(PROMPT_REQUESTS, name="awaiting_reply")
+# Cleared requests whose reply has not come yet. One is struck out by storing it without a message.
+AWAITING_REPLY = replace(
+    PROMPT_REQUESTS, name="awaiting_reply", upserted=True, deleted_when="message is null"
+)
+# Replies that came before their request.
+EARLY_REPLIES = replace(MODEL_REPLIES, name="early_replies", sorted_by="request_id")
 QUARANTINED_REQUESTS = Table(
-    "quarantined_requests", {**PROMPT_REQUESTS.columns, "reason": "string"}, key=("request_id",)
+    "quarantined_requests",
+    {**PROMPT_REQUESTS.columns, "reason": "string"},
+    key=("request_id",),
+    sorted_by="request_id",
 )
 
 
-def first_replies(replies: DataFrame) -> DataFrame:
-    """Per `request_id`, its `reply` with the lowest id."""
-    reply = F.struct("ai_response", "input_tokens", "output_tokens")
-    return replies.groupBy("request_id").agg(F.min_by(reply, "reply_id").alias("reply"))
-
-
-def log_rows(requests: DataFrame, replies: DataFrame, prices: Prices = LIST_PRICES) -> DataFrame:
-    """The raw log row of each request that can be settled now.
+def log_rows(settled: DataFrame, prices: Prices = LIST_PRICES) -> DataFrame:
+    """The raw log rows of requests with their scan's `hits` and their first `reply`.
 
     A request with personal data is blocked and costs nothing, even if a reply exists. Any other
-    is cleared and priced by its first reply; without a reply, or without a message, it gives no
-    row. Each side is shuffled once, by `request_id`, for both deduplication and the join.
+    is cleared and priced by its reply.
     """
     hits = F.col("hits")
-    settled = (
-        pii.with_hits(requests.filter(F.col("message").isNotNull()), "message")
-        .dropDuplicates(["request_id"])
-        .join(first_replies(replies), "request_id", "left")
-        .filter((hits != 0) | F.col("reply").isNotNull())
-        .withColumn("reply", F.when(hits == 0, F.col("reply")))
-    )
     input_tokens = F.zeroifnull("reply.input_tokens")
     output_tokens = F.zeroifnull("reply.output_tokens")
     response = F.col("reply.ai_response")
-    return settled.select(
+    return settled.withColumn("reply", F.when(hits == 0, F.col("reply"))).select(
         F.col("request_id").alias("id"),
         format_time(F.col("received_at")).alias("log_timestamp"),
         "user_id",
@@ -67,8 +61,58 @@ def log_rows(requests: DataFrame, replies: DataFrame, prices: Prices = LIST_PRIC
 
 def unscannable(requests: DataFrame) -> DataFrame:
     """Quarantine rows for the requests without a message."""
-    missing = requests.filter(F.col("message").isNull()).distinct()
-    return missing.withColumn("reason", F.lit("null_message"))
+    return requests.filter(F.isnull("message")).withColumn("reason", F.lit("null_message"))
+
+
+def open_cases(log: Store, requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """All that is known about each `request_id` that the deliveries name and that is not closed.
+
+    That is its `request`, its `reply` with the lowest id, whether it `waited`, and the
+    `early_reply_id` stored for it. Stored tables are read only near the delivered ids. One
+    aggregate matches and deduplicates, so a request stuck in redelivery shrinks on the map side.
+    """
+
+    def tagged(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("request_id", F.struct("*").alias(name))
+
+    named = requests.select("request_id").union(replies.select("request_id"))
+    ranges = tight_ranges(named, named.request_id) if log.parts(REQUEST_LOGS) else []
+    near = in_ranges("request_id", ranges)
+    logged = log.read(REQUEST_LOGS, in_ranges("id", ranges)).select("id")
+    closed = log.read(QUARANTINED_REQUESTS, near).select("request_id").union(logged)
+    early = tagged(log.read(EARLY_REPLIES, near), "reply")
+    known = [
+        tagged(requests, "request"),
+        tagged(replies, "reply"),
+        tagged(log.read(AWAITING_REPLY, near), "request").withColumn("waited", F.lit(True)),
+        early.withColumn("early_reply_id", F.col("reply.reply_id")),
+        closed.withColumn("closed", F.lit(True)),
+    ]
+    facts = ("request", "reply", "waited", "early_reply_id", "closed")
+    cases = union_all(known, fill_missing=True).groupBy("request_id")
+    return cases.agg(*(F.min(name).alias(name) for name in facts)).filter(F.isnull("closed"))
+
+
+def settle(
+    log: Store, requests: DataFrame, replies: DataFrame, prices: Prices = LIST_PRICES
+) -> None:
+    """Log the requests that these deliveries decide, and keep what must wait. Does not commit."""
+    cases = materialize(pii.with_hits(open_cases(log, requests, replies), "request.message"))
+    arrived = cases.filter(F.isnotnull("request")).select("request.*", "reply", "hits", "waited")
+    is_decided = F.isnotnull("message") & ((F.col("hits") != 0) | F.isnotnull("reply"))
+    changed = arrived.filter(F.isnotnull("message") & (is_decided == F.isnotnull("waited")))
+    waiting = changed.withColumn("message", F.when(~is_decided, F.col("message")))
+    is_stored = F.col("reply.reply_id").eqNullSafe(F.col("early_reply_id"))
+    early = cases.filter(F.isnull("request") & ~is_stored).select("reply.*")
+    run_together(
+        log.spark,
+        [
+            partial(log.append, REQUEST_LOGS, log_rows(arrived.filter(is_decided), prices)),
+            partial(log.append, QUARANTINED_REQUESTS, unscannable(arrived)),
+            partial(log.upsert, AWAITING_REPLY, waiting),
+            partial(log.append, EARLY_REPLIES, early),
+        ],
+    )
 
 
 def run_intake(
@@ -76,35 +120,12 @@ def run_intake(
 ) -> None:
     """Append the feed's new requests to the raw log in `log_dir`, creating it if need be.
 
-    The feed may hold everything ever delivered or only the latest deliveries. The log, the
-    quarantine and the list of requests awaiting a reply change in one commit.
+    The feed may hold everything ever delivered or only the latest deliveries, and a run costs what
+    the feed holds. The log, the quarantine and the lists of what waits change in one commit.
     """
-    feed, replies = read_tables(spark, feed_dir, PROMPT_REQUESTS, MODEL_REPLIES)
-    store = Store(spark, log_dir)
-    incoming = feed.unionByName(store.read(AWAITING_REPLY))
-
-    # Ids rise over time, so their range lets Parquet skip most of a long log.
-    low, high = value_range(incoming, "request_id")
-    in_range = F.col("request_id").between(low, high)
-
-    def without(rows: DataFrame, known: DataFrame, id_column: str) -> DataFrame:
-        known_ids = known.select(F.col(id_column).alias("request_id")).filter(in_range)
-        return rows.join(known_ids, "request_id", "left_anti")
-
-    def log_and_set_aside() -> None:
-        # Copies go first, on the map side: a request stuck in redelivery would swamp the join.
-        unlogged = without(incoming.dropDuplicates(["request_id"]), store.read(REQUEST_LOGS), "id")
-        logged = store.append(REQUEST_LOGS, log_rows(unlogged, replies.filter(in_range), prices))
-        open_ids = as_lookup(without(unlogged.select("request_id"), logged, "id"))
-        waiting = incoming.dropna(subset="message").join(open_ids, "request_id", "left_semi")
-        store.replace(AWAITING_REPLY, waiting.distinct())
-
-    def quarantine() -> None:
-        known = store.read(QUARANTINED_REQUESTS)
-        store.append(QUARANTINED_REQUESTS, without(unscannable(feed), known, "request_id"))
-
-    run_together(spark, [log_and_set_aside, quarantine])
-    store.commit()
+    log = Store(spark, log_dir)
+    settle(log, *read_tables(spark, feed_dir, PROMPT_REQUESTS, MODEL_REPLIES), prices)
+    log.commit()
 
 
 def logged_decisions(log: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows, by column name. With `fill_missing`, a column that some lack is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)
 
 
 def value_range(rows: DataFrame, column: str) -> tuple:

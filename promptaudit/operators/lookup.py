@@ -5,11 +5,11 @@ chooses. It cannot size an aggregate, though, and would shuffle the whole fact t
 learning that the other side has forty rows.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
-from promptaudit.sources.scratch import materialize
+from promptaudit.sources.scratch import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.promptaudit.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -34,7 +34,5 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     which is the shape in which adaptive execution splits a hot key over many tasks.
     """
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    size = Observation()
-    total = F.zeroifnull(F.sum(_row_bytes(rows.schema)))
-    stored = materialize(rows.observe(size, total.alias("bytes")))
-    return F.broadcast(stored) if size.get["bytes"] <= int(limit) else stored
+    stored, (size,) = materialize_measured(rows, F.zeroifnull(F.sum(_row_bytes(rows.schema))))
+    return F.broadcast(stored) if size <= int(limit) else stored

@@ -3,7 +3,7 @@
     <archive>/request_logs.parquet/log_day=2026-07-01/sync_run=3/
 
 Each run adds its own subfolder to the days it has rows for, so late rows displace nothing. It notes
-its range of ids before it writes. A run that stopped is repeated with the same number and range,
+its ids and loads before it writes. A run that stopped is repeated with the same number and rows,
 and so overwrites exactly what it left. Between runs the archive is an ordinary table folder: every
 job that reads a raw log can read it.
 """
@@ -11,14 +11,17 @@ job that reads a raw log can read it.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptaudit.operators.frames import above, value_range
+from promptaudit.operators.frames import value_range
 from promptaudit.rawlog.rows import log_time
+from promptaudit.sources.following import HIGHEST_ID, advanced, not_taken, raised
 from promptaudit.sources.schemas import REQUEST_LOGS, Table
 from promptaudit.sources.scratch import new_folder
-from promptaudit.sources.store import Store, read_table
+from promptaudit.sources.store import LOAD_NO, Store, read_table
 
 ARCHIVED_LOG = Table(
-    REQUEST_LOGS.name, {**REQUEST_LOGS.columns, "log_day": "string", "sync_run": "int"}, key=("id",)
+    REQUEST_LOGS.name,
+    {**REQUEST_LOGS.columns, LOAD_NO: "int", "log_day": "string", "sync_run": "int"},
+    key=("id",),
 )
 UNREADABLE_DAY = "unreadable"
 
@@ -49,26 +52,35 @@ def overwrite_days(rows: DataFrame, archive_dir: str) -> None:
 def sync_raw_log(
     spark: SparkSession, log_dir: str, archive_dir: str, up_to_id: int | None = None
 ) -> None:
-    """Copy the log rows above the highest id copied so far; `up_to_id` limits a backfill step."""
-    store = Store(spark, archive_dir)
-    log = read_table(spark, log_dir, REQUEST_LOGS)
-    if "planned_id" in store.marks:
-        _copy_planned_range(store, log)
-    new = above(log, "id", store.marks.get("highest_id"))
+    """Copy the log rows that were not copied yet; `up_to_id` limits a backfill step.
+
+    Those are the rows above the highest id copied, and those that a job has logged since.
+    """
+    log, store = Store(spark, log_dir), Store(spark, archive_dir)
+    if "planned" in store.marks:
+        _copy_planned_rows(log, store)
+    new = log.require(REQUEST_LOGS, not_taken(log, REQUEST_LOGS, store.marks))
     if up_to_id is not None:
-        new = new.filter(F.col("id") <= up_to_id)
+        new = new.filter(F.col("id") <= raised(store.marks, up_to_id)[HIGHEST_ID])
     _, highest_id = value_range(new, "id")
     if highest_id is not None:
-        store.marks["planned_id"] = highest_id
+        store.marks["planned"] = advanced(log, store.marks, highest_id)
         store.commit()
-        _copy_planned_range(store, log)
+        _copy_planned_rows(log, store)
 
 
-def _copy_planned_range(store: Store, log: DataFrame) -> None:
-    run, planned_id = store.marks.get("runs", 0) + 1, store.marks.pop("planned_id")
-    rows = above(log, "id", store.marks.get("highest_id")).filter(F.col("id") <= planned_id)
-    overwrite_days(rows.withColumns({"log_day": log_day(), "sync_run": F.lit(run)}), store.folder)
-    store.marks.update(highest_id=planned_id, runs=run)
+def _copy_planned_rows(log: Store, store: Store) -> None:
+    run, planned = store.marks.get("runs", 0) + 1, store.marks.pop("planned")
+    rows = log.require(
+        REQUEST_LOGS,
+        not_taken(log, REQUEST_LOGS, store.marks)
+        & (F.col("id") <= planned[HIGHEST_ID])
+        & (F.zeroifnull(LOAD_NO) <= planned.get(log.follower_mark, 0)),
+    )
+    # With the number of its commit on every row, the archive can be followed like the log itself.
+    stamps = {"log_day": log_day(), "sync_run": F.lit(run), LOAD_NO: F.lit(store.load_no)}
+    overwrite_days(rows.withColumns(stamps), store.folder)
+    store.marks.update(planned, runs=run)
     store.commit()
 
 

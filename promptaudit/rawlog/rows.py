@@ -13,7 +13,9 @@ from promptaudit.sources.schemas import REQUEST_LOGS, Table
 from promptaudit.sources.scratch import new_folder
 from promptaudit.sources.store import Store, read_table
 
-QUARANTINE = Table("quarantine", {**REQUEST_LOGS.columns, "reasons": "array<string>"}, key=("id",))
+QUARANTINE = Table(
+    "quarantine", {**REQUEST_LOGS.columns, "reasons": "array<string>"}, key=("id",), sorted_by="id"
+)
 
 
 def log_time() -> Column:
@@ -32,7 +34,7 @@ def _defects() -> dict[str, Column]:
     }
 
 
-def in_star_terms(log: DataFrame) -> DataFrame:
+def in_star_terms(log: DataFrame, *more: Column) -> DataFrame:
     """Log rows under the star's column names, with names in place of dimension keys.
 
     This is the field mapping between the two layers. `label_text` is the source of findings.
@@ -48,6 +50,7 @@ def in_star_terms(log: DataFrame) -> DataFrame:
         F.zeroifnull("output_tokens").alias("response_tokens"),
         F.zeroifnull("cost_usd").cast(MONEY).alias("cost_usd"),
         F.col("pii_detected").alias("label_text"),
+        *more,
     )
 
 
@@ -62,6 +65,13 @@ def rejected_rows(log: DataFrame) -> DataFrame:
     return log.filter(reduce(or_, defects.values())).withColumn("reasons", names_where(defects))
 
 
+def parsed_rows(log: DataFrame) -> DataFrame:
+    """Both kinds in one pass: all rows in star terms, the unusable ones with a `rejected` row."""
+    defects = _defects()
+    whole = F.struct(*REQUEST_LOGS.columns, names_where(defects).alias("reasons"))
+    return in_star_terms(log, F.when(reduce(or_, defects.values()), whole).alias("rejected"))
+
+
 def quarantine_rejects(spark: SparkSession, log_dir: str, out_dir: str) -> DataFrame:
     """Store the rejected rows as the quarantine table of `out_dir`, without loading a star."""
     store = Store(spark, out_dir)

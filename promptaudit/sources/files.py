@@ -25,6 +25,11 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     system, path = _locate(spark, location)
     system.mkdirs(path)

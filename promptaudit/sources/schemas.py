@@ -12,13 +12,18 @@ from promptaudit.functions.money import MONEY
 class Table:
     """A table's name, its columns with their Spark SQL types, and its key.
 
-    In an `upserted` table, a row written later takes the place of the one with the same key.
+    In an `upserted` table, a row written later takes the place of the one with the same key, and
+    removes it if the SQL condition `deleted_when` holds. So that reads can skip what they do not
+    need, files are `sorted_by` one column and lie in a folder per day of the time `dated_by`.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     upserted: bool = False
+    deleted_when: str | None = None
+    sorted_by: str | None = None
+    dated_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -32,7 +37,8 @@ class Table:
 
     def narrowed(self, name: str, *columns: str) -> "Table":
         """Another table, with this one's key and some of its other columns."""
-        return Table(name, {kept: self.columns[kept] for kept in (*self.key, *columns)}, self.key)
+        kept = {column: self.columns[column] for column in (*self.key, *columns)}
+        return Table(name, kept, self.key, sorted_by=self.sorted_by)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns by name, in its order and with its types."""
@@ -56,6 +62,7 @@ PROMPT_REQUESTS = Table(
         "message": "string",
     },
     key=("request_id",),
+    sorted_by="request_id",
 )
 
 MODEL_REPLIES = Table(
@@ -102,6 +109,7 @@ REQUEST_LOGS = Table(
         "ai_response": "string",
     },
     key=("id",),
+    sorted_by="id",
 )
 
 DEPARTMENTS = Table(
@@ -130,6 +138,8 @@ AUDIT_EVENTS = Table(
         "cost_usd": MONEY,
     },
     key=("event_id",),
+    sorted_by="event_id",
+    dated_by="event_timestamp",
 )
 
 PII_EVENTS = Table(

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from promptaudit.sources import files
 
@@ -38,3 +38,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and once, and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+    """Like `materialize`, and also the values of aggregates over the rows, from the same pass."""
+    seen = Observation()
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+    stored = materialize(rows.observe(seen, *(named[name].alias(name) for name in named)))
+    return stored, [seen.get[name] for name in named]

@@ -3,20 +3,26 @@
 Every job takes *folders* as its inputs and outputs. A table in a folder is either plain, as
 `<table>.parquet`, or was written by numbered loads:
 
-    load-00000001/users/    load-00000002/users/    _loads/00000002.json
+    users/load=00000001/    users/load=00000002/    _loads/00000002.json
 
-A load writes its own subfolder and then one small JSON file, which lists the subfolders that
+A load writes its own subfolders and then one small JSON file, which lists the subfolders that
 make up each table and the job's marks, such as the highest id loaded. Readers follow the last
 such file. A load that stops early is therefore invisible, and its rerun overwrites it. A folder
 takes one writer at a time.
+
+Each row is stored with the number of its load, by which other jobs can follow a table.
 """
 
+import uuid
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promptaudit.operators.frames import union_all
 from promptaudit.session import run_together
 from promptaudit.sources import files
 from promptaudit.sources.schemas import Table
@@ -24,7 +30,11 @@ from promptaudit.sources.schemas import Table
 # This many subfolders of a table are merged into one, and this many merged ones again, and so on.
 PARTS_PER_MERGE = 32
 
-_LOAD = "load_no"
+COMMITS = "_loads"
+
+# Columns that a `where` may use beside a table's own. Plain rows have no load number.
+LOAD_NO = "load_no"
+DAY = "day"
 
 
 class Store:
@@ -33,43 +43,62 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        latest = files.last_match(spark, f"{folder}/_loads/*.json")
-        state = files.read_json(spark, latest) if latest else {}
-        self.load_no: int = state.get("load_no", 0) + 1
-        self.marks: dict[str, int | None] = state.get("marks", {})
+        last = self._last_commit()
+        state = files.read_json(spark, self._commit_file(last)) if last else {}
+        self.load_no: int = last + 1
+        self.marks: dict[str, Any] = state.get("marks", {})
         self._parts: dict[str, list[str]] = state.get("parts", {})
+        self._identity: str = state.get("identity") or uuid.uuid4().hex
+
+    @property
+    def follower_mark(self) -> str:
+        """The name under which another folder notes the last load that it took from this one."""
+        return f"last_load_of_{self._identity}"
+
+    def has_loads(self, table: Table) -> bool:
+        """Whether a job writes the table, as opposed to its being plain or absent."""
+        return table.name in self._parts
 
     def parts(self, table: Table) -> list[str]:
         """The subfolders that hold the table's current rows."""
-        if table.name in self._parts:
+        if self.has_loads(table):
             return self._parts[table.name]
         plain = f"{table.name}.parquet"
         return [plain] if files.exists(self.spark, f"{self.folder}/{plain}") else []
 
-    def require(self, table: Table) -> DataFrame:
-        """The table's rows; raises if it was never written."""
-        parts = self.parts(table)
-        if not parts:
+    def require(self, table: Table, where: Column | None = None) -> DataFrame:
+        """Like `read`, but raises if the table was never written."""
+        if not self.parts(table):
             raise FileNotFoundError(f"there is no table {table.name} in {self.folder}")
-        return self._scan(table, parts)
+        return self.read(table, where)
 
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
         """The table's rows; none if it was never written.
 
-        `where` goes straight to the files. On an upserted table it must not accept an old
-        version of a row and refuse a newer one; any condition on the key is safe.
+        `where` goes straight to the files, and one on DAY opens no file of another day. On an
+        upserted table it must not accept an old version of a row and refuse a newer one; any
+        condition on the key is safe.
         """
         parts = self.parts(table)
-        return self._scan(table, parts, where) if parts else table.empty(self.spark)
+        rows = self._scan(table, parts, where) if parts else table.empty(self.spark)
+        if table.deleted_when:
+            rows = rows.filter(~F.expr(table.deleted_when))
+        return rows.select(*table.columns)
+
+    def last_day(self, table: Table) -> date | None:
+        """The latest day that has a folder in the table, found without opening a file."""
+        patterns = (f"{self.folder}/{part}/{DAY}=[0-9]*" for part in self.parts(table))
+        folders = filter(None, (files.last_match(self.spark, pattern) for pattern in patterns))
+        return max((date.fromisoformat(path.rpartition("=")[2]) for path in folders), default=None)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, once per load. Returns them as stored."""
         self._merge_newest_parts(table)
-        return self._write(table, rows, table.name, self.parts(table), self.load_no)
+        return self._write_load(table, rows, keep=self.parts(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, once per load. Returns them as stored."""
-        return self._write(table, rows, table.name, [], self.load_no)
+        return self._write_load(table, rows, keep=[])
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Update and insert by key, writing only the given rows. Returns them as stored."""
@@ -84,45 +113,77 @@ class Store:
 
     def commit(self) -> None:
         """Publish everything written since the last commit, together with `marks`."""
-        state = {"load_no": self.load_no, "parts": self._parts, "marks": self.marks}
-        files.create_json(self.spark, f"{self.folder}/_loads/{self.load_no:08d}.json", state)
+        state = {"identity": self._identity, "parts": self._parts, "marks": self.marks}
+        files.create_json(self.spark, self._commit_file(self.load_no), state)
         self.load_no += 1
 
+    def _commit_file(self, load_no: int) -> str:
+        return f"{self.folder}/{COMMITS}/{load_no:08d}.json"
+
+    def _last_commit(self) -> int:
+        """Commits are numbered without gaps, so bisection finds the last without a listing."""
+        present, absent = 0, 1
+        while files.exists(self.spark, self._commit_file(absent)):
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            if files.exists(self.spark, self._commit_file(middle)):
+                present = middle
+            else:
+                absent = middle
+        return present
+
     def _merge_newest_parts(self, table: Table) -> None:
         """Keep a table that gains a subfolder a minute quick to list, without rewriting it all."""
         parts = self.parts(table)
         older, newest = parts[:-PARTS_PER_MERGE], parts[-PARTS_PER_MERGE:]
-        names = {part.rpartition("/")[2] for part in newest}
-        if len(newest) == PARTS_PER_MERGE and len(names) == 1:
-            # Merged rows count as the previous load's, so that this load's upserts win over them.
+        tiers = {part.count("-merged") if "=" in part else None for part in newest}
+        if len(newest) == PARTS_PER_MERGE and len(tiers) == 1:
             rows = self._scan(table, newest)
-            self._write(table, rows, f"{names.pop()}-merged", older, self.load_no - 1)
+            if table.sorted_by and not table.dated_by:
+                rows = rows.repartitionByRange(table.sorted_by)
+            self._write(table, rows, older, suffix="-merged" * (tiers.pop() + 1))
             self._merge_newest_parts(table)
 
-    def _write(
-        self, table: Table, rows: DataFrame, name: str, keep: list[str], version: int
-    ) -> DataFrame:
-        part = f"load-{self.load_no:08d}/{name}"
+    def _write_load(self, table: Table, rows: DataFrame, keep: list[str]) -> DataFrame:
+        stamped = table.conform(rows).withColumn(LOAD_NO, F.lit(self.load_no))
+        return self._scan(table, [self._write(table, stamped, keep)]).select(*table.columns)
+
+    def _write(self, table: Table, rows: DataFrame, keep: list[str], suffix: str = "") -> str:
+        part = f"{table.name}/load={self.load_no:08d}{suffix}"
         if part in self._parts.get(table.name, ()):
             raise RuntimeError(f"{table.name} was already written in this load; commit first")
-        rows = table.conform(rows)
-        if table.upserted:
-            rows = rows.withColumn(_LOAD, F.lit(version))
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{part}")
+        folders = [DAY] if table.dated_by else []
+        if table.dated_by:
+            # Rebalancing splits a busy day and gathers the scattered late rows of a quiet one.
+            rows = rows.withColumn(DAY, F.col(table.dated_by).cast("date")).hint("rebalance", DAY)
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*folders, table.sorted_by)
+        rows.write.mode("overwrite").partitionBy(folders).parquet(f"{self.folder}/{part}")
         self._parts[table.name] = [*keep, part]
-        return self._scan(table, [part])
+        return part
 
     def _scan(self, table: Table, parts: list[str], where: Column | None = None) -> DataFrame:
-        versioned = table.upserted and len(parts) > 1
-        schema = f"{table.ddl}, {_LOAD} int" if versioned else table.ddl
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{p}" for p in parts))
+        """The newest version of each row with its load number, deleted ones included."""
+        plain = f"{table.name}.parquet"
+        loads = [f"{self.folder}/{part}" for part in parts if part != plain]
+        stored = Table(table.name, {**table.columns, LOAD_NO: "int"})
+        schema, scans = stored.ddl, []
+        if plain in parts:
+            rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{plain}")
+            days = {DAY: F.col(table.dated_by).cast("date")} if table.dated_by else {}
+            scans.append(rows.withColumns(days))
+        if loads:
+            reader = self.spark.read.schema(f"{schema}, {DAY} date" if table.dated_by else schema)
+            reader = reader.option("basePath", f"{self.folder}/{table.name}")
+            scans.append(reader.parquet(*loads).drop("load"))
+        rows = union_all(scans)
         if where is not None:
             rows = rows.filter(where)
-        if not versioned:
-            return rows
-        values = [name for name in table.columns if name not in table.key]
-        newest = rows.groupBy(*table.key).agg(*(F.max_by(v, _LOAD).alias(v) for v in values))
-        return newest.select(*table.columns)
+        if table.upserted and len(parts) > 1:
+            values = [name for name in stored.columns if name not in table.key]
+            rows = rows.groupBy(*table.key).agg(*(F.max_by(v, LOAD_NO).alias(v) for v in values))
+        return rows.select(*stored.columns)
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:

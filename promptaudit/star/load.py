@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptaudit.operators.frames import above, union_all, value_range
-from promptaudit.rawlog.rows import QUARANTINE, rejected_rows, usable_rows
+from promptaudit.operators.frames import union_all, value_range
+from promptaudit.rawlog.rows import QUARANTINE, parsed_rows
 from promptaudit.session import run_together
+from promptaudit.sources.following import HIGHEST_ID, advanced, first_deliveries, not_taken
 from promptaudit.sources.schemas import (
     AUDIT_EVENTS,
     DEPARTMENTS,
@@ -21,23 +22,34 @@ from promptaudit.sources.schemas import (
     USERS,
     Table,
 )
-from promptaudit.sources.scratch import new_folder
-from promptaudit.sources.store import Store, copy_tables, read_table, read_tables
+from promptaudit.sources.scratch import materialize_measured, new_folder
+from promptaudit.sources.store import Store, copy_tables, read_tables
 from promptaudit.star import build
 from promptaudit.validation.constraints import verify_star
 
-HIGH_WATER_MARK = "highest_log_id"
 # Spares each small load a scan of all earlier findings.
 FINDING_MARK = "highest_finding_id"
 
 
-def extend_star(star: Store, log: DataFrame) -> DataFrame:
-    """Add log rows to the star, without committing. Returns the added events as stored.
+def parse_new_rows(star: Store, log: DataFrame) -> tuple[DataFrame, int | None]:
+    """The parsed log rows that the star has neither loaded nor rejected, and their highest id."""
+    return _stored(first_deliveries(star, parsed_rows(log), "event_id", [AUDIT_EVENTS, QUARANTINE]))
+
+
+def _stored(parsed: DataFrame) -> tuple[DataFrame, int | None]:
+    """Read and parse the log once. All tables are derived from these rows, which have no texts."""
+    rows, (highest_id,) = materialize_measured(parsed, F.max("event_id"))
+    return rows, highest_id
+
+
+def extend_star(star: Store, parsed: DataFrame) -> DataFrame:
+    """Add parsed log rows to the star, without committing. Returns the added events as stored.
 
     Unseen departments and users are written before the events that need their keys; findings and
     rejected rows depend on neither and are written alongside.
     """
-    rows = usable_rows(log)
+    rows = parsed.filter(F.isnull("rejected")).drop("rejected")
+    rejects = parsed.filter(F.isnotnull("rejected")).select("rejected.*")
 
     def add_events() -> DataFrame:
         sightings = build.first_sightings(rows)
@@ -55,7 +67,7 @@ def extend_star(star: Store, log: DataFrame) -> DataFrame:
         if highest_id is not None:
             star.marks[FINDING_MARK] = highest_id
 
-    add_rejects = partial(star.append, QUARANTINE, rejected_rows(log))
+    add_rejects = partial(star.append, QUARANTINE, rejects)
     events, _, _ = run_together(star.spark, [add_events, add_findings, add_rejects])
     return events
 
@@ -65,33 +77,30 @@ def load_star(spark: SparkSession, log_dir: str, star_dir: str) -> None:
 
     Readers keep seeing the earlier star until the new one is complete and has passed its checks.
     """
-    log = read_table(spark, log_dir, REQUEST_LOGS)
-    star = Store(spark, star_dir)
+    log, star = Store(spark, log_dir), Store(spark, star_dir)
+    parsed, highest_id = _stored(parsed_rows(log.require(REQUEST_LOGS)))
     star.start_over(*STAR_TABLES, QUARANTINE)
-    extend_star(star, log)
-    _, (_, highest_id) = run_together(
-        spark, [partial(verify_star, star), partial(value_range, log, "id")]
-    )
-    star.marks[HIGH_WATER_MARK] = highest_id
+    extend_star(star, parsed)
+    verify_star(star)
+    star.marks |= advanced(log, star.marks, highest_id)
     star.commit()
 
 
 def load_star_increment(spark: SparkSession, log_dir: str, star_dir: str) -> DataFrame:
     """Append the log rows past the star's high-water mark. Returns the appended events.
 
+    Of a log that a job writes, rows logged since the last run count too, whatever their ids.
     Existing rows and keys never change. A star without a mark starts from its largest event id.
-    The mark also passes rejected rows, so a replay quarantines nothing twice.
     """
-    star = Store(spark, star_dir)
-    mark = star.marks.get(HIGH_WATER_MARK)
-    if mark is None:
-        _, mark = value_range(star.read(AUDIT_EVENTS), "event_id")
-    new = above(read_table(spark, log_dir, REQUEST_LOGS), "id", mark)
-    _, highest_id = value_range(new, "id")
+    log, star = Store(spark, log_dir), Store(spark, star_dir)
+    if star.marks.get(HIGHEST_ID) is None:
+        _, star.marks[HIGHEST_ID] = value_range(star.read(AUDIT_EVENTS), "event_id")
+    new = log.require(REQUEST_LOGS, not_taken(log, REQUEST_LOGS, star.marks))
+    parsed, highest_id = parse_new_rows(star, new)
     if highest_id is None:
         return AUDIT_EVENTS.empty(spark)
-    events = extend_star(star, new)
-    star.marks[HIGH_WATER_MARK] = highest_id
+    events = extend_star(star, parsed)
+    star.marks |= advanced(log, star.marks, highest_id)
     star.commit()
     return events
 

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from promptaudit.functions.events import sums
 from promptaudit.functions.money import MONEY_TOTAL
-from promptaudit.operators.frames import above, as_doubles, value_range
+from promptaudit.operators.frames import as_doubles, value_range
 from promptaudit.rawlog.rows import usable_rows
 from promptaudit.reports.usage import daily_totals
+from promptaudit.sources.following import advanced, not_taken, raised
 from promptaudit.sources.schemas import AUDIT_EVENTS, REQUEST_LOGS, Table
 from promptaudit.sources.scratch import new_folder
-from promptaudit.sources.store import Store, read_table
+from promptaudit.sources.store import Store
 
 MEASURES = ("total_requests", "total_tokens", "total_cost")
 
@@ -47,27 +48,30 @@ def add_to_summary(store: Store, events: DataFrame) -> None:
 
 
 def start_usage_summary(spark: SparkSession, star_dir: str, summary_dir: str) -> None:
-    """Summarise the star's events, in place of any earlier summary."""
-    events = read_table(spark, star_dir, AUDIT_EVENTS)
-    store = Store(spark, summary_dir)
+    """Summarise the star's events, in place of any earlier summary.
+
+    The summary goes on in the raw log from where the star stands.
+    """
+    star, store = Store(spark, star_dir), Store(spark, summary_dir)
+    events = star.require(AUDIT_EVENTS)
     store.start_over(USAGE_SUMMARY)
     add_to_summary(store, events)
-    _, store.marks["highest_id"] = value_range(events, "event_id")
+    store.marks = star.marks | raised(star.marks, value_range(events, "event_id")[1])
     store.commit()
 
 
 def merge_usage_summary(spark: SparkSession, log_dir: str, summary_dir: str) -> DataFrame:
-    """Merge in the usable log rows above the highest id merged so far.
+    """Merge in the usable log rows above the highest id merged so far, or logged since then.
 
     Returns the whole summary, with what this run did to each day as `merge_result`.
     """
-    store = Store(spark, summary_dir)
+    log, store = Store(spark, log_dir), Store(spark, summary_dir)
     this_load = store.load_no
-    new = above(read_table(spark, log_dir, REQUEST_LOGS), "id", store.marks.get("highest_id"))
+    new = log.require(REQUEST_LOGS, not_taken(log, REQUEST_LOGS, store.marks))
     _, highest_id = value_range(new, "id")
     if highest_id is not None:
         add_to_summary(store, usable_rows(new))
-        store.marks["highest_id"] = highest_id
+        store.marks |= advanced(log, store.marks, highest_id)
         store.commit()
     result = (
         F.when(F.col("first_load") == this_load, "inserted")

@@ -12,21 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from promptaudit.functions.events import is_blocked
-from promptaudit.functions.times import interval, time_literal
-from promptaudit.operators.frames import value_range
+from promptaudit.functions.times import slot
+from promptaudit.operators.ranges import any_of, tight_ranges
 from promptaudit.operators.spans import number_spans, slot_spans
 from promptaudit.reports.blocks import TOLERATED_BLOCKS
+from promptaudit.sources.following import record_unseen
 from promptaudit.sources.schemas import AUDIT_EVENTS, Table
 from promptaudit.sources.store import Store
 from promptaudit.streaming.replay import replay
-from promptaudit.streaming.runner import read_feed, record_unseen, start_stream
+from promptaudit.streaming.runner import follow_tables
 
 BURST_GAP = timedelta(minutes=10)
 
 MERGED_BLOCKS = AUDIT_EVENTS.narrowed("merged_blocks", "user_id", "event_timestamp")
 
 # Runs of any length. One that was merged into an earlier run is `absorbed` and takes on that
-# run's end and count, so both only ever grow from one version of a row to the next.
+# run's end and count, so both only ever grow from one version of a row to the next. The slots
+# number its times in steps of BURST_GAP: Parquet skips rows by integers, but not by zoneless times.
 BLOCK_RUNS = Table(
     "block_runs",
     {
@@ -35,9 +37,12 @@ BLOCK_RUNS = Table(
         "ended_at": "timestamp_ntz",
         "blocked_count": "bigint",
         "absorbed": "boolean",
+        "first_slot": "bigint",
+        "last_slot": "bigint",
     },
     key=("user_id", "started_at"),
     upserted=True,
+    sorted_by="started_at",
 )
 
 
@@ -45,20 +50,21 @@ def start_block_bursts(
     spark: SparkSession, feed_dir: str, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep `block_runs` current; `current_bursts` reads the long ones."""
-    blocks = read_feed(spark, feed_dir, AUDIT_EVENTS).filter(is_blocked())
-    return start_stream(MERGED_BLOCKS.conform(blocks), out_dir, _merge_batch, every)
+    return follow_tables(spark, feed_dir, [AUDIT_EVENTS], out_dir, _merge_batch, every)
 
 
 def _merge_batch(store: Store, batch: DataFrame) -> None:
-    blocks = record_unseen(store, MERGED_BLOCKS, batch)
-    earliest, latest = map(time_literal, value_range(blocks, "event_timestamp"))
-    gap = interval(BURST_GAP)
-    within_reach = (F.col("ended_at") >= earliest - gap) & (F.col("started_at") <= latest + gap)
+    blocks = record_unseen(store, MERGED_BLOCKS, batch.filter(is_blocked()))
+    # A block reaches into the slots before and after its own.
+    within_reach = any_of(
+        f"last_slot >= {first - 1} and first_slot <= {last + 1}"
+        for first, last in tight_ranges(blocks, slot(F.col("event_timestamp"), BURST_GAP))
+    )
     stored = store.read(BLOCK_RUNS, where=within_reach).filter(~F.col("absorbed"))
     count = F.count("*").alias("blocked_count")
     new = slot_spans(blocks, "user_id", "event_timestamp", BURST_GAP, [count])
     spans = new.withColumn("is_new", F.lit(True)).unionByName(
-        stored.drop("absorbed").withColumn("is_new", F.lit(False))
+        stored.select(*new.columns).withColumn("is_new", F.lit(False))
     )
     run = Window.partitionBy("user_id", "span_no")
     merged = number_spans(spans, "user_id", BURST_GAP).withColumns(
@@ -70,14 +76,18 @@ def _merge_batch(store: Store, batch: DataFrame) -> None:
         }
     )
     never_stored = F.col("is_new") & F.col("absorbed")
-    changes = merged.filter(F.col("changed") & ~never_stored).select(*BLOCK_RUNS.columns)
-    store.upsert(BLOCK_RUNS, changes.distinct())
+    changes = merged.filter(F.col("changed") & ~never_stored).select(*new.columns, "absorbed")
+    slots = {
+        "first_slot": slot(F.col("started_at"), BURST_GAP),
+        "last_slot": slot(F.col("ended_at"), BURST_GAP),
+    }
+    store.upsert(BLOCK_RUNS, changes.distinct().withColumns(slots))
 
 
 def current_bursts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The runs with more blocks than are tolerated, open ones included."""
     runs = Store(spark, out_dir).read(BLOCK_RUNS, where=F.col("blocked_count") > TOLERATED_BLOCKS)
-    return runs.filter(~F.col("absorbed")).drop("absorbed")
+    return runs.filter(~F.col("absorbed")).drop("absorbed", "first_slot", "last_slot")
 
 
 def query_stream_block_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

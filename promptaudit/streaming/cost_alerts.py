@@ -4,23 +4,30 @@ Keyed state would send a department's whole traffic through one task. Instead ea
 past is a single stored row, which goes in front of the batch in a distributed running total.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from promptaudit.functions.events import sums
 from promptaudit.functions.money import MONEY, MONEY_TOTAL, ratio
-from promptaudit.operators.frames import above, value_range
+from promptaudit.operators.frames import value_range
 from promptaudit.operators.running import with_running
 from promptaudit.reports.cost_outliers import exceeds_mean
 from promptaudit.session import run_together
+from promptaudit.sources.following import HIGHEST_ID, record_unseen
 from promptaudit.sources.schemas import AUDIT_EVENTS, Table
-from promptaudit.sources.scratch import materialize
 from promptaudit.sources.store import Store
 from promptaudit.streaming.replay import replay
-from promptaudit.streaming.runner import read_feed, start_stream
+from promptaudit.streaming.runner import follow_tables
+
+JUDGED_EVENTS = AUDIT_EVENTS.narrowed("judged_events", "department_id", "cost_usd")
 
-# The count and cost of a department's events up to and including `event_id`.
+# Events that came after one with a higher id had been judged.
+OUT_OF_ORDER_EVENTS = replace(JUDGED_EVENTS, name="out_of_order_events")
+
+# The count and cost of a department's events so far, and their highest `event_id`.
 DEPARTMENT_HISTORY = Table(
     "department_history",
     {"department_id": "bigint", "event_id": "bigint", "events": "bigint", "cost_usd": MONEY_TOTAL},
@@ -42,17 +49,19 @@ COST_ALERTS = Table(
 def start_cost_outliers(
     spark: SparkSession, feed_dir: str, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append to `cost_alerts`. The feed must be in `event_id` order from batch to batch.
+    """Append to `cost_alerts`, judging each event once against those with lower ids.
 
-    An id that is not above those of earlier batches is taken for a redelivery.
+    An event that is delivered after higher ids were judged is set against all events so far, counts
+    for all later ones, and is listed in `out_of_order_events`.
     """
-    events = read_feed(spark, feed_dir, AUDIT_EVENTS).withColumn("events", F.lit(1))
-    return start_stream(DEPARTMENT_HISTORY.conform(events), out_dir, _flag_batch, every)
+    return follow_tables(spark, feed_dir, [AUDIT_EVENTS], out_dir, _flag_batch, every)
 
 
 def _flag_batch(store: Store, batch: DataFrame) -> None:
-    new = above(batch, "event_id", store.marks.get("highest_id")).distinct()
-    rows = materialize(store.read(DEPARTMENT_HISTORY).unionByName(new))
+    new = record_unseen(store, JUDGED_EVENTS, batch)
+    past = store.read(DEPARTMENT_HISTORY).withColumn("is_new", F.lit(False))
+    rows = past.unionByName(new.withColumns({"events": F.lit(1), "is_new": F.lit(True)}))
+    judged_up_to = store.marks.get(HIGHEST_ID)
 
     def raise_alerts() -> None:
         totals = {
@@ -60,7 +69,7 @@ def _flag_batch(store: Store, batch: DataFrame) -> None:
             "prior_cost": (F.sum, F.col("cost_usd")),
         }
         prior = F.col("prior_cost"), F.col("prior_events")
-        judged = with_running(rows, ["event_id"], totals, per="department_id")
+        judged = with_running(rows, ["is_new", "event_id"], totals, per="department_id")
         alerts = judged.filter(exceeds_mean(*prior)).withColumn("prior_avg_cost", ratio(*prior))
         store.append(COST_ALERTS, alerts)
 
@@ -69,9 +78,14 @@ def _flag_batch(store: Store, batch: DataFrame) -> None:
             F.max("event_id").alias("event_id"), *sums("events", "cost_usd")
         )
         history = store.replace(DEPARTMENT_HISTORY, totals)
-        _, store.marks["highest_id"] = value_range(history, "event_id")
+        _, store.marks[HIGHEST_ID] = value_range(history, "event_id")
+
+    def note_stragglers() -> None:
+        stragglers = new.filter(F.col("event_id") <= judged_up_to)
+        if not stragglers.isEmpty():
+            store.append(OUT_OF_ORDER_EVENTS, stragglers)
 
-    run_together(store.spark, [raise_alerts, extend_history])
+    run_together(store.spark, [raise_alerts, extend_history, note_stragglers])
 
 
 def query_stream_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

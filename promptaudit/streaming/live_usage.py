@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from promptaudit.functions.events import blocked_count, is_cleared
 from promptaudit.functions.times import as_instant, as_wall_clock
 from promptaudit.reports.usage import in_cents
+from promptaudit.sources.following import record_unseen
 from promptaudit.sources.schemas import AUDIT_EVENTS, Table
 from promptaudit.sources.store import Store
 from promptaudit.star.usage_summary import USAGE_SUMMARY, add_to_summary
 from promptaudit.streaming.replay import replay
-from promptaudit.streaming.runner import read_feed, record_unseen, start_stream
+from promptaudit.streaming.runner import follow_tables, keep_aggregate, read_feed
 
 HOURLY_LATENESS = "24 hours"
 
@@ -35,8 +36,7 @@ def start_daily_usage(
     spark: SparkSession, feed_dir: str, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep `usage_summary` current. A late event corrects its day; a repeated one counts once."""
-    events = read_feed(spark, feed_dir, AUDIT_EVENTS).select(*COUNTED_EVENTS.columns)
-    return start_stream(events, out_dir, _count_batch, every)
+    return follow_tables(spark, feed_dir, [AUDIT_EVENTS], out_dir, _count_batch, every)
 
 
 def _count_batch(store: Store, batch: DataFrame) -> None:
@@ -49,7 +49,8 @@ def start_hourly_decisions(
     """Keep `hourly_decisions` current, open hours included.
 
     The watermark closes an hour a day after it ended, so the state is about 25 rows for good.
-    Events that come later than that are not counted here, but are in the daily summary.
+    Events that come later than that are not counted here, but are in the daily summary. A batch is
+    reduced to hourly counts as it is read, so it needs no size limit. The feed must be plain files.
     """
     hours = (
         read_feed(spark, feed_dir, AUDIT_EVENTS)
@@ -63,9 +64,7 @@ def start_hourly_decisions(
         )
         .withColumn("hour_start", as_wall_clock(F.col("window.start")))
     )
-    return start_stream(
-        hours, out_dir, lambda store, batch: store.upsert(HOURLY_DECISIONS, batch), every, "update"
-    )
+    return keep_aggregate(hours, out_dir, HOURLY_DECISIONS, every)
 
 
 def query_stream_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:

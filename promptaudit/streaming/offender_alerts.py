@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from promptaudit.functions.events import event_date, is_blocked
-from promptaudit.operators.frames import value_range
+from promptaudit.operators.ranges import any_of, tight_days
 from promptaudit.reports.blocks import OFFENDER_PERIOD, TOLERATED_BLOCKS
 from promptaudit.reports.dimensions import with_names
+from promptaudit.sources.following import record_unseen
 from promptaudit.sources.schemas import AUDIT_EVENTS, DEPARTMENTS, USERS, Table
 from promptaudit.sources.store import Store, read_tables
 from promptaudit.streaming.replay import replay
-from promptaudit.streaming.runner import read_feed, record_unseen, start_stream
+from promptaudit.streaming.runner import follow_tables
 
 COUNTED_BLOCKS = AUDIT_EVENTS.narrowed(
     "counted_blocks", "event_timestamp", "user_id", "department_id"
@@ -30,6 +31,7 @@ WINDOW_COUNTS = Table(
     },
     key=("window_start", "username", "department_name"),
     upserted=True,
+    sorted_by="window_start",
 )
 OFFENDER_ALERTS = replace(WINDOW_COUNTS, name="offender_alerts")
 
@@ -42,16 +44,16 @@ def start_repeat_offenders(
     An alert appears with the batch that crosses the limit, long before its window ends. Users and
     departments are looked up in `star_dir`.
     """
-    blocks = COUNTED_BLOCKS.conform(read_feed(spark, feed_dir, AUDIT_EVENTS).filter(is_blocked()))
-    return start_stream(blocks, out_dir, partial(_count_batch, star_dir=star_dir), every)
+    count_batch = partial(_count_batch, star_dir=star_dir)
+    return follow_tables(spark, feed_dir, [AUDIT_EVENTS], out_dir, count_batch, every)
 
 
 def _count_batch(store: Store, batch: DataFrame, star_dir: str) -> None:
-    blocks = record_unseen(store, COUNTED_BLOCKS, batch).select("*", event_date())
-    first_day, last_day = value_range(blocks, "event_date")
-    if first_day is None:
+    blocks = record_unseen(store, COUNTED_BLOCKS, batch.filter(is_blocked()))
+    days = tight_days(blocks, "event_timestamp")
+    if not days:
         return
-    daily = blocks.groupBy("user_id", "department_id", "event_date").count()
+    daily = blocks.groupBy("user_id", "department_id", event_date()).count()
     midnight = F.col("event_date").cast("timestamp_ntz")
     week = F.window(midnight, f"{OFFENDER_PERIOD.days} days", "1 day")
     additions = (
@@ -60,7 +62,10 @@ def _count_batch(store: Store, batch: DataFrame, star_dir: str) -> None:
         .agg(F.sum("count").alias("added"))
         .withColumn("window_start", F.col("window.start").cast("date"))
     )
-    touched = F.col("window_start").between(first_day - OFFENDER_PERIOD, last_day)
+    touched = any_of(
+        f"window_start >= '{first - OFFENDER_PERIOD}' and window_start <= '{last}'"
+        for first, last in days
+    )
     totals = additions.join(
         store.read(WINDOW_COUNTS, where=touched), list(WINDOW_COUNTS.key), "left"
     ).withColumns(

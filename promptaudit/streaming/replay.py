@@ -17,7 +17,8 @@ from promptaudit.sources.store import read_table
 DELIVERIES_SETTING = "spark.promptaudit.replayDeliveries"
 DEFAULT_DELIVERIES = 2
 
-StreamingJob = Callable[[SparkSession, str, str], StreamingQuery]
+# Returns its running query, or nothing if it has already caught up.
+StreamingJob = Callable[[SparkSession, str, str], StreamingQuery | None]
 
 
 def cut_by_id(rows: DataFrame, key: str, pieces: int) -> list[DataFrame]:
@@ -43,5 +44,6 @@ def replay(spark: SparkSession, data_dir: str, job: StreamingJob, *tables: Table
     cuts = [cut_by_id(read_table(spark, data_dir, t), t.id_column, deliveries) for t in tables]
     for pieces in zip(*cuts):
         run_together(spark, [partial(deliver, p, feed_dir, t) for p, t in zip(pieces, tables)])
-        job(spark, feed_dir, out_dir).awaitTermination()
+        if query := job(spark, feed_dir, out_dir):
+            query.awaitTermination()
     return out_dir

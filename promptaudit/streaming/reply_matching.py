@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from promptaudit.functions.money import MONEY, price
 from promptaudit.functions.times import in_seconds, interval
-from promptaudit.operators.frames import value_range
 from promptaudit.operators.lookup import as_lookup
+from promptaudit.operators.ranges import in_ranges, tight_ranges
 from promptaudit.sources.schemas import MODEL_REPLIES, PROMPT_REQUESTS, Table
 from promptaudit.sources.store import Store
 from promptaudit.streaming.replay import replay
-from promptaudit.streaming.runner import read_feed, start_stream
+from promptaudit.streaming.runner import follow_tables
 
 REPLY_TIMEOUT = timedelta(minutes=10)
 
@@ -21,6 +21,7 @@ REPLY_TIMEOUT = timedelta(minutes=10)
 ARRIVALS = Table(
     "arrivals",
     {"request_id": "bigint", "reply_id": "bigint", "sent_at": "timestamp_ntz", "cost_usd": MONEY},
+    sorted_by="request_id",
 )
 REQUEST_OUTCOMES = Table(
     "request_outcomes",
@@ -61,27 +62,28 @@ def start_reply_matching(
     spark: SparkSession, feed_dir: str, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep `request_outcomes` current. A reply that is delivered late corrects its row."""
-    requests = read_feed(spark, feed_dir, PROMPT_REQUESTS).select(
-        "request_id", F.col("received_at").alias("sent_at")
-    )
-    replies = read_feed(spark, feed_dir, MODEL_REPLIES).select(
+    without_texts = [
+        PROMPT_REQUESTS.narrowed(PROMPT_REQUESTS.name, "received_at"),
+        MODEL_REPLIES.narrowed(
+            MODEL_REPLIES.name, "request_id", "replied_at", "input_tokens", "output_tokens"
+        ),
+    ]
+    return follow_tables(spark, feed_dir, without_texts, out_dir, _match_batch, every)
+
+
+def _match_batch(store: Store, requests: DataFrame, replies: DataFrame) -> None:
+    priced = replies.select(
         "request_id",
         "reply_id",
         F.col("replied_at").alias("sent_at"),
         price(F.zeroifnull("input_tokens"), F.zeroifnull("output_tokens")).alias("cost_usd"),
     )
-    arrivals = replies.unionByName(requests, allowMissingColumns=True)
-    return start_stream(arrivals.filter(F.isnotnull("sent_at")), out_dir, _match_batch, every)
-
-
-def _match_batch(store: Store, batch: DataFrame) -> None:
-    earlier = store.read(ARRIVALS)
-    new = store.append(ARRIVALS, batch.distinct())
-    touched = as_lookup(new.select("request_id").distinct())
-    related = earlier.filter(F.col("request_id").between(*value_range(new, "request_id"))).join(
-        touched, "request_id", "left_semi"
-    )
-    store.upsert(REQUEST_OUTCOMES, request_outcomes(new.unionByName(related)))
+    asked = requests.select("request_id", F.col("received_at").alias("sent_at"))
+    arrivals = priced.unionByName(asked, allowMissingColumns=True).dropna(subset="sent_at")
+    touched = as_lookup(store.append(ARRIVALS, arrivals.distinct()).select("request_id").distinct())
+    near = in_ranges("request_id", tight_ranges(touched, F.col("request_id")))
+    related = store.read(ARRIVALS, near).join(touched, "request_id", "left_semi")
+    store.upsert(REQUEST_OUTCOMES, request_outcomes(related))
 
 
 def query_stream_reply_matching(spark: SparkSession, data_dir: str) -> DataFrame:

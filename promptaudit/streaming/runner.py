@@ -1,59 +1,118 @@
 """Running a stream into a folder of tables, exactly once.
 
-A feed is a table folder whose `<table>.parquet/` gains files over time. Each micro-batch is one
-load of the output folder, committed together with the batch's number, so a batch that Spark
-repeats after a stop changes nothing.
+A feed is a table folder. Either its `<table>.parquet/` gains files over time, or it is another
+job's output, whose loads are then followed as they commit. What a batch writes is committed
+together with the batch's number, so a batch that Spark repeats after a stop changes nothing.
+
+Spark orders files by their age, which says nothing about their ids. A micro-batch therefore takes
+all that has arrived, and a limit on its size is kept by applying it in slices of rising ids.
 
 Spark's state store suits jobs that may forget old keys. Most jobs here must honour a row however
 late it comes, so their state could never be evicted. They keep it in the output tables instead,
-and each batch reads only the range of ids or times that it touches.
+and each batch reads only the ranges of ids or days that it touches.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
+from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from promptaudit.operators.frames import union_all, value_range
+from promptaudit.operators.frames import above, union_all
+from promptaudit.sources import files
 from promptaudit.sources.schemas import Table
-from promptaudit.sources.store import Store
+from promptaudit.sources.scratch import temporary_folder
+from promptaudit.sources.store import COMMITS, LOAD_NO, Store, publish
 
 BATCH_BYTES_SETTING = "spark.promptaudit.maxBytesPerBatch"
 
+# Takes the output folder and the new rows of each followed table, and writes without committing.
+ApplyBatch = Callable[..., object]
+
 
 def read_feed(spark: SparkSession, feed_dir: str, table: Table) -> DataFrame:
-    """The table's files as a stream, oldest first, with its declared schema."""
-    reader = spark.readStream.schema(table.ddl)
-    if batch_bytes := spark.conf.get(BATCH_BYTES_SETTING, None):
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(f"{feed_dir}/{table.name}.parquet")
+    """The files of a plain table as a stream, with its declared schema."""
+    location = f"{feed_dir}/{table.name}.parquet"
+    if not files.exists(spark, location):
+        raise FileNotFoundError(f"there is no folder of files {location} to follow")
+    return spark.readStream.schema(table.ddl).parquet(location)
 
 
-def start_stream(
-    rows: DataFrame,
+def follow_tables(
+    spark: SparkSession,
+    feed_dir: str,
+    tables: Sequence[Table],
     out_dir: str,
-    apply_batch: Callable[[Store, DataFrame], object],
+    apply_batch: ApplyBatch,
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Apply each batch to the tables in `out_dir`, resuming where an earlier run left off.
+    """Apply the feed's new rows to the tables in `out_dir`, resuming where an earlier run left off.
 
     With `every`, such as '1 minute', the query keeps running; without, it catches up and ends.
     """
 
+    def from_files(store: Store, batch: DataFrame, done: Mapping[str, Any]) -> None:
+        new = [batch.dropna(subset=t.name).select(f"{t.name}.*") for t in tables]
+        _apply_in_slices(store, dict(zip(tables, new)), apply_batch, done)
+
+    def from_loads(store: Store, commits: DataFrame, done: Mapping[str, Any]) -> None:
+        feed = Store(store.spark, feed_dir)
+        taken, last = store.marks.get(feed.follower_mark), commits.agg(F.max(LOAD_NO)).first()[0]
+        load = F.col(LOAD_NO)
+        where = F.zeroifnull(load) <= last if taken is None else load.between(taken + 1, last)
+        new = {table: feed.read(table, where) for table in tables}
+        done = {**done, feed.follower_mark: max(last, taken or 0)}
+        _apply_in_slices(store, new, apply_batch, done)
+
+    feed = Store(spark, feed_dir)
+    if feed.load_no > 1 and all(feed.has_loads(t) or not feed.parts(t) for t in tables):
+        return _start(_commit_numbers(spark, feed_dir), out_dir, from_loads, every)
+    tagged = [read_feed(spark, feed_dir, t).select(F.struct("*").alias(t.name)) for t in tables]
+    return _start(union_all(tagged, fill_missing=True), out_dir, from_files, every)
+
+
+def keep_aggregate(
+    updates: DataFrame, out_dir: str, table: Table, every: str | None = None
+) -> StreamingQuery:
+    """Keep an upserted table in `out_dir` equal to a streaming aggregate."""
+
+    def upsert(store: Store, batch: DataFrame, done: Mapping[str, Any]) -> None:
+        store.upsert(table, batch)
+        store.marks.update(done)
+        store.commit()
+
+    return _start(updates, out_dir, upsert, every, "update")
+
+
+def _commit_numbers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The number of each load of a job's folder, as soon as it has committed."""
+    commits = spark.readStream.text(f"{feed_dir}/{COMMITS}", pathGlobFilter="*.json")
+    number = F.substring_index("_metadata.file_name", ".", 1).cast("int")
+    return commits.select(number.alias(LOAD_NO))
+
+
+def _start(
+    rows: DataFrame,
+    out_dir: str,
+    store_batch: Callable[[Store, DataFrame, Mapping[str, Any]], None],
+    every: str | None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """`store_batch` gets each batch that is not stored yet, and the marks to commit once it is."""
+
     def load(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, out_dir)
         # Batch numbers start over with a new checkpoint, which also gives the query a new id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         last_batch = f"last_batch_of_{query_id}"
-        if batch_id <= store.marks.get(last_batch, -1):
+        if batch_id > store.marks.get(last_batch, -1):
+            store_batch(store, batch, {last_batch: batch_id})
+        else:
             # Already stored, but Spark's own state advances only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
-            return
-        apply_batch(store, batch)
-        store.marks[last_batch] = batch_id
-        store.commit()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -65,14 +124,48 @@ def start_stream(
     )
 
 
-def first_deliveries(batch: DataFrame, key: str, seen: Sequence[DataFrame]) -> DataFrame:
-    """The batch's rows, once each, without those whose key is in one of the `seen` tables."""
-    in_range = F.col(key).between(*value_range(batch, key))
-    seen_keys = union_all(rows.select(key) for rows in seen).filter(in_range)
-    return batch.dropDuplicates([key]).join(seen_keys, key, "left_anti")
-
+def _apply_in_slices(
+    store: Store, new: Mapping[Table, DataFrame], apply_batch: ApplyBatch, done: Mapping[str, Any]
+) -> None:
+    """Apply and commit a batch, in slices if its Parquet size is above the limit.
 
-def record_unseen(store: Store, seen: Table, batch: DataFrame) -> DataFrame:
-    """Add the batch's first deliveries to the `seen` table, and return just those."""
-    new = first_deliveries(seen.conform(batch), seen.id_column, [store.read(seen)])
-    return store.append(seen, new)
+    Each commit lists the slices that remain, so that a restart goes on with exactly those.
+    """
+    limit = store.spark.conf.get(BATCH_BYTES_SETTING, None)
+    unfinished = store.marks.pop("unfinished_batch", {})
+    remaining = unfinished["slices"] if unfinished.get("batch") == done else []
+    if limit or remaining:
+        with temporary_folder(store.spark, "batch") as folder:
+            new = {
+                table: publish(rows.sortWithinPartitions(table.id_column), f"{folder}/{table.name}")
+                for table, rows in new.items()
+            }
+            if not remaining:
+                count = math.ceil(files.total_bytes(store.spark, folder) / int(limit))
+                remaining = list(zip(*(_id_slices(r, t.id_column, count) for t, r in new.items())))
+            while True:
+                apply_batch(store, *map(_slice, new, new.values(), remaining.pop(0)))
+                if not remaining:
+                    break
+                store.marks["unfinished_batch"] = {"batch": done, "slices": remaining}
+                store.commit()
+                del store.marks["unfinished_batch"]
+    else:
+        apply_batch(store, *new.values())
+    store.marks.update(done)
+    store.commit()
+
+
+def _id_slices(rows: DataFrame, key: str, count: int) -> list[tuple[int | None, int | None]]:
+    """`count` pairs (above, up to) with about equally many rows; the outer ends are open."""
+    edges = []
+    if count > 1:
+        shares = [step / count for step in range(1, count)]
+        edges = rows.agg(F.percentile_approx(key, shares)).first()[0] or [0] * len(shares)
+    return list(pairwise([None, *edges, None]))
+
+
+def _slice(table: Table, rows: DataFrame, bounds: Sequence[int | None]) -> DataFrame:
+    low, high = bounds
+    rows = above(rows, table.id_column, low)
+    return rows if high is None else rows.filter(F.col(table.id_column) <= high)

@@ -10,11 +10,12 @@ from promptaudit.functions import pii
 from promptaudit.functions.events import decide, is_blocked, is_cleared
 from promptaudit.intake.request_log import QUARANTINED_REQUESTS, unscannable
 from promptaudit.session import run_together
+from promptaudit.sources.following import first_deliveries
 from promptaudit.sources.schemas import PROMPT_REQUESTS, Table
 from promptaudit.sources.scratch import materialize
 from promptaudit.sources.store import Store
 from promptaudit.streaming.replay import replay
-from promptaudit.streaming.runner import first_deliveries, read_feed, start_stream
+from promptaudit.streaming.runner import follow_tables
 
 # A blocked message holds personal data and goes no further; a cleared one travels on.
 BLOCKED_REQUESTS = Table(
@@ -29,11 +30,13 @@ BLOCKED_REQUESTS = Table(
         "log_action": "string",
     },
     key=("request_id",),
+    sorted_by="request_id",
 )
 CLEARED_REQUESTS = Table(
     "cleared_requests",
     {**BLOCKED_REQUESTS.columns, "use_case": "string", "message": "string"},
     key=("request_id",),
+    sorted_by="request_id",
 )
 
 
@@ -41,21 +44,19 @@ def start_scan_route(
     spark: SparkSession, feed_dir: str, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Route the request feed into `blocked_requests`, `cleared_requests` and a quarantine."""
-    hits = F.col("hits")
-    requests = read_feed(spark, feed_dir, PROMPT_REQUESTS)
-    routed = pii.with_hits(requests, "message").withColumns(
-        {
-            "pii_detected": pii.label_text(hits),
-            "pii_count": pii.label_count(hits),
-            "log_action": decide(hits),
-        }
-    )
-    return start_stream(routed, out_dir, _route_batch, every)
+    return follow_tables(spark, feed_dir, [PROMPT_REQUESTS], out_dir, _route_batch, every)
 
 
 def _route_batch(store: Store, batch: DataFrame) -> None:
-    seen = [store.read(t) for t in (BLOCKED_REQUESTS, CLEARED_REQUESTS, QUARANTINED_REQUESTS)]
-    new = materialize(first_deliveries(batch, "request_id", seen))
+    outputs = BLOCKED_REQUESTS, CLEARED_REQUESTS, QUARANTINED_REQUESTS
+    scanned = pii.with_hits(first_deliveries(store, batch, "request_id", outputs), "message")
+    hits = F.col("hits")
+    verdicts = {
+        "pii_detected": pii.label_text(hits),
+        "pii_count": pii.label_count(hits),
+        "log_action": decide(hits),
+    }
+    new = materialize(scanned.withColumns(verdicts))
     run_together(
         store.spark,
         [

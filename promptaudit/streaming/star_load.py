@@ -4,31 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from promptaudit.operators.frames import above, value_range
-from promptaudit.rawlog.rows import QUARANTINE
-from promptaudit.sources.schemas import AUDIT_EVENTS, REQUEST_LOGS, STAR_TABLES
-from promptaudit.sources.scratch import materialize
+from promptaudit.sources.following import raised
+from promptaudit.sources.schemas import REQUEST_LOGS, STAR_TABLES
 from promptaudit.sources.store import Store
-from promptaudit.star.load import HIGH_WATER_MARK, extend_star
+from promptaudit.star.load import extend_star, parse_new_rows
 from promptaudit.streaming.replay import replay
-from promptaudit.streaming.runner import first_deliveries, read_feed, start_stream
+from promptaudit.streaming.runner import follow_tables
 
 
 def start_star_load(
     spark: SparkSession, feed_dir: str, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Extend the star in `out_dir` by each batch. Keys never change; repeats add nothing."""
-    return start_stream(read_feed(spark, feed_dir, REQUEST_LOGS), out_dir, _load_batch, every)
+    return follow_tables(spark, feed_dir, [REQUEST_LOGS], out_dir, _load_batch, every)
 
 
 def _load_batch(star: Store, batch: DataFrame) -> None:
-    seen = [star.read(AUDIT_EVENTS).withColumnRenamed("event_id", "id"), star.read(QUARANTINE)]
-    new = materialize(first_deliveries(batch, "id", seen))
-    extend_star(star, new)
-    # Where batch loads share the star, they must not take these rows for new ones.
-    if (mark := star.marks.get(HIGH_WATER_MARK)) is not None:
-        _, highest_id = value_range(above(new, "id", mark), "id")
-        star.marks[HIGH_WATER_MARK] = mark if highest_id is None else highest_id
+    parsed, highest_id = parse_new_rows(star, batch)
+    extend_star(star, parsed)
+    # Batch loads that share the star go on from here.
+    star.marks |= raised(star.marks, highest_id)
 
 
 def loaded_events(spark: SparkSession, star_dir: str) -> DataFrame:

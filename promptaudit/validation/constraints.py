@@ -1,41 +1,62 @@
 """The constraints that a database would enforce on the star, checked before a load commits."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptaudit.operators.frames import union_all
-from promptaudit.sources.schemas import PARENTS, STAR_TABLES, required_columns, unique_columns
+from promptaudit.sources.schemas import (
+    PARENTS,
+    STAR_TABLES,
+    Table,
+    required_columns,
+    unique_columns,
+)
 from promptaudit.sources.store import Store
 
+_COLUMNS = list(dict.fromkeys(name for table in STAR_TABLES for name in table.columns))
+
 
 class ConstraintError(ValueError):
     """A star breaks its keys, required columns or foreign keys."""
 
 
 def constraint_violations(star: Store) -> DataFrame:
-    """For every constraint of the star, the number of rows that break it."""
-    tables = {table: star.require(table) for table in STAR_TABLES}
-    results = []
-    for table, rows in tables.items():
-        nulls = rows.agg(*(F.count_if(F.isnull(c)).alias(c) for c in required_columns(table)))
-        checks = [("not_null", nulls.unpivot([], nulls.columns, "column_name", "violations"))]
-        for column in unique_columns(table):
-            repeated = _value_counts(rows, column).filter(F.col("count") > 1)
-            checks.append(("unique", _total(repeated, column)))
-        for parent in PARENTS[table]:
-            column = parent.id_column
-            unknown = _value_counts(rows, column).join(tables[parent], column, "left_anti")
-            checks.append(("foreign_key", _total(unknown, column)))
-        results += [
-            counts.select(F.lit(table.name).alias("table_name"), F.lit(rule).alias("rule"), "*")
-            for rule, counts in checks
+    """For every constraint of the star, the number of rows that break it.
+
+    Each table is scanned once. A foreign key is named like its parent's key, so one aggregate by
+    column and value brings together all rows that any constraint compares.
+    """
+    values = (
+        union_all(_checked_cells(star.require(table), table) for table in STAR_TABLES)
+        .groupBy("column", "id", "name")
+        .agg(*(F.count_if(F.col("table") == n).alias(t.name) for n, t in enumerate(STAR_TABLES)))
+    )
+    is_null = F.isnull("id") & F.isnull("name")
+
+    def check(table: Table, rule: str, column: str, breaks: Column) -> Column:
+        rows = F.when((F.col("column") == _COLUMNS.index(column)) & breaks, F.col(table.name))
+        return F.struct(
+            F.lit(table.name).alias("table_name"),
+            F.lit(rule).alias("rule"),
+            F.lit(column).alias("column_name"),
+            F.zeroifnull(F.sum(rows)).alias("violations"),
+        )
+
+    checks = []
+    for table in STAR_TABLES:
+        repeated = ~is_null & (F.col(table.name) > 1)
+        checks += [check(table, "not_null", name, is_null) for name in required_columns(table)]
+        checks += [check(table, "unique", name, repeated) for name in unique_columns(table)]
+        checks += [
+            check(table, "foreign_key", parent.id_column, ~is_null & (F.col(parent.name) == 0))
+            for parent in PARENTS[table]
         ]
-    return union_all(results)
+    return values.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
 
 
 def verify_star(star: Store) -> None:
     """Raise `ConstraintError`, naming each broken constraint, unless the star keeps them all."""
-    broken = constraint_violations(star).filter(F.col("violations") > 0).collect()
+    broken = [row for row in constraint_violations(star).collect() if row.violations]
     if broken:
         raise ConstraintError(
             "; ".join(
@@ -45,13 +66,18 @@ def verify_star(star: Store) -> None:
         )
 
 
-def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.filter(F.isnotnull(column)).groupBy(column).count()
-
-
-def _total(value_counts: DataFrame, column: str) -> DataFrame:
-    violations = F.zeroifnull(F.sum("count"))
-    return value_counts.agg(F.lit(column).alias("column_name"), violations.alias("violations"))
+def _checked_cells(rows: DataFrame, table: Table) -> DataFrame:
+    """A row for each key cell, with its `id` or `name`, and for each null in a required column."""
+    keys = {*unique_columns(table), *(parent.id_column for parent in PARENTS[table])}
+    cells = []
+    for column in required_columns(table):
+        is_name = table.columns[column] == "string"
+        as_id = column if column in keys and not is_name else "bigint(null)"
+        as_name = column if column in keys and is_name else "string(null)"
+        checked = "true" if column in keys else f"{column} is null"
+        cells.append(f"{_COLUMNS.index(column)}, {as_id}, {as_name}, {checked}")
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) as (`column`, id, name, checked)"
+    return rows.selectExpr(f"{STAR_TABLES.index(table)} as `table`", stacked).filter("checked")
 
 
 def query_star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
