@@ -1,14 +1,14 @@
 """Header CSV files in folders, one folder per table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptaudit.operators.frames import union_all
-from promptaudit.operators.lookup import as_lookup
-from promptaudit.operators.running import with_serial
 from promptaudit.sources import files
+from promptaudit.sources.csv_records import join_records
 from promptaudit.sources.schemas import CSV_LINES, STAR_TABLES, USERS, Table
-from promptaudit.sources.scratch import materialize
 from promptaudit.sources.store import Store
 
 # RFC 4180 quoting. Spark's defaults escape with backslashes, trim cells and drop microseconds.
@@ -39,18 +39,22 @@ def read_csv(spark: SparkSession, export_dir: str, table: Table) -> DataFrame:
     )
 
 
-def read_export(spark: SparkSession, export_dir: str) -> DataFrame:
+def read_export(spark: SparkSession, export_dir: str, required: Sequence[Table] = ()) -> DataFrame:
     """The lines of an export: its `csv_lines` table if it has one, else its CSV files."""
     store = Store(spark, export_dir)
-    return store.read(CSV_LINES) if store.parts(CSV_LINES) else read_csv_lines(spark, export_dir)
+    if store.parts(CSV_LINES):
+        return store.read(CSV_LINES)
+    return read_csv_lines(spark, export_dir, required)
 
 
-def read_csv_lines(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Unchecked files, `<table>.csv` or `<table>/*.csv`, as a table of numbered lines.
+def read_csv_lines(
+    spark: SparkSession, export_dir: str, required: Sequence[Table] = ()
+) -> DataFrame:
+    """Unchecked files, `<table>.csv` or `<table>/*.csv`, as a table with one record per row.
 
-    Lines are numbered by file name and position. Large files are split among tasks, which is why
-    a cell may not hold a line break here. The header of a users file may say `role` for
-    `user_role`, and any header may start with the byte order mark that spreadsheets write.
+    Raises if there is no file at all, or none for one of the `required` tables. Records are
+    numbered by file name and position. The header of a users file may say `role` for `user_role`,
+    and any header may start with the byte order mark that spreadsheets write.
     """
     patterns = [
         (table.name, pattern)
@@ -58,10 +62,12 @@ def read_csv_lines(spark: SparkSession, export_dir: str) -> DataFrame:
         for pattern in (f"{export_dir}/{table.name}.csv", f"{export_dir}/{table.name}/*.csv")
         if files.last_match(spark, pattern)
     ]
-    if not patterns:
-        raise FileNotFoundError(f"there are no CSV files of star tables in {export_dir}")
-    found = [
-        spark.read.text(pattern).select(
+    present = {name for name, _ in patterns}
+    missing = [t.name for t in (required if present else STAR_TABLES) if t.name not in present]
+    if missing:
+        raise FileNotFoundError(f"there is no CSV file of {', '.join(missing)} in {export_dir}")
+    lines = union_all(
+        spark.read.text(pattern, lineSep="\n").select(
             F.lit(name).alias("target_table"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -69,15 +75,10 @@ def read_csv_lines(spark: SparkSession, export_dir: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
         for name, pattern in patterns
-    ]
-    unnumbered = materialize(union_all(found))
-    lines = materialize(with_serial(unnumbered, ["file_name", "block", "read_order"], "line_id"))
-    starts = as_lookup(lines.groupBy("file_name").agg(F.min("line_id").alias("first_id")))
-    line_no = F.col("line_id") - F.col("first_id") + 1
+    )
     text = F.col("line_text")
-    says_role = (line_no == 1) & (F.col("target_table") == USERS.name) & ~text.contains("user_role")
+    is_user_header = (F.col("line_no") == 1) & (F.col("target_table") == USERS.name)
     renamed = F.regexp_replace(text, r'(?<![^,])("?)role\1(?![^,])', "user_role")
-    numbered = lines.join(starts, "file_name").withColumns(
-        {"line_no": line_no, "line_text": F.when(says_role, renamed).otherwise(text)}
-    )
-    return CSV_LINES.conform(numbered)
+    text = F.when(is_user_header & ~text.contains("user_role"), renamed).otherwise(text)
+    records = join_records(lines, ["block", "read_order"])
+    return CSV_LINES.conform(records.withColumn("line_text", text))

@@ -44,7 +44,8 @@ INCOMPLETE_FILES = Table(
 )
 
 # One cell as in RFC 4180.
-_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+CELL = rf'(?:"{QUOTED_TEXT}"|[^",]*+)'
 # The spellings accepted for numbers; all of them fit their type.
 _NUMBERS = {
     "bigint": r"\A-?\d{1,18}\z",
@@ -60,9 +61,9 @@ def split_cells(line: Column) -> Column:
         inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
         return F.when(cell.startswith('"'), inner).otherwise(cell)
 
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CELL}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z"), F.transform(quoted_cells, unquote)
+        line.rlike(rf"\A{CELL}(?:,{CELL})*+\z"), F.transform(quoted_cells, unquote)
     )
 
 
@@ -135,10 +136,13 @@ def cell(column_index: int) -> Column:
     return F.nullif(F.get("cells", F.get("indexes", column_index)), F.lit(""))
 
 
-def typed_lines(bound: DataFrame, table: Table) -> DataFrame:
-    """One table's lines: their origin, the typed values, and `outcome`, null if all is well."""
+def typed_lines(bound: DataFrame, table: Table, strict: bool = True) -> DataFrame:
+    """One table's lines: their origin, the typed values, and `outcome`, null if all is well.
+
+    Unless `strict`, a cell may be spelled in any way that Spark reads, up to its type's full range.
+    """
     values = [
-        convert(cell(index), kind).alias(name)
+        (convert(cell(index), kind) if strict else cell(index).try_cast(kind)).alias(name)
         for index, (name, kind) in enumerate(table.columns.items())
     ]
     incomplete = reduce(or_, map(F.isnull, required_columns(table)))

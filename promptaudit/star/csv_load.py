@@ -12,14 +12,15 @@ from promptaudit.session import run_together
 from promptaudit.sources.csv_files import read_export
 from promptaudit.sources.csv_lines import (
     INCOMPLETE_FILES,
+    LINE_ORIGIN,
     REJECTED_LINES,
     bind_lines,
     incomplete_files,
     typed_lines,
 )
 from promptaudit.sources.schemas import AUDIT_EVENTS, PARENTS, STAR_TABLES, Table, unique_columns
-from promptaudit.sources.scratch import materialize, new_folder
-from promptaudit.sources.store import Store
+from promptaudit.sources.scratch import materialize, new_folder, temporary_folder
+from promptaudit.sources.store import Store, publish
 
 LOADED = "loaded"
 DUPLICATE = "duplicate"
@@ -36,6 +37,13 @@ LINE_ACCOUNT = Table(
     key=("target_table", "outcome"),
 )
 
+# The rejected lines of a load, whole, and with their primary key where it could be read.
+REJECTED_RECORDS = Table(
+    REJECTED_LINES.name,
+    {**REJECTED_LINES.columns, "row_id": "bigint", "line_text": "string"},
+    key=REJECTED_LINES.key,
+)
+
 
 def accepted(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("outcome").isNull())
@@ -45,14 +53,16 @@ def rejected(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("outcome").isNotNull())
 
 
-def mark_duplicates(lines: DataFrame, table: Table) -> DataFrame:
-    """Reject each of these sound lines that repeats a unique value of an earlier one."""
+def mark_duplicates(lines: DataFrame, table: Table, rank: str = "line_id") -> DataFrame:
+    """Reject each sound line that repeats a unique value of a sound line of lower `rank`."""
     marked = lines
     for column in unique_columns(table):
-        copies = lines.groupBy(column).agg(F.min("line_id").alias("first"), F.count("*").alias("n"))
-        repeated = as_lookup(copies.filter(F.col("n") > 1).select(column, "first"))
-        outcome = F.when(F.col("line_id") > F.col("first"), DUPLICATE).otherwise(F.col("outcome"))
-        marked = marked.join(repeated, column, "left").withColumn("outcome", outcome).drop("first")
+        place = F.col("line_id" if column == rank else rank)
+        copies = accepted(lines).groupBy(column)
+        repeated = copies.agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+        outcome = F.coalesce("outcome", F.when(place > F.col("first"), DUPLICATE))
+        marked = marked.join(as_lookup(repeated.drop("n")), column, "left")
+        marked = marked.withColumn("outcome", outcome).drop("first")
     return marked
 
 
@@ -66,45 +76,56 @@ def mark_orphans(lines: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFr
     return lines
 
 
-def load_star_csv(spark: SparkSession, export_dir: str, star_dir: str) -> DataFrame:
-    """Replace the star by the exports' content. Returns how many lines met each outcome.
+def replace_star(star: Store, export: DataFrame, own_export: bool = False) -> DataFrame:
+    """Commit the export's records in place of the star. Returns how many met each outcome.
 
     Parents are loaded first and children are checked against what was stored, so rejecting a
-    department also rejects its users, their events and those events' findings.
+    department also rejects its users, their events and those events' findings. In the library's
+    `own_export` the order of lines means nothing, so of two duplicates the lower key stays.
     """
-    bound = bind_lines(read_export(spark, export_dir))
-
-    def check_alone(table: Table) -> tuple[DataFrame, DataFrame]:
-        lines = materialize(typed_lines(bound, table))
-        return mark_duplicates(accepted(lines), table), rejected(lines)
-
-    checked = run_together(spark, [partial(check_alone, table) for table in STAR_TABLES])
-    star = Store(spark, star_dir)
+    bound = bind_lines(export)
     star.start_over(*STAR_TABLES)
-    judged = []
-    for table, (sound, unreadable) in zip(STAR_TABLES, checked):
-        parents = {parent: star.read(parent) for parent in PARENTS[table]}
-        lines = materialize(mark_orphans(sound, parents))
-        star.append(table, accepted(lines))
-        judged += [lines, unreadable]
-
-    outcomes = union_all(map(REJECTED_LINES.conform, judged))
-    account = (
-        outcomes.fillna({"outcome": LOADED})
-        .groupBy("target_table", "outcome")
-        .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
-    )
-    stored_account, _ = run_together(
-        spark,
-        [
-            partial(star.replace, LINE_ACCOUNT, account),
-            partial(star.replace, REJECTED_LINES, rejected(outcomes)),
-        ],
-    )
+    with temporary_folder(star.spark, "typed-lines") as folder:
+
+        def check_alone(table: Table) -> DataFrame:
+            """Each line is parsed and stored once. Later passes read only its keys."""
+            lines = publish(typed_lines(bound, table, not own_export), f"{folder}/{table.name}")
+            return mark_duplicates(lines, table, table.id_column if own_export else "line_id")
+
+        checked = run_together(star.spark, [partial(check_alone, table) for table in STAR_TABLES])
+        judged = []
+        for table, lines in zip(STAR_TABLES, checked):
+            lines = mark_orphans(lines, {parent: star.read(parent) for parent in PARENTS[table]})
+            star.append(table, accepted(lines))
+            row_id = F.col(table.id_column).alias("row_id")
+            judged.append(lines.select(*LINE_ORIGIN, "outcome", row_id))
+        outcomes = publish(union_all(judged), f"{folder}/outcomes")
+
+        account = (
+            outcomes.fillna({"outcome": LOADED})
+            .groupBy("target_table", "outcome")
+            .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
+        )
+        records = rejected(outcomes).join(export.select("line_id", "line_text"), "line_id")
+        stored_account, _ = run_together(
+            star.spark,
+            [
+                partial(star.replace, LINE_ACCOUNT, account),
+                partial(star.replace, REJECTED_RECORDS, records),
+            ],
+        )
     star.commit()
     return stored_account
 
 
+def load_star_csv(spark: SparkSession, export_dir: str, star_dir: str) -> DataFrame:
+    """Replace the star by the exports' content. Returns how many records met each outcome.
+
+    If a table has no file, this raises and the earlier star stays current.
+    """
+    return replace_star(Store(spark, star_dir), read_export(spark, export_dir, STAR_TABLES))
+
+
 def read_exported_table(
     spark: SparkSession, export_dir: str, table: Table, quarantine_dir: str
 ) -> DataFrame:

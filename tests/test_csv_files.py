@@ -3,15 +3,20 @@
 import csv
 from pathlib import Path
 
+import pytest
+
 from promptaudit.sources.csv_files import read_csv
 from promptaudit.sources.csv_lines import INCOMPLETE_FILES, REJECTED_LINES
-from promptaudit.sources.schemas import PII_EVENTS, STAR_TABLES, USERS
+from promptaudit.sources.schemas import AUDIT_EVENTS, DEPARTMENTS, PII_EVENTS, STAR_TABLES, USERS
 from promptaudit.sources.store import read_table
 from promptaudit.star.csv_export import export_star_csv
-from promptaudit.star.csv_load import load_star_csv, read_exported_table
-from tests.building import stored_rows
+from promptaudit.star.csv_load import REJECTED_RECORDS, load_star_csv, read_exported_table
+from promptaudit.star.csv_restore import restore_star_csv
+from tests.building import department, event, finding, settings, stored_rows, user, write_tables
 from tests.comparing import assert_same_rows
 
+SMALL_STAR = {DEPARTMENTS: [department(1)], USERS: [user(1)], AUDIT_EVENTS: [event(1)]}
+
 
 def column_figures(table, rows):
     for position, (name, kind) in enumerate(table.columns.items(), 1):
@@ -50,6 +55,7 @@ def test_files_load_by_header_name_and_rejections_cascade(spark, tmp_path):
         "users": "user_id,note,username,department_id,user_role\r\n1,,ann,1,Clerk\r\n"
         "01,,ann,1,Lead\r\n2,,bob,2,Clerk\r\n3,cy\r\n",
         "audit_events": "event_id\n1\n",
+        "pii_events": "pii_event_id,event_id,pii_type,matched_text\n",
     }
     for name, text in files.items():
         Path(tmp_path, f"{name}.csv").write_bytes(text.encode())
@@ -80,3 +86,35 @@ def test_a_file_that_lacks_columns_is_reported(spark, tmp_path):
     assert read_exported_table(spark, str(tmp_path), USERS, quarantine_dir).isEmpty()
     reported = read_table(spark, quarantine_dir, INCOMPLETE_FILES).drop("file_name")
     assert_same_rows(reported, [(["department_id", "user_role"], 2)])
+
+
+def test_cells_with_line_breaks_survive_export_and_load(spark, as_if_huge, tmp_path):
+    texts = ["a\nb", "\n", 'say "x",\r\n"y"\n\nz', "a\rb", "end\r", '"\n"', ",\n,", " \\\n "]
+    findings = [finding(n, 1, "two\nlines", text) for n, text in enumerate(texts)]
+    tables = {**SMALL_STAR, PII_EVENTS: [*findings, finding(99, 7, text="lost\nparent")]}
+    export_dir, star_dir = str(tmp_path / "export"), str(tmp_path / "star")
+    export_star_csv(spark, write_tables(tmp_path / "source", tables), export_dir)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        lines = read_exported_table(spark, export_dir, PII_EVENTS, str(tmp_path / "quarantine"))
+        assert lines.count() == len(texts) + 1
+    load_star_csv(spark, export_dir, star_dir)
+    assert_same_rows(read_table(spark, star_dir, PII_EVENTS), [row.values() for row in findings])
+    refused = read_table(spark, star_dir, REJECTED_RECORDS).select("outcome", "line_text")
+    assert_same_rows(refused, [("orphan", '99,7,SSN,"lost\nparent"')])
+
+
+def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path):
+    # The broken lines are made up for the test.
+    lines = ['1,5" disk,1,Clerk', '2,"b', 'ob",1,Clerk', '3,"never closed,1,Clerk', "4,dee,1,Clerk"]
+    Path(tmp_path, "users.csv").write_text("\n".join([",".join(USERS.columns), *lines]))
+    users = read_exported_table(spark, str(tmp_path), USERS, str(tmp_path / "quarantine"))
+    assert_same_rows(users.select("user_id", "username"), [(2, "b\nob"), (4, "dee")])
+
+
+@pytest.mark.parametrize("load", [load_star_csv, restore_star_csv])
+def test_an_incomplete_export_is_refused_and_the_star_stays(spark, tmp_path, load):
+    star_dir = write_tables(tmp_path / "star", SMALL_STAR)
+    Path(tmp_path, "departments.csv").write_text(",".join(DEPARTMENTS.columns))
+    with pytest.raises(FileNotFoundError, match="users, audit_events, pii_events"):
+        load(spark, str(tmp_path), star_dir)
+    assert read_table(spark, star_dir, AUDIT_EVENTS).count() == 1
