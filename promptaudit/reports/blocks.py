@@ -1,6 +1,6 @@
 """Who gets blocked: departments, repeat offenders and days on which blocks spike."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,8 +9,8 @@ from promptaudit.functions.events import blocked_count, event_date, is_blocked,
 from promptaudit.functions.money import exact_product, percent, ratio
 from promptaudit.functions.times import interval, time_literal
 from promptaudit.operators.running import with_running
-from promptaudit.reports.dimensions import read_events_and_dimensions, with_names
-from promptaudit.sources.schemas import AUDIT_EVENTS, DEPARTMENTS, Table
+from promptaudit.reports.dimensions import events_between, latest_event_date, with_names
+from promptaudit.sources.schemas import AUDIT_EVENTS, DEPARTMENTS, USERS, Table
 from promptaudit.sources.scratch import new_folder
 from promptaudit.sources.store import Store, read_table, read_tables
 
@@ -168,7 +168,10 @@ def query_top_blocked_departments(spark: SparkSession, data_dir: str) -> DataFra
 
 def query_repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who was blocked more than three times in the latest week on record."""
-    return repeat_offenders(*read_events_and_dimensions(spark, data_dir))
+    star = Store(spark, data_dir)
+    last = latest_event_date(star) or date.today()
+    week = events_between(star, last - OFFENDER_PERIOD, last)
+    return repeat_offenders(week, star.require(USERS), star.require(DEPARTMENTS))
 
 
 def query_repeat_offender_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
-"""Naming the users and departments behind fact keys."""
+"""Reading a star for a report: the days it covers, and the names behind the fact's keys."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from promptaudit.operators.frames import value_range
 from promptaudit.sources.schemas import AUDIT_EVENTS, DEPARTMENTS, USERS
-from promptaudit.sources.store import read_tables
+from promptaudit.sources.store import DAY, Store, read_tables
 
 
 def with_names(rows: DataFrame, users: DataFrame, departments: DataFrame) -> DataFrame:
@@ -17,3 +21,16 @@ def with_names(rows: DataFrame, users: DataFrame, departments: DataFrame) -> Dat
 
 def read_events_and_dimensions(spark: SparkSession, star_dir: str) -> list[DataFrame]:
     return read_tables(spark, star_dir, AUDIT_EVENTS, USERS, DEPARTMENTS)
+
+
+def events_between(star: Store, first: date, last: date) -> DataFrame:
+    """The events of those two days and all between. No file of another day folder is opened."""
+    return star.require(AUDIT_EVENTS, F.col(DAY).between(first, last))
+
+
+def latest_event_date(star: Store) -> date | None:
+    """The date of the latest event. Only plain files and the last day folder are read for it."""
+    last_folder = star.last_day(AUDIT_EVENTS)
+    recent = star.require(AUDIT_EVENTS, F.col(DAY) >= last_folder if last_folder else None)
+    _, latest = value_range(recent, "event_timestamp")
+    return latest and latest.date()

@@ -1,5 +1,6 @@
 """Who spends how much: users, departments and cost centers."""
 
+from calendar import monthrange
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,10 +11,10 @@ from promptaudit.functions.money import ratio, rounded_ratio
 from promptaudit.functions.times import format_month
 from promptaudit.operators.frames import as_doubles
 from promptaudit.operators.lookup import as_lookup
-from promptaudit.reports.dimensions import read_events_and_dimensions, with_names
+from promptaudit.reports.dimensions import events_between, read_events_and_dimensions, with_names
 from promptaudit.sources.schemas import AUDIT_EVENTS, DEPARTMENTS
 from promptaudit.sources.scratch import materialize, new_folder
-from promptaudit.sources.store import read_tables
+from promptaudit.sources.store import Store, read_tables
 
 UNASSIGNED = "UNASSIGNED"
 
@@ -118,16 +119,16 @@ def publish_chargeback(
 
     Returns all statements stored.
     """
-    events, departments = read_tables(spark, star_dir, AUDIT_EVENTS, DEPARTMENTS)
+    star = Store(spark, star_dir)
+    departments = star.require(DEPARTMENTS)
     location = f"{out_dir}/chargeback.parquet"
     if month is None:
-        statements = monthly_chargeback(events, departments)
+        statements = monthly_chargeback(star.require(AUDIT_EVENTS), departments)
         statements.write.mode("overwrite").partitionBy("month").parquet(location)
     else:
         first_day = datetime.strptime(month, "%Y-%m").date()
-        start, end = (F.add_months(F.lit(first_day), n).cast("timestamp_ntz") for n in (0, 1))
-        time = F.col("event_timestamp")
-        statements = monthly_chargeback(events.filter((time >= start) & (time < end)), departments)
+        last_day = first_day.replace(day=monthrange(first_day.year, first_day.month)[1])
+        statements = monthly_chargeback(events_between(star, first_day, last_day), departments)
         writer = statements.drop("month").write.mode("overwrite")
         writer.parquet(f"{location}/month={first_day:%Y-%m}")
     return spark.read.schema(statements.schema).parquet(location).select(*statements.columns)

@@ -5,8 +5,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from promptaudit.reports import blocks, cost_outliers, findings, spend, usage, users
-from promptaudit.sources.schemas import AUDIT_EVENTS, DEPARTMENTS, USERS
-from tests.building import NOON, department, event, frame, user
+from promptaudit.sources.schemas import AUDIT_EVENTS, DEPARTMENTS, PII_EVENTS, USERS
+from tests.building import NOON, department, event, finding, frame, user
 
 MICROSECOND = timedelta(microseconds=1)
 
@@ -61,3 +61,47 @@ def test_only_a_pause_of_more_than_half_an_hour_ends_a_session(spark):
     events = frame(spark, AUDIT_EVENTS, [event(*entry) for entry in enumerate(times)])
     sessions = users.user_sessions(events).select("session_no", "total_events")
     assert sorted(sessions.collect()) == [(1, 2), (2, 1)]
+
+
+@pytest.fixture
+def three_departments(spark):
+    """Departments 1, 2 and 3 have 1 of 4, 2 of 2 and 1 of 2 requests blocked."""
+    decisions = {1: "BCCC", 2: "BB", 3: "BC"}
+    rows = [
+        event(10 * key + n, decision="BLOCKED" if letter == "B" else "CLEARED", department_id=key)
+        for key, letters in decisions.items()
+        for n, letter in enumerate(letters)
+    ]
+    return frame(spark, AUDIT_EVENTS, rows)
+
+
+def test_departments_are_listed_by_blocks_and_then_by_name(spark, three_departments):
+    names = frame(spark, DEPARTMENTS, map(department, (1, 2, 3), ("Sales", "Tax", "Audit")))
+    listed = blocks.top_blocked_departments(three_departments, names).collect()
+    assert listed == [("Tax", 2, 2, 100.0), ("Audit", 2, 1, 50.0), ("Sales", 4, 1, 25.0)]
+
+
+def test_the_highest_pii_rate_comes_first(three_departments):
+    listed = findings.pii_rate(three_departments).collect()
+    assert listed == [(2, 2, 2, 1.0), (3, 2, 1, 0.5), (1, 4, 1, 0.25)]
+
+
+def test_the_most_often_blocking_type_comes_first(spark, three_departments):
+    found = [(11, "Email"), (12, "Email"), (13, "Email"), (10, "SSN"), (30, "Phone"), (31, "Phone")]
+    rows = frame(spark, PII_EVENTS, [finding(n, *entry) for n, entry in enumerate(found)])
+    listed = findings.block_ratio_by_pii_type(rows, three_departments).collect()
+    assert listed == [("SSN", 1, 1, 100.0), ("Phone", 2, 1, 50.0), ("Email", 3, 0, 0.0)]
+
+
+def test_offenders_are_listed_by_blocks_and_then_by_name(spark, dimensions):
+    blocked_users = [3] * 4 + [4] * 5 + [1] * 4
+    rows = [event(n, decision="BLOCKED", user_id=key) for n, key in enumerate(blocked_users)]
+    listed = blocks.repeat_offenders(frame(spark, AUDIT_EVENTS, rows), *dimensions).collect()
+    assert listed == [("cy", "Legal", 5), ("ann", "Legal", 4), ("bob", "Legal", 4)]
+
+
+def test_the_furthest_outlier_comes_first(spark, dimensions):
+    costs = ["3", "4", "3", *"0" * 7]
+    rows = frame(spark, AUDIT_EVENTS, [event(n, cost=cost) for n, cost in enumerate(costs)])
+    listed = cost_outliers.cost_outliers(rows, *dimensions).collect()
+    assert [(row.event_id, row.multiple_of_avg) for row in listed] == [(1, 4), (0, 3), (2, 3)]
