@@ -3,26 +3,38 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptaudit.operators.frames import value_range
-from promptaudit.sources.scratch import materialize
+from promptaudit.sources.scratch import materialize_measured
+
+LEARNED = "logistic_regression"
+BASE_RATE = "base_rate"
 
 
 def train_and_store(
     examples: DataFrame, stages: Sequence[Estimator | Transformer], model_dir: str
-) -> PipelineModel | None:
-    """Fit the stages to the boolean `label`, store the model and return it as loaded back.
+) -> tuple[PipelineModel, str]:
+    """Fit the stages to the boolean `label` and store the model. Returns it as loaded back.
 
-    Gives None, and stores nothing, unless there are examples of both classes.
+    The second result names the method. Without examples of both classes nothing can be told apart,
+    and the model gives every row the base rate, smoothed by one imagined example of each class.
     """
-    examples = materialize(examples.withColumn("label", F.col("label").cast("double")))
-    if value_range(examples, "label") != (0, 1):
-        return None
+    examples, (count, true) = materialize_measured(
+        examples.withColumn("label", F.col("label").cast("double")),
+        F.count("*"),
+        F.count_if(F.col("label") == 1),
+    )
+    method = LEARNED if 0 < true < count else BASE_RATE
+    if method == BASE_RATE:
+        rate = (true + 1) / (count + 2)
+        constant = f"select *, array({1 - rate}d, {rate}d) as probability from __THIS__"
+        stages = [SQLTransformer(statement=constant)]
     Pipeline(stages=list(stages)).fit(examples).write().overwrite().save(model_dir)
-    return PipelineModel.load(model_dir)
+    return PipelineModel.load(model_dir), method
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
@@ -30,5 +42,7 @@ def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFr
 
     Digits past the sixth only reflect the order in which tasks finished during training.
     """
-    probability = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return model.transform(rows).select(*rows.columns, probability.alias(name))
+    scored, chances = model.transform(rows), F.col("probability")
+    if isinstance(scored.schema["probability"].dataType, VectorUDT):
+        chances = vector_to_array(chances)
+    return scored.select(*rows.columns, F.round(chances[1], 6).alias(name))

@@ -1,7 +1,7 @@
 """Forecasting daily requests and spend: a straight line through the weeks, times a weekday factor.
 
-Events are reduced to daily totals first. The windows below have no partitions, but see only the
-days of the fitting period and the horizon.
+All history is fitted, with weights that fade with age. Events are reduced to daily totals first,
+so the windows below, which have no partitions, see one row per calendar day.
 """
 
 from datetime import date
@@ -14,11 +14,13 @@ from promptaudit.sources.schemas import AUDIT_EVENTS
 from promptaudit.sources.store import read_table
 
 HORIZON_DAYS = 14
-FITTED_WEEKS = 8
+HALF_LIFE_WEEKS = 3
 
 
-def daily_spend_forecast(events: DataFrame, first_date: date | None = None) -> DataFrame:
-    """Forecasts for two weeks from `first_date`, learned from earlier days, beside the actuals.
+def daily_spend_forecast(
+    events: DataFrame, first_date: date | None = None, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> DataFrame:
+    """Forecasts for two weeks from `first_date`, learned from all earlier days, beside the actuals.
 
     By default these are the last two weeks on record, which tests the method. Pass tomorrow's
     date to look ahead. Days without events count as 0.
@@ -30,39 +32,42 @@ def daily_spend_forecast(events: DataFrame, first_date: date | None = None) -> D
         F.min("event_date").alias("first_seen"),
         F.map_from_entries(F.collect_list(entry)).alias("totals"),
     )
-    offsets = F.sequence(F.lit(-7 * FITTED_WEEKS), F.lit(HORIZON_DAYS - 1))
+    first_offset = F.least(F.date_diff("first_seen", "start"), F.lit(0))
     day = F.date_add("start", F.col("offset"))
     week = F.floor(F.col("offset") / 7).cast("int")
     actual = F.try_element_at("totals", day)
-    # Weeks that began before the records did would read as a steep rise.
-    is_whole = F.date_add("start", week * 7) >= F.col("first_seen")
     days = (
         on_record.filter(F.isnotnull("first_seen"))
-        .withColumn("offset", F.explode(offsets))
+        .withColumn("offset", F.explode(F.sequence(first_offset, F.lit(HORIZON_DAYS - 1))))
         .select(
             day.alias("event_date"),
             week.alias("week"),
-            ((week == -1) | ((week < 0) & is_whole)).alias("fitted"),
+            F.when(week < 0, F.pow(2.0, week / half_life_weeks)).alias("weight"),
             F.zeroifnull(actual.total_requests).alias("actual_requests"),
             F.zeroifnull(actual.total_cost).cast("double").alias("actual_cost"),
         )
     )
-    forecasts = {
-        "forecast_requests": _extrapolate("actual_requests"),
-        "forecast_cost": _extrapolate("actual_cost"),
-    }
-    ahead = days.withColumns(forecasts).filter(F.col("week") >= 0)
-    return ahead.drop("week", "fitted").orderBy("event_date")
+    for measure in ("requests", "cost"):
+        days = _with_forecast(days, F.col(f"actual_{measure}"), f"forecast_{measure}")
+    return days.filter(F.col("week") >= 0).drop("week", "weight").orderBy("event_date")
 
 
-def _extrapolate(measure: str) -> Column:
-    all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.weekday("event_date"))
-    known, week = F.when(F.col("fitted"), F.col(measure)), F.col("week")
-    level = F.avg(known).over(all_days)
-    slope = F.zeroifnull(F.regr_slope(known, week).over(all_days))
-    trend = level + slope * (week - F.regr_avgx(known, week).over(all_days))
-    weekday_factor = F.try_divide(F.avg(known).over(same_weekday), level)
-    return F.greatest(trend * weekday_factor, F.lit(0.0))
+def _with_forecast(days: DataFrame, actual: Column, name: str) -> DataFrame:
+    """Fit `usual * (1 + growth * lead)`: a mean per weekday, and one growth rate per week for all.
+
+    Each weekday is centred on its own weeks, so a first week that is not whole tilts nothing.
+    """
+    weight, usual, lead = F.col("weight"), F.col("usual"), F.col("lead")
+
+    def mean(value: Column, *same: Column) -> Column:
+        window = Window.partitionBy(*same)
+        return F.try_divide(F.sum(weight * value).over(window), F.sum(weight).over(window))
+
+    weekday, week = F.weekday("event_date"), F.col("week")
+    centred = days.withColumns({"usual": mean(actual, weekday), "lead": week - mean(week, weekday)})
+    growth = F.try_divide(mean((actual - usual) * usual * lead), mean(F.pow(usual * lead, 2)))
+    forecast = F.greatest(usual * (1 + F.zeroifnull(growth) * lead), F.lit(0.0))
+    return centred.withColumn(name, forecast).drop("usual", "lead")
 
 
 def query_daily_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

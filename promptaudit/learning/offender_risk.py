@@ -35,7 +35,9 @@ def _features() -> dict[str, Column]:
     }
 
 
-def user_snapshots(events: DataFrame, users: DataFrame, cutoff: Column) -> DataFrame:
+def user_snapshots(
+    events: DataFrame, users: DataFrame, cutoff: Column, snapshots: int = TRAINING_SNAPSHOTS
+) -> DataFrame:
     """Each user's features and whether they `offended` next, `snapshot` horizons before the cutoff.
 
     Snapshot 0 is the cutoff itself; only its label reads events after the cutoff.
@@ -52,7 +54,7 @@ def user_snapshots(events: DataFrame, users: DataFrame, cutoff: Column) -> DataF
         events.filter(time <= cutoff + interval(HORIZON))
         .groupBy("user_id", period.alias("period"))
         .agg(total_events(), blocked_count())
-        .withColumn("snapshot", F.explode(F.lit(list(range(TRAINING_SNAPSHOTS + 1)))))
+        .withColumn("snapshot", F.explode(F.lit(list(range(snapshots + 1)))))
         .groupBy("user_id", "snapshot")
         .agg(
             total("blocked_count", age >= 0).alias("past_blocked"),
@@ -88,37 +90,38 @@ def risk_quality(scores: DataFrame) -> DataFrame:
 
 
 def run_offender_risk(
-    spark: SparkSession, star_dir: str, out_dir: str, cutoff: datetime | None = None
+    spark: SparkSession,
+    star_dir: str,
+    out_dir: str,
+    cutoff: datetime | None = None,
+    snapshots: int = TRAINING_SNAPSHOTS,
 ) -> DataFrame:
     """Score users as of `cutoff`; model, scores and quality go to `out_dir`. Returns the scores.
 
-    By default the last four weeks on record are held out. Pass the present to look ahead. With
-    too short a history to learn from, users are scored by their rate of blocks.
+    By default the last four weeks on record are held out. Pass the present to look ahead.
+    Features cover all history, while `snapshots` bounds the labelled examples per user. If these
+    do not show both outcomes, a base-rate model is stored; the quality table names the `method`.
     """
     events, users = read_tables(spark, star_dir, AUDIT_EVENTS, USERS)
     if cutoff:
         until = time_literal(cutoff)
     else:
         until = time_literal(value_range(events, "event_timestamp")[1]) - interval(HORIZON)
-    snapshots = materialize(user_snapshots(events, users, until))
+    described = materialize(user_snapshots(events, users, until, snapshots))
     stages = [
         VectorAssembler(inputCols=list(_features()), outputCol="features"),
         LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4),
     ]
-    examples = snapshots.filter(F.col("snapshot") > 0).withColumnRenamed("offended", "label")
-    model = train_and_store(examples, stages, f"{out_dir}/risk_model")
+    examples = described.filter(F.col("snapshot") > 0).withColumnRenamed("offended", "label")
+    model, method = train_and_store(examples, stages, f"{out_dir}/risk_model")
 
-    current = snapshots.filter(F.col("snapshot") == 0)
-    if model is None:
-        rate = F.col("past_blocked") / F.col("periods")
-        scored = current.withColumn("risk_score", rate / (rate + TOLERATED_BLOCKS + 1))
-    else:
-        scored = with_probability(model, current, "risk_score")
+    scored = with_probability(model, described.filter(F.col("snapshot") == 0), "risk_score")
     scores = publish(
         scored.select("user_id", "past_blocked", "offended", "risk_score"),
         f"{out_dir}/risk_scores.parquet",
     )
-    publish(risk_quality(scores), f"{out_dir}/risk_quality.parquet")
+    quality = risk_quality(scores).withColumn("method", F.lit(method))
+    publish(quality, f"{out_dir}/risk_quality.parquet")
     return scores
 
 

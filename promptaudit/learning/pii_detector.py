@@ -37,7 +37,7 @@ def with_terms(requests: DataFrame) -> DataFrame:
     return requests.withColumn("words", words).withColumn("terms", F.concat("words", pairs))
 
 
-def train_detector(requests: DataFrame, reviews: DataFrame, model_dir: str) -> PipelineModel | None:
+def train_detector(requests: DataFrame, reviews: DataFrame, model_dir: str) -> PipelineModel:
     """Learn from the requests that have a verdict and are not held out."""
     examples = (
         requests.filter(F.isnotnull("message") & ~is_held_out())
@@ -50,16 +50,13 @@ def train_detector(requests: DataFrame, reviews: DataFrame, model_dir: str) -> P
         LogisticRegression(regParam=0.01, elasticNetParam=0.8, maxIter=20),
     ]
     labelled = with_terms(examples).select("terms", F.col("has_pii").alias("label"))
-    return train_and_store(labelled, stages, model_dir)
+    model, _ = train_and_store(labelled, stages, model_dir)
+    return model
 
 
-def score_requests(model: PipelineModel | None, requests: DataFrame) -> DataFrame:
-    """Score every request that has a message. Without a model, all scores are 0."""
-    messages = requests.filter(F.isnotnull("message"))
-    if model is None:
-        scored = messages.withColumn("score", F.lit(0.0))
-    else:
-        scored = with_probability(model, with_terms(messages), "score")
+def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
+    """Score every request that has a message."""
+    scored = with_probability(model, with_terms(requests.filter(F.isnotnull("message"))), "score")
     return (
         scored.select("request_id", is_held_out().alias("held_out"), "score")
         .dropDuplicates(["request_id"])

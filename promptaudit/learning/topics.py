@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from promptaudit.functions import pii
 from promptaudit.functions.events import is_blocked
 from promptaudit.functions.text import find_all, strip
+from promptaudit.operators.lookup import as_lookup
 from promptaudit.sources.schemas import REQUEST_LOGS
 from promptaudit.sources.scratch import materialize
 from promptaudit.sources.store import read_table
@@ -22,29 +23,29 @@ TOP_WORDS = 8
 # A word is shown only if this many users wrote it, which keeps names out of the report.
 MIN_WORD_USERS = 2
 FEATURES = 1 << 12
+# The topic of prompts that have no word left after masking, such as a bare card number.
+WORDLESS = -1
 
 
 def blocked_prompts(log: DataFrame) -> DataFrame:
-    """Blocked requests with the distinct `words` of their whole prompt, if it has any."""
-    masked = F.replace(pii.redact(F.col("original_input")), F.lit(pii.REDACTED), F.lit(" "))
+    """Blocked requests with the distinct `words` of their whole prompt; a null one has none."""
+    prompt = F.coalesce("original_input", F.lit(""))
+    masked = F.replace(pii.redact(prompt), F.lit(pii.REDACTED), F.lit(" "))
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     words = F.array_except(find_all(F.lower(masked), r"\p{L}{3,}"), stop_words)
-    return (
-        log.filter(is_blocked("log_action") & F.isnotnull("original_input"))
-        .select(
-            "id",
-            "user_id",
-            F.nullif(F.lower(strip(F.col("use_case"))), F.lit("")).alias("use_case"),
-            F.explode(F.array(words)).alias("words"),
-        )
-        .filter(F.array_size("words") > 0)
+    return log.filter(is_blocked("log_action")).select(
+        "id",
+        "user_id",
+        F.nullif(F.lower(strip(F.col("use_case"))), F.lit("")).alias("use_case"),
+        F.explode(F.array(words)).alias("words"),
     )
 
 
 def assign_topics(prompts: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """Add each prompt's `topic`, a number below `topics`."""
-    if prompts.isEmpty():
-        return prompts.withColumn("topic", F.lit(0))
+    """Add each prompt's `topic`, a number below `topics` or WORDLESS."""
+    has_words = F.array_size("words") > 0
+    if prompts.filter(has_words).isEmpty():
+        return prompts.withColumn("topic", F.lit(WORDLESS))
     stages = [
         HashingTF(inputCol="words", outputCol="present", numFeatures=FEATURES, binary=True),
         IDF(inputCol="present", outputCol="weighted", minDocFreq=2),
@@ -52,20 +53,32 @@ def assign_topics(prompts: DataFrame, topics: int = TOPICS) -> DataFrame:
         # The block solver fails when there are fewer distinct prompts than topics.
         KMeans(k=topics, predictionCol="topic", maxIter=15, tol=0.01, seed=0, solver="row"),
     ]
-    return Pipeline(stages=stages).fit(prompts).transform(prompts).select(*prompts.columns, "topic")
+    clustered = Pipeline(stages=stages).fit(prompts.filter(has_words)).transform(prompts)
+    topic = F.when(has_words, F.col("topic")).otherwise(WORDLESS)
+    return clustered.select(*prompts.columns, topic.alias("topic"))
 
 
 def typical_words(assigned: DataFrame, top_words: int = TOP_WORDS) -> DataFrame:
-    """Per topic, the `top_words` that are both frequent in it and rare outside it."""
+    """Per topic, the `top_words` with the highest log-odds against all other topics.
+
+    Two standard errors are taken off, so that a word has to be frequent in the topic as well.
+    """
+    total = F.sum("count").over(Window.partitionBy())
+    sizes = as_lookup(assigned.groupBy("topic").count().withColumn("total", total))
     counts = (
         assigned.select("topic", "user_id", F.explode("words").alias("word"))
         .groupBy("topic", "word")
         .agg(F.count("*").alias("prompts"), F.count_distinct("user_id").alias("users"))
+        .join(sizes, "topic")
     )
-    share_in_topic = F.col("prompts") / F.sum("prompts").over(Window.partitionBy("word"))
+    inside, size = F.col("prompts"), F.col("count")
+    outside = F.sum(inside).over(Window.partitionBy("word")) - inside
+    others = F.col("total") - size
+    a, b, c, d = (count + 0.5 for count in (inside, size - inside, outside, others - outside))
+    log_odds = F.ln(a * d / (b * c)) - 2 * F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
     best_first = Window.partitionBy("topic").orderBy(F.desc("weight"), "word")
     return (
-        counts.withColumn("weight", F.col("prompts") * share_in_topic)
+        counts.withColumn("weight", log_odds)
         .filter(F.col("users") >= MIN_WORD_USERS)
         .withColumn("place", F.row_number().over(best_first))
         .filter(F.col("place") <= top_words)
@@ -75,7 +88,10 @@ def typical_words(assigned: DataFrame, top_words: int = TOP_WORDS) -> DataFrame:
 
 
 def blocked_prompt_topics(log: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """One row per topic, largest first: its size, typical words and most stated use case."""
+    """One row per topic, largest first: its size, typical words and most stated use case.
+
+    The counts add up to all blocked prompts: those without words form a row with no `top_words`.
+    """
     assigned = materialize(assign_topics(materialize(blocked_prompts(log)), topics))
     stated_most = F.struct(F.isnotnull("use_case"), "prompts", "use_case")
     sizes = (

@@ -3,6 +3,9 @@
 Each day is set against the same user's other active days, so that a wild day does not hide in its
 own average. Five signals are measured in standard deviations above the user's normal: how many
 requests, how large, at how rare hours, how many blocked, and how many findings.
+
+Everybody's habits count as a few more days of each user's. A new account is thus judged against
+people in general, and more and more against itself as its history grows.
 """
 
 from functools import reduce
@@ -12,12 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promptaudit.functions.events import blocked_count, event_date, sums, total_events, total_tokens
+from promptaudit.operators.lookup import as_lookup
 from promptaudit.operators.running import with_serial
 from promptaudit.sources.schemas import AUDIT_EVENTS, PII_EVENTS
-from promptaudit.sources.scratch import materialize
+from promptaudit.sources.scratch import materialize, materialize_measured
 from promptaudit.sources.store import read_tables
 
-MIN_OTHER_DAYS = 5
+PRIOR_DAYS = 2
+PRIOR_EVENTS = 10
 MIN_SCORE = 3.0
 # Added to every learned variance, so that a very regular user's slightest change is not extreme.
 VARIANCE_FLOOR = 0.1
@@ -36,7 +41,7 @@ def user_days(events: DataFrame, findings: DataFrame) -> DataFrame:
     calendar.
     """
     per_event = findings.groupBy("event_id").count()
-    hours = (
+    hours = materialize(
         events.join(per_event, "event_id", "left")
         .groupBy("user_id", event_date(), F.hour("event_timestamp").alias("hour"))
         .agg(
@@ -48,36 +53,44 @@ def user_days(events: DataFrame, findings: DataFrame) -> DataFrame:
     )
     count = F.col("total_events")
     per_user, per_day = Window.partitionBy("user_id"), Window.partitionBy("user_id", "event_date")
-    # Each of the 24 hours starts from one imagined event, so that none is impossible.
-    hour_share = (_on_other_days(count, "hour") + 1) / (F.col("other_events") + 24)
+    # Hours are counted, not events, so that one busy account does not set everybody's clock.
+    active = hours.groupBy("hour").count()
+    general = F.col("count") / F.sum("count").over(Window.partitionBy())
+    own_share = _on_other_days(count, "hour") + PRIOR_EVENTS * F.col("general_share")
+    hour_share = own_share / (F.col("other_events") + PRIOR_EVENTS)
     return (
-        hours.withColumn("other_events", F.sum(count).over(per_user) - F.sum(count).over(per_day))
+        hours.join(as_lookup(active.select("hour", general.alias("general_share"))), "hour")
+        .withColumn("other_events", F.sum(count).over(per_user) - F.sum(count).over(per_day))
         .withColumn("surprisal", -F.ln(hour_share) * count)
         .groupBy("user_id", "event_date")
         .agg(*sums(*_COUNTS), (F.sum("surprisal") / F.sum(count)).alias("hour_rarity"))
     )
 
 
-def _level_signal(value: Column) -> Column:
-    """How far a daily value lies above its mean on the user's other days."""
-    days = _on_other_days(F.lit(1))
-    mean = F.try_divide(_on_other_days(value), days)
-    variance = F.try_divide(_on_other_days(value * value), days) - mean * mean
+def _usual(value: Column, general: float) -> Column:
+    """The mean of a daily value on the user's other days, drawn towards its `general` mean."""
+    return (_on_other_days(value) + PRIOR_DAYS * general) / (_on_other_days(F.lit(1)) + PRIOR_DAYS)
+
+
+def _level_signal(value: Column, general: float, general_square: float) -> Column:
+    """How far a daily value lies above its usual level."""
+    mean = _usual(value, general)
+    variance = _usual(value * value, general_square) - mean * mean
     return (value - mean) / F.sqrt(variance + VARIANCE_FLOOR)
 
 
-def _surplus(count: Column) -> Column:
+def _surplus(count: Column, general_rate: float) -> Column:
     """How far a count lies above what the user's usual rate predicts for the day's requests."""
     requests = F.col("total_events")
-    expected = requests * F.try_divide(_on_other_days(count), _on_other_days(requests))
+    usual = _on_other_days(count) + PRIOR_EVENTS * general_rate
+    expected = requests * usual / (_on_other_days(requests) + PRIOR_EVENTS)
     # Square roots give small counts about unit variance (Anscombe, 1948).
     return 2 * (F.sqrt(count + 3 / 8) - F.sqrt(expected + 3 / 8))
 
 
 def _surplus_signal(surplus: Column) -> Column:
     """Blocks and findings come in clumps, so a surplus is set against the user's usual swings."""
-    variance = F.try_divide(_on_other_days(surplus * surplus), _on_other_days(F.lit(1)))
-    return surplus / F.sqrt(F.greatest(variance, F.lit(1.0)))
+    return surplus / F.sqrt(F.greatest(_usual(surplus * surplus, 1.0), F.lit(1.0)))
 
 
 def unusual_user_days(
@@ -86,28 +99,36 @@ def unusual_user_days(
     """The days whose `anomaly_score` reaches `min_score`, with rank 1 for the most unusual.
 
     The score is the length of the vector of positive signals, and `main_signal` names the largest.
-    Users with too few other active days have no normal yet and are not judged.
+    Every day of every user is judged, the first one included.
     """
-    mean_tokens = F.greatest(F.col("total_tokens") / F.col("total_events"), F.lit(0.0))
-    signals = {
-        "volume": _level_signal(F.ln("total_events")),
-        "size": _level_signal(F.log1p(mean_tokens)),
-        "hours": _level_signal(F.col("hour_rarity")),
-        "blocks": _surplus_signal(F.col("block_surplus")),
-        "findings": _surplus_signal(F.col("finding_surplus")),
-    }
-    surpluses = {
-        "block_surplus": _surplus(F.col("blocked_count")),
-        "finding_surplus": _surplus(F.col("finding_count")),
+    requests = F.col("total_events")
+    levels = {
+        "volume": F.ln(requests),
+        "size": F.log1p(F.greatest(F.col("total_tokens") / requests, F.lit(0.0))),
+        "hours": F.col("hour_rarity"),
     }
+    counts = {"blocks": F.col("blocked_count"), "findings": F.col("finding_count")}
+    averaged = (
+        levels
+        | {f"{name}_square": value * value for name, value in levels.items()}
+        | {name: count / requests for name, count in counts.items()}
+    )
+    means = (F.zeroifnull(F.avg(value)) for value in averaged.values())
+    days, measured = materialize_measured(user_days(events, findings), *means)
+    general = dict(zip(averaged, measured))
+
+    surpluses = {name: _surplus(count, general[name]) for name, count in counts.items()}
+    signals = {
+        name: _level_signal(value, general[name], general[f"{name}_square"])
+        for name, value in levels.items()
+    } | {name: _surplus_signal(F.col(name)) for name in counts}
     excess = {name: F.greatest(F.col(f"{name}_signal"), F.lit(0.0)) for name in signals}
     score = F.round(F.sqrt(reduce(add, (value * value for value in excess.values()))), 4)
     strongest = F.greatest(
         *(F.struct(excess[name].alias("value"), F.lit(name).alias("name")) for name in signals)
     )
     unusual = materialize(
-        user_days(events, findings)
-        .withColumns(surpluses)
+        days.withColumns(surpluses)
         .select(
             "user_id",
             "event_date",
@@ -116,7 +137,7 @@ def unusual_user_days(
             *(F.round(value, 4).alias(f"{name}_signal") for name, value in signals.items()),
         )
         .withColumns({"anomaly_score": score, "main_signal": strongest["name"], "calm": -score})
-        .filter((F.col("other_days") >= MIN_OTHER_DAYS) & (F.col("anomaly_score") >= min_score))
+        .filter(F.col("anomaly_score") >= min_score)
     )
     return with_serial(unusual, ["calm", "user_id", "event_date"], "anomaly_rank").drop("calm")
 

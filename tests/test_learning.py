@@ -8,6 +8,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from promptaudit.learning import (
     forecast,
@@ -78,10 +79,17 @@ def test_risk_scores_rank_about_as_well_as_past_blocks_and_ignore_the_future(
         for rows in (history, events)
     )
     known = {row["user_id"] for row in history} & {row["user_id"] for row in users}
-    scores = offender_risk.query_offender_risk_model(spark, sample_dir).collect()
+    scores = offender_risk.run_offender_risk(spark, sample_dir, str(tmp_path / "out")).collect()
     expected = [(user_id, past[user_id], ever[user_id] - past[user_id] > 3) for user_id in known]
     assert_same_rows([row[:3] for row in scores], expected)
     assert area_under_roc(scores, "risk_score") >= area_under_roc(scores, "past_blocked") - 0.05
+    quality = spark.read.parquet(f"{tmp_path}/out/risk_quality.parquet").first()
+    assert quality[:2] == (len(known), sum(offended for *_, offended in expected))
+    errors = [row.risk_score - row.offended for row in scores]
+    assert quality.brier_score == pytest.approx(np.mean(np.square(errors)))
+    assert quality.model_auc == pytest.approx(area_under_roc(scores, "risk_score"))
+    assert quality.past_blocked_auc == pytest.approx(area_under_roc(scores, "past_blocked"))
+    assert quality.method == "logistic_regression"
 
     quiet_dir = write_tables(tmp_path, {AUDIT_EVENTS: [*history, event(1, latest)], USERS: users})
     blind = offender_risk.query_offender_risk_model(spark, quiet_dir)
@@ -89,6 +97,32 @@ def test_risk_scores_rank_about_as_well_as_past_blocks_and_ignore_the_future(
     assert_same_rows(blind.select("user_id", "risk_score"), expected)
 
 
+def test_a_short_history_gives_a_stored_base_rate_model(spark, tmp_path):
+    tables = {USERS: [user(1)], AUDIT_EVENTS: [event(1), event(2, NOON + timedelta(days=60))]}
+    scores = offender_risk.run_offender_risk(spark, write_tables(tmp_path, tables), str(tmp_path))
+    assert_same_rows(scores, [(1, 0, False, 0.333333)])
+    assert PipelineModel.load(f"{tmp_path}/risk_model").stages
+    assert spark.read.parquet(f"{tmp_path}/risk_quality.parquet").first().method == "base_rate"
+
+
+def test_without_both_verdicts_all_scores_are_equal(spark, tmp_path):
+    requests = [request(n, f"tax id {n}" if n % 2 else "lunch") for n in range(10)]
+    reviews = [{"review_id": n, "request_id": n, "has_pii": True} for n in (1, 3)]
+    folder = write_tables(tmp_path, {PROMPT_REQUESTS: requests, PROMPT_REVIEWS: reviews})
+    scores = pii_detector.query_learned_pii_detector(spark, folder).collect()
+    assert [row.score for row in scores] == [0.75] * 10
+
+
+def test_the_forecast_heeds_all_history_but_old_days_less(spark):
+    def first_forecast(busy_week):
+        steady = [event(n, NOON + timedelta(days=n)) for n in range(7 * 22)]
+        extra = [event(900 + n, NOON + timedelta(weeks=busy_week)) for n in range(9)]
+        days = forecast.daily_spend_forecast(frame(spark, AUDIT_EVENTS, steady + extra))
+        return days.first().forecast_requests
+
+    assert 1e-6 < abs(first_forecast(0) - 1) < abs(first_forecast(19) - 1) / 10
+
+
 def test_the_forecast_keeps_up_with_the_mean_of_four_like_weekdays(spark, sample_dir):
     actual = {"requests": Counter(), "cost": Counter()}
     for row in stored_rows(sample_dir, AUDIT_EVENTS):
@@ -113,8 +147,15 @@ def test_the_forecast_ignores_the_days_it_predicts(spark):
     assert [row.forecast_requests for row in days] == pytest.approx([1.0] * 14)
 
 
-def test_segments_are_tight_and_settled(spark, sample_dir):
-    rows = segments.query_user_segments(spark, sample_dir).collect()
+def test_segments_are_tight_and_settled(spark, sample_dir, tmp_path):
+    rows = segments.run_user_segments(spark, sample_dir, str(tmp_path)).collect()
+    habits = {row["user_id"]: [] for row in stored_rows(sample_dir, USERS)}
+    for row in stored_rows(sample_dir, AUDIT_EVENTS):
+        tokens = row["prompt_tokens"] + row["response_tokens"]
+        habits.get(row["user_id"], []).append((row["routing_decision"] == "BLOCKED", tokens))
+    expected = [(key, len(own), *np.mean(own, axis=0)) for key, own in habits.items() if own]
+    assert_same_rows([row[:4] for row in rows], expected)
+
     points = np.array(
         [(np.log(r.total_events), r.block_share, np.log1p(max(r.avg_tokens, 0))) for r in rows]
     )
@@ -125,6 +166,8 @@ def test_segments_are_tight_and_settled(spark, sample_dir):
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == assigned) >= 0.98
     assert ((points - means[assigned]) ** 2).sum() <= 0.5 * (points**2).sum()
+    profiles = [(n, int((assigned == n).sum()), *means[n]) for n in range(5)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/segment_profiles.parquet"), profiles)
 
 
 @pytest.mark.parametrize("kinds", [1, 3, 5])
@@ -149,10 +192,22 @@ def test_topics_separate_tasks_and_show_no_personal_data(spark):
         )
         for n, (use_case, task) in enumerate([*tasks.items()] * 10)
     ]
+    for n, bare in enumerate(["1111 2222 3333 4444", None], 50):
+        log.append(log_row(n, use_case="Cards", original_input=bare, log_action="BLOCKED"))
     found = topics.blocked_prompt_topics(frame(spark, REQUEST_LOGS, [*log, log_row(99)])).collect()
     described = [(row.top_use_case, row.prompt_count, sorted(row.top_words)) for row in found]
     expected = [("loans", 10, ["approve", "mortgage"]), ("travel", 10, ["book", "flight"])]
-    assert_same_rows(described, expected)
+    assert_same_rows(described, [*expected, ("cards", 2, [])])
+    assert found[0].prompt_share == pytest.approx(10 / 22)
+
+
+def test_a_new_users_first_night_of_blocks_is_ranked(spark):
+    routine = [event(n, NOON + timedelta(days=n // 4), user_id=n % 2) for n in range(80)]
+    night = NOON + timedelta(days=30, hours=-9)
+    spree = [event(100 + n, night, "BLOCKED", user_id=7) for n in range(30)]
+    events = frame(spark, AUDIT_EVENTS, [*routine, *spree, event(200, user_id=8)])
+    days = unusual_days.unusual_user_days(events, PII_EVENTS.empty(spark))
+    assert_same_rows(days.select("user_id", "other_days", "anomaly_rank"), [(7, 0, 1)])
 
 
 def test_a_night_of_blocks_is_the_only_unusual_day(spark):
