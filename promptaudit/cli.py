@@ -9,7 +9,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame
@@ -20,13 +20,14 @@ from promptaudit.intake import request_log
 from promptaudit.learning import offender_risk, pii_detector, segments
 from promptaudit.plans import ad_hoc, end_to_end, report_library
 from promptaudit.rawlog import archive, redaction, retention, rows
-from promptaudit.reports import blocks, estimates, spend, usage, users
+from promptaudit.reports import blocks, estimates, periods, spend, usage, users
 from promptaudit.session import build_session
 from promptaudit.sources import sqlite_log
-from promptaudit.star import csv_export, csv_load, load, usage_summary, users_upsert
+from promptaudit.star import csv_export, csv_load, csv_restore, load, usage_summary, users_upsert
 from promptaudit.streaming import (
     block_bursts,
     cost_alerts,
+    live_flow,
     live_usage,
     offender_alerts,
     reply_matching,
@@ -50,6 +51,7 @@ JOBS: dict[str, Callable] = {
     "load-increment": load.load_star_increment,
     "load-csv": csv_load.load_star_csv,
     "export-csv": csv_export.export_star_csv,
+    "restore-csv": csv_restore.restore_star_csv,
     "upsert-users": users_upsert.upsert_users,
     "start-summary": usage_summary.start_usage_summary,
     "merge-summary": usage_summary.merge_usage_summary,
@@ -58,6 +60,7 @@ JOBS: dict[str, Callable] = {
     "query": ad_hoc.run_query,
     "sql": ad_hoc.run_sql_file,
     "chargeback": spend.publish_chargeback,
+    "period-report": periods.publish_period_report,
     "dashboard": usage.publish_usage_rollup,
     "department-history": users.publish_department_history,
     "block-alerts": blocks.raise_block_rate_alerts,
@@ -65,6 +68,8 @@ JOBS: dict[str, Callable] = {
     "train-detector": pii_detector.run_pii_detector,
     "offender-risk": offender_risk.run_offender_risk,
     "segments": segments.run_user_segments,
+    "stream-flow": live_flow.run_live_flow,
+    "stream-intake": live_flow.start_intake,
     "stream-scan": scan_route.start_scan_route,
     "stream-replies": reply_matching.start_reply_matching,
     "stream-star": star_load.start_star_load,
@@ -94,6 +99,9 @@ OPTIONS = {
     "names": {"nargs": "+", "metavar": "NAME", "help": ", ".join(report_library.REPORTS)},
     "month": {"metavar": "YYYY-MM", "help": "replace only this month"},
     "cutoff": {"type": datetime.fromisoformat, "help": "learn from events up to this time"},
+    "snapshots": {"type": int, "help": "how many four-week periods to learn from"},
+    "last_date": {"type": date.fromisoformat, "help": "the period's last day"},
+    "length": {"type": int, "help": "the period's length in days"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch each '1 minute' or so"},
 }
 

@@ -14,15 +14,17 @@ from promptaudit.reports import (
     cost_outliers,
     findings,
     operations,
+    periods,
     prompts,
     spend,
     usage,
     users,
 )
-from promptaudit.star import build, csv_load, load, usage_summary, users_upsert
+from promptaudit.star import build, csv_load, csv_restore, load, usage_summary, users_upsert
 from promptaudit.streaming import (
     block_bursts,
     cost_alerts,
+    live_flow,
     live_usage,
     offender_alerts,
     reply_matching,
@@ -103,6 +105,9 @@ STATEMENTS = {
     block_bursts.query_stream_block_bursts: "block_bursts",
     prompts.query_frequent_prompts: "frequent_prompts",
     rule_quality.query_rule_quality: "rule_quality",
+    live_flow.query_stream_intake_to_star: "request_statuses",
+    csv_restore.query_star_csv_restore: "restored_rows",
+    periods.query_period_compliance_report: "period_compliance",
     request_log.query_logged_decisions: "logged_decisions",
     load.query_star_row_counts: "star_row_counts",
 }
