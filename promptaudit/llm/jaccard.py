@@ -5,28 +5,24 @@ The join filters by prefixes under several global orders, all from rare shingles
 1. A document whose prefix consists of shingles that nobody else has is similar to nothing. For
    most documents, counting a fraction of the shingles is enough to prove that.
 2. The others are reduced to distinct sets, and their shingles are ranked by exact frequency.
-3. Sets that share a prefix shingle under the first order meet in a *neighbourhood*, which is cut
-   into tiles of bounded size. A task intersects the filters of all orders inside a tile, verifies
-   what passes, and returns only which components merge (see `prefix_filter`).
-4. Where a neighbourhood needed several tiles, the sets still outside its largest component then
-   meet all its other sets. No link is lost, and a huge group of copies costs linear work.
+3. Sets that share a prefix shingle under the first order meet in tiles of bounded size (see
+   `tiles`). There the filters of all orders are intersected, and what passes is verified.
 
 Shingles are compared by hashes of 57 bits or more.
 """
 
 import hashlib
 from fractions import Fraction
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptaudit.llm import prefix_filter
-from promptaudit.llm.arrays import as_lists, elements_of, owners
-from promptaudit.llm.blocks import Columns, carried, groups_of, map_blocks, per_row
+from promptaudit.llm.arrays import as_lists, owners
+from promptaudit.llm.blocks import Columns, carried, map_blocks, per_row
 from promptaudit.llm.corpus import (
     KEY,
     KEY_DDL,
@@ -36,9 +32,9 @@ from promptaudit.llm.corpus import (
     read_corpus_table,
 )
 from promptaudit.llm.expressions import with_fields
+from promptaudit.llm.tiles import TiledJoin, least_overlap
 from promptaudit.llm.words import shingle_sets
 from promptaudit.llm.workspace import Save, workspace
-from promptaudit.operators.components import connected_components
 from promptaudit.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -70,16 +66,11 @@ def similarity_groups(
     is null or has no word links with nothing, not even with a repeated row. `component_id` is null
     only if all ids reached are. `orders` and `tile_sets` do not change the result.
     """
-    if not 0 < threshold <= 1 or min(shingle_words, orders, tile_sets) < 1:
-        raise ValueError("threshold must lie in (0, 1], and the other parameters be at least 1")
-    share = Fraction(threshold).limit_denominator(1_000_000)
-    texts = keyed_texts(documents)
+    share = _as_fraction(threshold, shingle_words, orders, tile_sets)
     with workspace(documents.sparkSession, "jaccard") as save:
-        alone = save(_proven_alone(texts, shingle_words, share))
-        others = save(_with_sets(join_facts(texts, alone, how="left_anti"), shingle_words))
-        sets = save(_distinct_sets(others))
-        components = _components(_rank(sets, share, save), share, orders, tile_sets, save)
-        described = others.join(_describe(sets, components, save), "set_id", "left")
+        alone, others, sets = _shingle(documents, shingle_words, share, save)
+        join = TiledJoin(_rank(sets, share, save), share, orders, tile_sets, save)
+        described = others.join(_describe(sets, join.components(), save), "set_id", "left")
         return materialize(
             described.unionByName(alone, allowMissingColumns=True).select(
                 *KEY,
@@ -91,6 +82,40 @@ def similarity_groups(
         )
 
 
+def similar_pairs(
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    orders: int = ORDERS,
+    tile_sets: int = TILE_SETS,
+) -> DataFrame:
+    """The links behind `similarity_groups`, as `doc_a`, the later `doc_b` and their `similarity`.
+
+    Documents with equal sets are not paired with each other. The first of them stands for all, and
+    has one link of similarity 1 to each of the others. Every link between different sets is listed,
+    so unlike the groups this result grows with the square of a group of mutual near copies.
+    """
+    share = _as_fraction(threshold, shingle_words, orders, tile_sets)
+    with workspace(documents.sparkSession, "jaccard") as save:
+        _, others, sets = _shingle(documents, shingle_words, share, save)
+        links = TiledJoin(_rank(sets, share, save), share, orders, tile_sets, save).links()
+        for end in ("a", "b"):
+            links = links.join(sets.select("node", "first").toDF(end, f"doc_{end}"), end)
+        copies = (
+            others.select("set_id", document_order().alias("doc_b"))
+            .distinct()
+            .join(sets.select("set_id", F.col("first").alias("doc_a")), "set_id")
+            .filter(F.col("doc_a") != F.col("doc_b"))
+        )
+        return materialize(
+            links.unionByName(copies, allowMissingColumns=True).select(
+                F.least("doc_a", "doc_b")["doc_id"].alias("doc_a"),
+                F.greatest("doc_a", "doc_b")["doc_id"].alias("doc_b"),
+                F.coalesce("similarity", F.lit(1.0)).alias("similarity"),
+            )
+        )
+
+
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -109,9 +134,20 @@ def drop_near_duplicates(
     return single.union(once)
 
 
-def _least_overlap(share: Fraction) -> Column:
-    """How many of its `n_shingles` a set has in common with any similar set, at least."""
-    return F.expr(f"({share.numerator} * n_shingles - 1) div {share.denominator} + 1")
+def _as_fraction(threshold: float, *counts: int) -> Fraction:
+    if not 0 < threshold <= 1 or min(counts) < 1:
+        raise ValueError("threshold must lie in (0, 1], and the other parameters be at least 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _shingle(
+    documents: DataFrame, shingle_words: int, share: Fraction, save: Save
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents that are proven to be alone, all other rows, and the latter's distinct sets."""
+    texts = keyed_texts(documents)
+    alone = save(_proven_alone(texts, shingle_words, share))
+    others = save(_with_sets(join_facts(texts, alone, how="left_anti"), shingle_words))
+    return alone, others, save(_distinct_sets(others))
 
 
 def _proven_alone(texts: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
@@ -137,7 +173,7 @@ def _proven_alone(texts: DataFrame, shingle_words: int, share: Fraction) -> Data
         .filter(F.col("holders") == 1)
         .groupBy(*holder)
         .count()
-        .filter(F.col("n_shingles") - F.col("count") < _least_overlap(share))
+        .filter(F.col("n_shingles") - F.col("count") < least_overlap(share))
         .select(*holder)
     )
 
@@ -178,121 +214,10 @@ def _rank(sets: DataFrame, share: Fraction, save: Save) -> DataFrame:
         held.join(frequencies, "shingle")
         .groupBy("node", "n_shingles")
         .agg(F.sort_array(ranks).alias("shared"))
-        .filter(F.size("shared") >= _least_overlap(share))
+        .filter(F.size("shared") >= least_overlap(share))
     )
 
 
-def _neighbourhoods(ranked: DataFrame, share: Fraction, save: Save) -> DataFrame:
-    """(`leader`, `node`, `places`), such that any two similar sets have a leader in common.
-
-    A prefix shingle is led by the smallest node that has it. Near copies share many shingles but
-    few leaders, so a set is sent to few places. A shingle does not count for a set if too few
-    others follow it to reach the threshold with even the smallest set that has it.
-    """
-    length = (F.size("shared") - _least_overlap(share) + 1).cast("int")
-    postings = ranked.select(
-        "node",
-        "n_shingles",
-        F.size("shared").alias("n_shared"),
-        F.slice("shared", 1, length).alias("prefix"),
-    ).select("node", "n_shingles", "n_shared", F.posexplode_outer("prefix").alias("at", "shingle"))
-    leaders = save(
-        postings.groupBy("shingle")
-        .agg(
-            F.min("node").alias("leader"),
-            F.min("n_shingles").alias("smallest"),
-            F.count("*").alias("holders"),
-        )
-        .filter(F.col("holders") > 1)
-    )
-    reachable = (F.col("n_shared") - F.col("at")).cast("bigint")
-    union = F.col("n_shingles") + F.col("smallest") - reachable
-    places = 1 + F.floor(F.col("n_shared") / _SHINGLES_PER_PLACE)
-    return save(
-        postings.join(leaders, "shingle")
-        .filter(reachable * share.denominator >= union * share.numerator)
-        .select("leader", "node", places.alias("places"))
-        .distinct()
-    )
-
-
-def _components(
-    ranked: DataFrame, share: Fraction, orders: int, tile_sets: int, save: Save
-) -> DataFrame:
-    """(`node`, `component`) for the ranked sets."""
-    members = _neighbourhoods(ranked, share, save)
-    sizes = save(
-        members.groupBy("leader")
-        .agg(F.count("*").alias("sets"), F.ceil(F.sum("places") / tile_sets).alias("blocks"))
-        .filter(F.col("sets") > 1)
-    )
-
-    def merge(labels: DataFrame, tiles: DataFrame) -> DataFrame:
-        filled = tiles.select("tile", "node", "component").join(ranked, "node")
-        ordered = filled.repartition("tile").sortWithinPartitions("tile")
-        link = partial(_link_tiles, share=share, orders=orders)
-        links = map_blocks(ordered, link, "a bigint, b bigint", together="tile")
-        moves = connected_components(links).toDF("component", "merged")
-        moved = labels.join(moves, "component", "left")
-        return save(moved.select("node", F.coalesce("merged", "component").alias("component")))
-
-    itself = F.col("node").alias("component")
-    tiles = _random_tiles(members.join(sizes, "leader").select("*", itself))
-    labels = merge(ranked.select("node", itself), tiles)
-    large = sizes.filter(F.col("blocks") > 1)
-    if large.isEmpty():
-        return labels
-    divided = save(members.join(large, "leader").join(labels, "node"))
-    return merge(labels, _remaining_tiles(divided, tile_sets, save))
-
-
-def _block(count: str, deal: Column) -> Column:
-    """One of `count` blocks for each member of a neighbourhood, drawn anew for each deal."""
-    return F.pmod(F.xxhash64("leader", "node", deal), F.col(count))
-
-
-def _random_tiles(members: DataFrame) -> DataFrame:
-    """Make a tile of each block. Large neighbourhoods are dealt twice, which ties the blocks."""
-    deals = F.sequence(F.lit(1), F.when(F.col("blocks") > 1, 2).otherwise(1))
-    tile = F.xxhash64("leader", "deal", _block("blocks", F.col("deal")))
-    return members.withColumn("deal", F.explode(deals)).withColumn("tile", tile)
-
-
-def _remaining_tiles(members: DataFrame, tile_sets: int, save: Save) -> DataFrame:
-    """Tiles in which each set outside a neighbourhood's largest component meets every member."""
-    outside = save(
-        members.groupBy("leader", "component")
-        .agg(F.sum("places").alias("places"))
-        .groupBy("leader")
-        .agg(
-            F.max_by("component", "places").alias("largest"),
-            F.ceil((F.sum("places") - F.max("places")) / tile_sets).alias("stray_blocks"),
-        )
-        .filter(F.col("stray_blocks") > 0)
-    )
-    members = members.join(outside, "leader")
-
-    def spread(rows: DataFrame, own: str, every: str) -> DataFrame:
-        others = F.explode(F.sequence(F.lit(0), F.col(every) - 1))
-        return rows.withColumn(own, _block(own, F.lit(own))).withColumn(every, others)
-
-    strays = members.filter(F.col("component") != F.col("largest"))
-    placed = spread(strays, "stray_blocks", "blocks").unionByName(
-        spread(members, "blocks", "stray_blocks")
-    )
-    return placed.withColumn("tile", F.xxhash64("leader", "blocks", "stray_blocks"))
-
-
-def _link_tiles(block: pa.RecordBatch, share: Fraction, orders: int) -> Columns:
-    shared, bounds = elements_of(block["shared"])
-    columns = block["component"].to_pylist(), block["n_shingles"].to_pylist()
-    sets = list(map(prefix_filter.RankedSet, *columns, np.split(shared, bounds[1:-1])))
-    links = set()
-    for tile in groups_of(block, "tile"):
-        links |= prefix_filter.merges([sets[row] for row in tile], share, orders)
-    return {"a": [a for a, _ in links], "b": [b for _, b in links]}
-
-
 def _describe(sets: DataFrame, components: DataFrame, save: Save) -> DataFrame:
     """For each `set_id`, the `first` document of its component and the number of `rows` in it."""
     labelled = save(

@@ -25,7 +25,7 @@ _PERMUTER = 0x9E3779B97F4A7C15
 class RankedSet(NamedTuple):
     """A set of `size` shingles, of which only those that another set has too are spelled out."""
 
-    component: int
+    label: int
     size: int
     shared: np.ndarray
 
@@ -58,18 +58,28 @@ def candidates(sets: Sequence[RankedSet], threshold: Fraction, orders: int) -> I
         yield passed
 
 
-def is_similar(one: RankedSet, other: RankedSet, threshold: Fraction) -> bool:
+def similarity(one: RankedSet, other: RankedSet) -> Fraction:
     found = other.shared.take(np.searchsorted(other.shared, one.shared), mode="clip")
     common = int(np.count_nonzero(found == one.shared))
-    return common * threshold.denominator >= (one.size + other.size - common) * threshold.numerator
+    return Fraction(common, one.size + other.size - common)
+
+
+def links(sets: Sequence[RankedSet], threshold: Fraction, orders: int) -> set[tuple]:
+    """Every similar pair of the tile: the two labels, the smaller first, and their similarity."""
+    found = set()
+    for member, passed in zip(sets, candidates(sets, threshold, orders)):
+        for other in (sets[at] for at in range(passed.bit_length()) if passed >> at & 1):
+            if member.label != other.label and (share := similarity(member, other)) >= threshold:
+                found.add((*sorted((member.label, other.label)), float(share)))
+    return found
 
 
 def merges(sets: Sequence[RankedSet], threshold: Fraction, orders: int) -> set[tuple[int, int]]:
-    """Pairs of components that links inside the tile unite; fewer than there are sets.
+    """Pairs of labels that links inside the tile unite; fewer than there are sets.
 
-    Two sets that are already known to be connected are not verified.
+    Two sets with the same label are already known to be connected, and are not verified.
     """
-    labels = [member.component for member in sets]
+    labels = [member.label for member in sets]
     masks: dict[int, int] = {}
     for number, label in enumerate(labels):
         masks[label] = masks.get(label, 0) | 1 << number
@@ -78,9 +88,9 @@ def merges(sets: Sequence[RankedSet], threshold: Fraction, orders: int) -> set[t
         while waiting := waiting & ~masks[labels[number]]:
             other = waiting.bit_length() - 1
             waiting ^= 1 << other
-            if is_similar(sets[number], sets[other], threshold):
+            if similarity(sets[number], sets[other]) >= threshold:
                 kept, lost = sorted((labels[number], labels[other]))
                 masks[kept] |= masks.pop(lost)
                 labels = [kept if label == lost else label for label in labels]
-    moves = zip((member.component for member in sets), labels)
+    moves = zip((member.label for member in sets), labels)
     return {(before, after) for before, after in moves if before != after}

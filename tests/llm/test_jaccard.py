@@ -2,12 +2,18 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from promptaudit.llm import prefix_filter
-from promptaudit.llm.jaccard import drop_near_duplicates, query_jaccard_groups, similarity_groups
+from promptaudit.llm.jaccard import (
+    drop_near_duplicates,
+    query_jaccard_groups,
+    similar_pairs,
+    similarity_groups,
+)
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, sample_texts, with_clashing_columns
@@ -42,6 +48,16 @@ def test_no_link_is_lost_between_the_tiles_of_a_large_borderline_group(spark, as
     assert components(similarity_groups(documents(spark, texts), 1, 0.8, tile_sets=3)) == expected
 
 
+def test_every_link_is_listed_once_and_copies_point_to_their_first(spark):
+    sets = random.Random(0).sample(list(map(set, combinations("abcdefghijkl", 9))), 40)
+    pairs = combinations(enumerate(sets), 2)
+    expected = [(a, b, 0.8) for (a, one), (b, other) in pairs if len(one & other) == 8]
+    texts = list(enumerate(" ".join(words) for words in [*sets, sets[3], sets[3]]))
+    found = similar_pairs(documents(spark, [*texts, *texts[-2:], (50, None)]), 1, tile_sets=4)
+    assert len(expected) > 50
+    assert_same_rows(found, [*expected, (3, 40, 1.0), (3, 41, 1.0)])
+
+
 def test_more_orders_pass_fewer_candidates_and_all_similar_pairs():
     chance, threshold = random.Random(0), Fraction(7, 10)
     sets = [
