@@ -88,15 +88,25 @@ def _by_document(windows: DataFrame) -> DataFrame:
     return windows.groupBy(*KEY).agg(merged.alias("fresh"))
 
 
-def _find_runs(block: pa.RecordBatch, window: int, share: float, with_bytes: bool) -> Columns:
+def _runs(block: pa.RecordBatch, window: int, share: float) -> Columns:
+    """The runs of pieces of text, each with the range of windows that it has in its document."""
     data, bounds = bytes_of(block["bytes"])
     found = anchored_runs(data, bounds, window, math.ceil(share * window))
     start = block["start"].to_numpy()[found.text] + found.position - bounds[found.text]
-    columns = carried(block, KEY, found.text) | found._asdict()
-    if with_bytes:
-        source, ends = data.tobytes(), found.position + found.windows + window - 1
-        columns["bytes"] = [source[a:b] for a, b in zip(found.position.tolist(), ends.tolist())]
-    return columns | {"start": start, "end": start + found.windows}
+    places = {"start": start, "end": start + found.windows}
+    return carried(block, KEY, found.text) | found._asdict() | places
+
+
+def _distinct_runs(block: pa.RecordBatch, window: int, share: float) -> Columns:
+    """The runs with their `bytes`. Of identical ones, only the block's earliest leaves the task."""
+    block = block.sort_by([(name, "ascending") for name in (*KEY, "start")])
+    found = pa.record_batch(_runs(block, window, share))
+    source, earliest = bytes_of(block["bytes"])[0].tobytes(), {}
+    places = zip(found["position"].to_numpy().tolist(), found["windows"].to_numpy().tolist())
+    for row, (position, windows) in enumerate(places):
+        earliest.setdefault(source[position : position + windows + window - 1], row)
+    rows = np.fromiter(earliest.values(), np.int64)
+    return carried(found, found.column_names, rows) | {"bytes": list(earliest)}
 
 
 def _single_anchors(texts: DataFrame, window: int) -> DataFrame:
@@ -105,7 +115,7 @@ def _single_anchors(texts: DataFrame, window: int) -> DataFrame:
     Such a range is its anchor's only row, so an aggregate finds it and no join meets a hot key.
     """
     whole = texts.select(*KEY, F.lit(0).alias("start"), F.col("text").cast("binary").alias("bytes"))
-    find = partial(_find_runs, window=window, share=ANCHOR_SHARES[0], with_bytes=False)
+    find = partial(_runs, window=window, share=ANCHOR_SHARES[0])
     place = [F.max(name).alias(name) for name in (*KEY, "start", "end")]
     return (
         map_blocks(whole, find, f"{_RANGE_DDL}, anchor bigint, occurrences int", _BLOCK_BYTES)
@@ -136,7 +146,8 @@ def _deal(pieces: DataFrame, window: int, bucket_windows: int, save: Save) -> Da
     """The distinct runs of the pieces, each where it first occurs, with an uncrowded `anchor`."""
     dealt = []
     for share in ANCHOR_SHARES:
-        find = partial(_find_runs, window=window, share=share, with_bytes=True)
+        find = partial(_distinct_runs, window=window, share=share)
+        pieces = pieces.select(*KEY, "start", "bytes")
         distinct = save(
             map_blocks(pieces, find, f"{_RANGE_DDL}, anchor bigint, bytes binary", _BLOCK_BYTES)
             .groupBy("anchor", "bytes")
