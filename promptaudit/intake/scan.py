@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from promptaudit.functions import pii
 from promptaudit.functions.events import decide
-from promptaudit.operators.lookup import as_lookup
+from promptaudit.operators.lookup import as_lookup, with_partners
 from promptaudit.sources.schemas import MODEL_REPLIES, PROMPT_REQUESTS
 from promptaudit.sources.store import read_table, read_tables
 
@@ -64,18 +64,18 @@ def response_pii_scan(replies: DataFrame, requests: DataFrame) -> DataFrame:
     `new_labels` is null where the prompt is unknown.
     """
     brought_in = F.col("own").bitwiseAND(F.bitwise_not("hits"))
-    return (
+    flagged = (
         pii.with_hits(replies, "ai_response")
         .select("reply_id", "request_id", F.col("hits").alias("own"))
         .filter(F.col("own") != 0)
         .distinct()
-        .join(as_lookup(request_hits(requests)), "request_id", "left")
-        .select(
-            "reply_id",
-            "request_id",
-            pii.labels(F.col("own")).alias("response_labels"),
-            pii.labels(brought_in).alias("new_labels"),
-        )
+    )
+    flagged, prompts = with_partners(flagged, requests, "request_id")
+    return flagged.join(as_lookup(request_hits(prompts)), "request_id", "left").select(
+        "reply_id",
+        "request_id",
+        pii.labels(F.col("own")).alias("response_labels"),
+        pii.labels(brought_in).alias("new_labels"),
     )
 
 

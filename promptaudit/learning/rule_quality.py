@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from promptaudit.functions import pii
 from promptaudit.functions.money import ratio
 from promptaudit.intake.scan import request_hits
+from promptaudit.operators.lookup import with_partners
 from promptaudit.sources.schemas import PROMPT_REQUESTS, PROMPT_REVIEWS
 from promptaudit.sources.store import read_tables
 
@@ -37,9 +38,10 @@ def rule_quality(requests: DataFrame, reviews: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("rule_name"), *detection_quality(flagged))
         for name, flagged in rules.items()
     ]
+    reviewed, prompts = with_partners(verdicts(reviews), requests, "request_id")
     return (
-        request_hits(requests.filter(F.isnotnull("message")))
-        .join(verdicts(reviews), "request_id")
+        request_hits(prompts.filter(F.isnotnull("message")))
+        .join(reviewed, "request_id")
         .agg(F.array(*figures).alias("figures"))
         .select(F.inline("figures"))
     )

@@ -33,6 +33,21 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     Beyond the limit the join shuffles. Both of its sides then come straight from a shuffle,
     which is the shape in which adaptive execution splits a hot key over many tasks.
     """
+    stored, is_small = _measured(rows)
+    return F.broadcast(stored) if is_small else stored
+
+
+def with_partners(wanted: DataFrame, wide: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """`wanted` computed once, and rows of `wide` that include all those with one of its keys.
+
+    If few rows are wanted, the others leave `wide` at the scan, before any costly work on them. If
+    many are, `wide` stays whole: shuffling it would cost more than that work.
+    """
+    stored, is_small = _measured(wanted)
+    return stored, wide.join(F.broadcast(stored), key, "left_semi") if is_small else wide
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
     stored, (size,) = materialize_measured(rows, F.zeroifnull(F.sum(_row_bytes(rows.schema))))
-    return F.broadcast(stored) if size <= int(limit) else stored
+    return stored, size <= int(limit)
