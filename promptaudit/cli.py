@@ -23,7 +23,15 @@ from promptaudit.rawlog import archive, redaction, retention, rows
 from promptaudit.reports import blocks, estimates, periods, spend, usage, users
 from promptaudit.session import build_session
 from promptaudit.sources import sqlite_log
-from promptaudit.star import csv_export, csv_load, csv_restore, load, usage_summary, users_upsert
+from promptaudit.star import (
+    backfill,
+    csv_export,
+    csv_load,
+    csv_restore,
+    load,
+    usage_summary,
+    users_upsert,
+)
 from promptaudit.streaming import (
     block_bursts,
     cost_alerts,
@@ -49,6 +57,7 @@ JOBS: dict[str, Callable] = {
     "quarantine-rejects": rows.quarantine_rejects,
     "load-star": load.load_star,
     "load-increment": load.load_star_increment,
+    "backfill": backfill.backfill_star,
     "load-csv": csv_load.load_star_csv,
     "export-csv": csv_export.export_star_csv,
     "restore-csv": csv_restore.restore_star_csv,

@@ -106,6 +106,19 @@ class Store:
             raise ValueError(f"{table.name} is not declared as an upserted table")
         return self.append(table, rows)
 
+    def remove(self, table: Table, keys: DataFrame) -> None:
+        """Take out the rows that match `keys`, by copying only the subfolders that hold any."""
+
+        def matching(parts: list[str], how: str) -> DataFrame:
+            return self._scan(table, parts).join(keys, keys.columns, how)
+
+        parts = self.parts(table)
+        touched = [part for part in parts if not matching([part], "left_semi").isEmpty()]
+        if touched:
+            untouched = [part for part in parts if part not in touched]
+            suffix = "-merged" * max(part.count("-merged") for part in touched) + "-rest"
+            self._write(table, matching(touched, "left_anti"), untouched, suffix)
+
     def start_over(self, *tables: Table) -> None:
         """Begin a full refresh: from here on, this load sees these tables empty and no marks."""
         self._parts.update({table.name: [] for table in tables})

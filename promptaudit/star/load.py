@@ -4,7 +4,6 @@ All tables of a load, its quarantine and its high-water mark become visible in o
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +41,26 @@ def _stored(parsed: DataFrame) -> tuple[DataFrame, int | None]:
     return rows, highest_id
 
 
+def add_dimensions(star: Store, rows: DataFrame) -> DataFrame:
+    """Append the unseen departments and users of usable rows. Returns the rows as events."""
+    sightings = build.first_sightings(rows)
+    star.append(DEPARTMENTS, build.new_departments(sightings, star.read(DEPARTMENTS)))
+    department_keys = build.keys_of_departments(star.read(DEPARTMENTS))
+    star.append(USERS, build.new_users(sightings, star.read(USERS), department_keys))
+    return build.new_events(rows, build.keys_of_users(star.read(USERS)), department_keys)
+
+
+def highest_finding_id(star: Store) -> int:
+    if FINDING_MARK in star.marks:
+        return star.marks[FINDING_MARK]
+    return value_range(star.read(PII_EVENTS), "pii_event_id")[1] or 0
+
+
+def add_findings(star: Store, rows: DataFrame, after_id: int) -> None:
+    added = star.append(PII_EVENTS, build.new_findings(rows, after_id))
+    star.marks[FINDING_MARK] = after_id + added.count()
+
+
 def extend_star(star: Store, parsed: DataFrame) -> DataFrame:
     """Add parsed log rows to the star, without committing. Returns the added events as stored.
 
@@ -50,25 +69,14 @@ def extend_star(star: Store, parsed: DataFrame) -> DataFrame:
     """
     rows = parsed.filter(F.isnull("rejected")).drop("rejected")
     rejects = parsed.filter(F.isnotnull("rejected")).select("rejected.*")
-
-    def add_events() -> DataFrame:
-        sightings = build.first_sightings(rows)
-        star.append(DEPARTMENTS, build.new_departments(sightings, star.read(DEPARTMENTS)))
-        department_keys = build.keys_of_departments(star.read(DEPARTMENTS))
-        star.append(USERS, build.new_users(sightings, star.read(USERS), department_keys))
-        user_keys = build.keys_of_users(star.read(USERS))
-        return star.append(AUDIT_EVENTS, build.new_events(rows, user_keys, department_keys))
-
-    def add_findings() -> None:
-        if FINDING_MARK not in star.marks:
-            _, star.marks[FINDING_MARK] = value_range(star.read(PII_EVENTS), "pii_event_id")
-        added = star.append(PII_EVENTS, build.new_findings(rows, star.marks[FINDING_MARK] or 0))
-        _, highest_id = value_range(added, "pii_event_id")
-        if highest_id is not None:
-            star.marks[FINDING_MARK] = highest_id
-
-    add_rejects = partial(star.append, QUARANTINE, rejects)
-    events, _, _ = run_together(star.spark, [add_events, add_findings, add_rejects])
+    events, _, _ = run_together(
+        star.spark,
+        [
+            lambda: star.append(AUDIT_EVENTS, add_dimensions(star, rows)),
+            lambda: add_findings(star, rows, highest_finding_id(star)),
+            lambda: star.append(QUARANTINE, rejects),
+        ],
+    )
     return events
 
 

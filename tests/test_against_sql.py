@@ -20,7 +20,15 @@ from promptaudit.reports import (
     usage,
     users,
 )
-from promptaudit.star import build, csv_load, csv_restore, load, usage_summary, users_upsert
+from promptaudit.star import (
+    backfill,
+    build,
+    csv_load,
+    csv_restore,
+    load,
+    usage_summary,
+    users_upsert,
+)
 from promptaudit.streaming import (
     block_bursts,
     cost_alerts,
@@ -108,6 +116,7 @@ STATEMENTS = {
     live_flow.query_stream_intake_to_star: "request_statuses",
     csv_restore.query_star_csv_restore: "restored_rows",
     periods.query_period_compliance_report: "period_compliance",
+    backfill.query_star_backfill: "repaired_events",
     request_log.query_logged_decisions: "logged_decisions",
     load.query_star_row_counts: "star_row_counts",
 }

@@ -28,7 +28,7 @@ from promptaudit.sources.schemas import (
     Table,
 )
 from promptaudit.sources.store import Store, read_table
-from promptaudit.star import load, usage_summary, users_upsert
+from promptaudit.star import backfill, load, usage_summary, users_upsert
 from promptaudit.validation import constraints
 from tests.building import (
     NOON,
@@ -119,6 +119,30 @@ def test_an_increment_numbers_after_the_star_and_a_replay_adds_nothing(spark, tm
     assert column(spark, star_dir, QUARANTINE, "reasons") == [["bad_timestamp"]]
 
 
+def test_a_backfill_repairs_once_and_keeps_all_other_history(spark, tmp_path):
+    star = {
+        DEPARTMENTS: [department(1)],
+        USERS: [user(1), user(2, "u1")],
+        AUDIT_EVENTS: [event(1, cost="9", user_id=2), event(4), event(5)],
+        PII_EVENTS: [finding(7, 4), finding(8, 1)],
+    }
+    missed = log_row(2, user_id="new", pii_detected="Email")
+    log = [log_row(1), missed, log_row(3, user_id=None), log_row(5), log_row(6)]
+    star_dir = write_tables(tmp_path / "star", star)
+    log_dir = write_tables(tmp_path / "log", {REQUEST_LOGS: log})
+    with stopped_at_commit():
+        backfill.backfill_star(spark, log_dir, star_dir)
+    for changes in ([(1, "updated"), (2, "inserted")], []):
+        events = backfill.backfill_star(spark, log_dir, star_dir)
+        changed = events.filter("merge_result != 'unchanged'")
+        assert_same_rows(changed.select("event_id", "merge_result"), changes)
+
+    _, _, events, findings = star_rows(spark, star_dir)
+    assert [(row.event_id, row.user_id) for row in events] == [(1, 2), (2, 3), (4, 1), (5, 1)]
+    assert [row[:3] for row in findings] == [(7, 4, "SSN"), (9, 2, "Email")]
+    assert column(spark, star_dir, QUARANTINE, "id") == [3]
+
+
 def test_every_kind_of_broken_constraint_is_named(spark, tmp_path):
     star = {
         DEPARTMENTS: [department(1), department(2)],
