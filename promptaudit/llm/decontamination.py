@@ -7,6 +7,7 @@ fingerprint too. Fingerprints are joined, and each hit is extended to the window
 words are then compared. No occurrence is missed, and no hash decides a match.
 """
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +21,9 @@ from promptaudit.sources.scratch import materialize
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
-# ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All but ASCII punctuation, spaces and controls. Java looks listed characters up in a bitmap,
+# which is three times as fast as testing ranges.
+_WORD = "[^{}]+".format("".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()))
 
 
 def find_leaks(
@@ -44,14 +46,16 @@ def find_leaks(
         raise ValueError("windows and grams need at least one word")
     windows = materialize(_windows(benchmark, window_words))
     spans = [row.span for row in windows.select("span").distinct().collect()] or [window_words]
-    hits = _fingerprints(keyed_texts(documents), spans, window_words, gram_words).join(
-        as_lookup(_window_fingerprints(windows, gram_words)), "fingerprint"
+    choices = max(window_words - gram_words, 0) + 1
+    hits = _fingerprints(keyed_texts(documents), spans, gram_words, choices + window_words).join(
+        as_lookup(_window_fingerprints(windows, spans, gram_words)), "fingerprint"
     )
 
-    start = F.col("position") - F.col("offset")
-    words = F.slice("context", start - F.col("context_start") + 1, F.col("extent"))
-    extended = hits.select(
-        *KEY, start.alias("start"), F.when(start >= 0, F.array_join(words, " ")).alias("passage")
+    shift = F.col("shift")
+    extended = hits.withColumn("shift", F.explode(F.lit(list(range(choices))))).select(
+        *KEY,
+        (F.col("position") + shift).alias("start"),
+        F.array_join(F.slice("context", shift + 1, F.col("extent")), " ").alias("passage"),
     )
     passages = windows.select(
         "item_id", F.array_join("words", " ").alias("passage"), F.size("words").alias("length")
@@ -86,36 +90,39 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
-def _starts(values: Column, width: Column | int) -> Column:
-    """The positions, from 1, at which `width` consecutive values start."""
-    last = F.size(values) - width + 1
-    return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """One value for each `width` consecutive ones, combined from two overlapping halves."""
+    if width == 1:
+        return values
+    step = width // 2
 
+    def pair_up(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - step, F.lit(0))
+        earlier, later = F.slice(halves, 1, count), F.slice(halves, 1 + step, count)
+        return F.zip_with(earlier, later, lambda one, other: combine(one, other))
 
-def _gram_hashes(words: Column, gram: Column | int) -> Column:
-    return F.transform(_starts(words, gram), lambda at: F.xxhash64(F.slice(words, at, gram)))
-
-
-def _leftmost_minimum(hashes: Column) -> Column:
-    """Where the smallest hash first stands, from 0."""
-    return F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
+    return let(_sliding(values, width - step, combine), pair_up)
 
 
 def winnow(words: Column, span: int, gram: int) -> Column:
-    """The (`position`, `fingerprint`) of the grams that some `span` of the words selects."""
+    """Each selected `fingerprint`, with the `position` of the first span that selects it.
+
+    One gram is selected by at most as many spans as a span has grams. A minimum that lasts longer
+    stems from another gram with the same hash, and is listed again.
+    """
+    gram = min(gram, span)
     choices = span - gram + 1
+    hashes = _sliding(F.transform(words, lambda word: F.xxhash64(word)), gram, F.xxhash64)
 
-    def select(hashes: Column) -> Column:
-        chosen = F.transform(
-            _starts(hashes, choices),
-            lambda at: at - 1 + _leftmost_minimum(F.slice(hashes, at, choices)),
-        )
-        return F.transform(
-            F.array_distinct(chosen),
-            lambda at: F.struct(at.alias("position"), F.get(hashes, at).alias("fingerprint")),
-        )
+    def select(minima: Column) -> Column:
+        def if_new(minimum: Column, at: Column) -> Column:
+            changed = ~minimum.eqNullSafe(F.get(minima, at - 1))
+            mark = F.struct(at.alias("position"), minimum.alias("fingerprint"))
+            return F.when(changed | (minimum == F.get(minima, at - choices)), mark)
 
-    return let(_gram_hashes(words, gram), select)
+        return F.array_compact(F.transform(minima, if_new))
+
+    return let(_sliding(hashes, choices, F.least), select)
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -127,48 +134,36 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select(
         F.col("item_id").cast("string"), _words(or_empty("text")).alias("words")
     ).filter(F.size("words") > 0)
-    width = F.least(F.size("words"), F.lit(window_words))
-    each = F.transform(_starts(F.col("words"), width), lambda at: F.slice("words", at, width))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
+    each = F.transform(starts, lambda at: F.slice("words", at, window_words))
     halves = [window_words >> shift for shift in range(window_words.bit_length())]
     span = F.coalesce(*(F.when(F.size("words") >= half, half) for half in halves))
     windows = items.select("item_id", F.explode(each).alias("words")).distinct()
     return windows.withColumn("span", span)
 
 
-def _window_fingerprints(windows: DataFrame, gram_words: int) -> DataFrame:
-    """Each `fingerprint` with the `offset` and `extent` of the windows that select it.
+def _window_fingerprints(windows: DataFrame, spans: list[int], gram_words: int) -> DataFrame:
+    """Each `fingerprint` that the start of a window selects, with that window's `extent`.
 
     Windows that differ only in their words share a row, so a phrase that thousands of items have
     does not multiply the hits.
     """
-    gram = F.least("span", F.lit(gram_words))
-    hashed = windows.withColumn("hashes", _gram_hashes(F.slice("words", 1, F.col("span")), gram))
-    return hashed.select(
-        F.array_min("hashes").alias("fingerprint"),
-        _leftmost_minimum(F.col("hashes")).alias("offset"),
-        F.size("words").alias("extent"),
-    ).distinct()
+    words, span = F.col("words"), F.col("span")
+    selected = F.coalesce(*(F.when(span == own, winnow(words, own, gram_words)) for own in spans))
+    first = selected[0].fingerprint.alias("fingerprint")
+    return windows.select(first, F.size(words).alias("extent")).distinct()
 
 
-def _fingerprints(
-    texts: DataFrame, spans: list[int], window_words: int, gram_words: int
-) -> DataFrame:
+def _fingerprints(texts: DataFrame, spans: list[int], gram_words: int, reach: int) -> DataFrame:
     """Each document's fingerprints, with the `context` of words that a hit can be extended to."""
-    selected = F.concat(*(winnow(F.col("words"), span, min(span, gram_words)) for span in spans))
-    reach = max(window_words - gram_words, 0)
-    context_start = F.greatest(F.col("position") - reach, F.lit(0))
+    selected = F.concat(*(winnow(F.col("words"), span, gram_words) for span in spans))
+    context = F.slice("words", F.col("position") + 1, reach)
     return (
         texts.select(*KEY, _words(F.col("text")).alias("words"))
         .withColumn("selected", selected)
         # For an inner generator Spark would winnow again, just to drop the empty arrays early.
         .select(*KEY, "words", F.inline_outer("selected"))
-        .select(
-            *KEY,
-            "position",
-            "fingerprint",
-            context_start.alias("context_start"),
-            F.slice("words", context_start + 1, reach + window_words).alias("context"),
-        )
+        .select(*KEY, "position", "fingerprint", context.alias("context"))
     )
 
 
