@@ -1,15 +1,18 @@
 """Handing Arrow data to numpy code in blocks of bounded size.
 
-A block is at most `block_bytes` plus one row, so a task's memory follows the longest single text
+A block is at most `block_bytes` or one row, so a task's memory follows the longest single text
 and not the size of its partition.
 """
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
+from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,6 +24,13 @@ BLOCK_BYTES = 2 << 20
 Columns = Mapping[str, Any]
 
 
+def _let_workers_import_the_package() -> None:
+    """Add the package's folder to the workers' search path, so that a plain checkout runs too."""
+    environment, folder = SparkContext.getOrCreate().environment, str(Path(__file__).parents[2])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, folder]))
+
+
 def _blocks(batch: pa.RecordBatch, block_bytes: int) -> Iterator[pa.RecordBatch]:
     if batch.num_rows > 1 and batch.nbytes > block_bytes:
         half = batch.num_rows // 2
@@ -53,6 +63,7 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def per_row(function: Callable[..., Columns], ddl: str, *inputs: Column) -> Column:
     """A struct with the fields `ddl`, which `function` computes from one array per input."""
+    _let_workers_import_the_package()
     returned = StructType.fromDDL(ddl)
     schema = to_arrow_schema(returned)
 
@@ -77,6 +88,7 @@ def map_blocks(
     `together` names an integer column by which the partitions are sorted; rows that are equal in
     it then share a block. The caller has to bound the size of such groups.
     """
+    _let_workers_import_the_package()
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
