@@ -29,7 +29,6 @@ from promptaudit.llm.corpus import (
     document_order,
     join_facts,
     keyed_texts,
-    or_empty,
     read_corpus_table,
 )
 from promptaudit.llm.expressions import let, merged_ranges, unused_name, with_fields
@@ -47,6 +46,7 @@ ANCHOR_SHARES = (0.4, 0.8, 1.0)
 
 # These steps keep several 64-bit numbers per byte, which should stay in the processor's cache.
 _BLOCK_BYTES = 1 << 17
+_PIECE_WINDOWS = 1 << 17
 
 _RANGE_DDL = f"{KEY_DDL}, start int, end int"
 _RESULT_DDL = "text string, kept_bytes binary, removed array<struct<start: int, end: int>>"
@@ -62,7 +62,7 @@ def remove_repeats(
     were cut, and `kept_bytes`, all other bytes. The new `text` is those bytes without the remains
     of characters that a cut went through.
 
-    A text shorter than a window stays whole and a null one becomes empty. Repeated rows do not
+    A text shorter than a window stays whole, and a null one stays null. Repeated rows do not
     count as earlier than each other; different texts under one id are ordered by their hash.
     `bucket_windows` bounds what a task must hold at once and does not change the result.
     """
@@ -71,13 +71,14 @@ def remove_repeats(
     texts = keyed_texts(documents)
     with workspace(documents.sparkSession, "repeats") as save:
         single = save(_by_document(_single_anchors(texts, window)))
-        buckets = _deal(_pieces_between(texts, single, window), window, bucket_windows, save)
+        rest = _pieces(join_facts(texts, single), F.col("fresh.start"), F.col("fresh.end"), window)
+        buckets = _deal(rest, window, bucket_windows, save)
         found = single.select(*KEY, F.inline("fresh")).unionByName(_sort_buckets(buckets, window))
         fresh = materialize(_by_document(found))
 
     column = unused_name(documents, "fresh")
     marked = join_facts(documents, fresh.withColumnRenamed("fresh", column))
-    encoded = or_empty("text").cast("binary")
+    encoded = F.col("text").cast("string").cast("binary")
     cut = per_row(partial(_cut_texts, window=window), _RESULT_DDL, encoded, F.col(column))
     return with_fields(marked, cut).drop(column)
 
@@ -114,7 +115,7 @@ def _single_anchors(texts: DataFrame, window: int) -> DataFrame:
 
     Such a range is its anchor's only row, so an aggregate finds it and no join meets a hot key.
     """
-    whole = texts.select(*KEY, F.lit(0).alias("start"), F.col("text").cast("binary").alias("bytes"))
+    whole = _pieces(texts, F.array(), F.array(), window)
     find = partial(_runs, window=window, share=ANCHOR_SHARES[0])
     place = [F.max(name).alias(name) for name in (*KEY, "start", "end")]
     return (
@@ -125,21 +126,27 @@ def _single_anchors(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _pieces_between(texts: DataFrame, settled: DataFrame, window: int) -> DataFrame:
-    """The `start` and `bytes` of each stretch of windows outside the `fresh` ranges."""
+def _pieces(texts: DataFrame, starts: Column, ends: Column, window: int) -> DataFrame:
+    """The `start` and `bytes` of bounded pieces that hold all windows outside the given ranges."""
     windows = F.octet_length("text") - window + 1
-    starts, ends = (F.coalesce(F.col(f"fresh.{end}"), F.array()) for end in ("start", "end"))
-    gaps = merged_ranges(F.array_append(ends, 0), F.array_append(starts, windows))
+    gaps = merged_ranges(
+        F.array_append(F.coalesce(ends, F.array()).cast("array<int>"), 0),
+        F.array_append(F.coalesce(starts, F.array()).cast("array<int>"), windows),
+    )
+
+    def pieces(encoded: Column, gap: Column) -> Column:
+        def piece(start: Column) -> Column:
+            size = F.least(gap.end - start, F.lit(_PIECE_WINDOWS)) + window - 1
+            text = F.substring(encoded, start + 1, size)
+            return F.struct(start.alias("start"), text.alias("bytes"))
 
-    def pieces(encoded: Column) -> Column:
-        def piece(gap: Column) -> Column:
-            text = F.substring(encoded, gap.start + 1, gap.end - gap.start + window - 1)
-            return F.struct(gap.start.alias("start"), text.alias("bytes"))
+        return F.transform(F.sequence(gap.start, gap.end - 1, F.lit(_PIECE_WINDOWS)), piece)
 
-        return F.transform(gaps, piece)
+    def of_all_gaps(encoded: Column) -> Column:
+        return F.flatten(F.transform(gaps, lambda gap: pieces(encoded, gap)))
 
-    marked = join_facts(texts.filter(windows > 0), settled)
-    return marked.select(*KEY, F.inline(let(F.col("text").cast("binary"), pieces)))
+    encoded = F.col("text").cast("binary")
+    return texts.filter(windows > 0).select(*KEY, F.inline(let(encoded, of_all_gaps)))
 
 
 def _deal(pieces: DataFrame, window: int, bucket_windows: int, save: Save) -> DataFrame:
@@ -184,14 +191,15 @@ def _sort_buckets(buckets: DataFrame, window: int) -> DataFrame:
 
 def _cut_texts(texts: pa.Array, fresh: pa.Array, window: int) -> Columns:
     columns = {"text": [], "kept_bytes": [], "removed": []}
-    for text, fresh_ranges in zip(texts.to_pylist(), fresh.to_pylist()):
+    for text, fresh_ranges in zip(texts.fill_null(b"").to_pylist(), fresh.to_pylist()):
         kept = _kept_ranges(len(text), fresh_ranges or [], window)
         pieces = [text[start:end] for start, end in kept]
         edges = [0, *(edge for pair in kept for edge in pair), len(text)]
         columns["text"].append("".join(piece.decode(errors="ignore") for piece in pieces))
         columns["kept_bytes"].append(b"".join(pieces))
         columns["removed"].append([(a, b) for a, b in zip(edges[::2], edges[1::2]) if a < b])
-    return columns
+    is_null = texts.is_null().to_numpy(zero_copy_only=False)
+    return columns | {"text": pa.array(columns["text"], pa.string(), mask=is_null)}
 
 
 def _kept_ranges(size: int, fresh: list[dict], window: int) -> list[tuple[int, int]]:

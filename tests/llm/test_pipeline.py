@@ -37,7 +37,7 @@ def test_every_stage_acts_on_its_own_cases_and_keeps_the_columns(spark, data_dir
     lasting = [*CLEAN, *ODD, LONG, (60, prose(60, 100)), (70, f"{prose(70, 99)}:{PASSAGE}")]
     copies = [CLEAN[0], (61, prose(60, 100)), (62, prose(60, 90))]
     quoting = [(71, f"{prose(71, 99)};{PASSAGE}"), (72, PASSAGE)]
-    cut = [(doc_id, text or "") for doc_id, text in lasting] + [(71, f"{prose(71, 99)};")]
+    cut = [*lasting, (71, f"{prose(71, 99)};")]
     leak = (80, f"So {QUESTION}?")
     expected = [[*lasting, *copies, *quoting, leak], [*lasting, *quoting, leak], [*cut, leak], cut]
 

@@ -65,7 +65,7 @@ def test_crowded_buckets_are_split_without_changing_the_result(spark, as_if_huge
 def test_odd_rows(spark):
     once, twice, other = prose(1, 20), prose(2, 20), prose(3, 20)
     cases = [
-        (1, None, ""),
+        (1, None, None),
         (2, "", ""),
         (3, "short", "short"),
         (4, "short", "short"),
@@ -77,6 +77,7 @@ def test_odd_rows(spark):
         (None, once, ""),
         (8, "x" * 1_000_000, "x"),
         (9, prose(4, 50_000), prose(4, 50_000)),
+        (10, f"<{prose(4, 50_000)}>", "<>"),
     ]
     given_rows = with_clashing_columns(documents(spark, [case[:2] for case in cases]), "removed")
     rows = remove_repeats(given_rows).collect()
