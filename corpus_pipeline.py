@@ -36,8 +36,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Cut passages of 100 bytes or more that occur earlier, and drop what that leaves blank."""
     others = F.struct(*(named(name) for name in docs.columns if name != "text")).alias("others")
     cut = remove_repeats(docs.select("doc_id", "text", others))
-    updated = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
-    return cut.filter((F.size("removed") == 0) | F.col("text").rlike(r"\S")).select(
+    is_whole = F.size("removed") == 0
+    n_chars = F.when(is_whole, F.col("others.n_chars")).otherwise(F.length("text"))
+    updated = {"text": F.col("text"), "n_chars": n_chars}
+    return cut.filter(is_whole | F.col("text").rlike(r"\S")).select(
         *(updated.get(name, F.col("others")[name]).alias(name) for name in docs.columns)
     )
 
