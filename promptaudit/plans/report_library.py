@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from promptaudit.operators.frames import union_all
 from promptaudit.reports import blocks, cost_outliers, findings, spend, usage
+from promptaudit.reports.dimensions import latest_events
 from promptaudit.session import run_together
 from promptaudit.sources.schemas import AUDIT_EVENTS, DEPARTMENTS, PII_EVENTS, USERS, Table
 from promptaudit.sources.scratch import new_folder
@@ -25,6 +27,8 @@ class Report:
     category: str
     build: Callable[..., DataFrame]
     inputs: tuple[Table, ...] = (AUDIT_EVENTS,)
+    # How far the report looks back from the latest event, if not over all history.
+    period: timedelta | None = None
 
 
 _WITH_NAMES = (AUDIT_EVENTS, USERS, DEPARTMENTS)
@@ -39,7 +43,9 @@ REPORTS = {
         OPERATIONAL, findings.block_ratio_by_pii_type, (PII_EVENTS, AUDIT_EVENTS)
     ),
     "pii_rate": Report(RISK_QUALITY, findings.pii_rate),
-    "repeat_offenders_7d": Report(RISK_QUALITY, blocks.repeat_offenders, _WITH_NAMES),
+    "repeat_offenders_7d": Report(
+        RISK_QUALITY, blocks.repeat_offenders, _WITH_NAMES, blocks.OFFENDER_PERIOD
+    ),
     "cost_outliers": Report(RISK_QUALITY, cost_outliers.cost_outliers, _WITH_NAMES),
     "pii_rate_mom_trend": Report(RISK_QUALITY, findings.pii_rate_mom_trend),
     "orphan_check": Report(VALIDATION, star_checks.orphan_check, (AUDIT_EVENTS, USERS)),
@@ -64,7 +70,8 @@ def run_reports(
     tables = {table: star.require(table) for table in needed}
 
     def run(name: str, report: Report) -> DataFrame:
-        result = report.build(*(tables[table] for table in report.inputs))
+        recent = {AUDIT_EVENTS: latest_events(star, report.period)} if report.period else {}
+        result = report.build(*map((tables | recent).get, report.inputs))
         return publish(result, f"{out_dir}/{report.category}/{name}").agg(
             F.lit(name).alias("report_name"),
             F.lit(report.category).alias("category"),

@@ -1,6 +1,6 @@
 """Who gets blocked: departments, repeat offenders and days on which blocks spike."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from promptaudit.functions.events import blocked_count, event_date, is_blocked,
 from promptaudit.functions.money import exact_product, percent, ratio
 from promptaudit.functions.times import interval, time_literal
 from promptaudit.operators.running import with_running
-from promptaudit.reports.dimensions import events_between, latest_event_date, with_names
+from promptaudit.reports.dimensions import latest_events, with_names
 from promptaudit.sources.schemas import AUDIT_EVENTS, DEPARTMENTS, USERS, Table
 from promptaudit.sources.scratch import new_folder
 from promptaudit.sources.store import Store, read_table, read_tables
@@ -65,7 +65,6 @@ def repeat_offenders(
     if as_of:
         recent = time.between(time_literal(as_of - period), time_literal(as_of))
     else:
-        # Subtracting inside the subquery leaves a plain bound, by which Parquet skips old events.
         recent = time >= events.agg(F.max(time) - interval(period)).scalar()
     per_key = events.filter(is_blocked() & recent).groupBy("user_id", "department_id").count()
     return (
@@ -169,8 +168,7 @@ def query_top_blocked_departments(spark: SparkSession, data_dir: str) -> DataFra
 def query_repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who was blocked more than three times in the latest week on record."""
     star = Store(spark, data_dir)
-    last = latest_event_date(star) or date.today()
-    week = events_between(star, last - OFFENDER_PERIOD, last)
+    week = latest_events(star, OFFENDER_PERIOD)
     return repeat_offenders(week, star.require(USERS), star.require(DEPARTMENTS))
 
 

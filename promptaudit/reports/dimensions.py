@@ -1,6 +1,6 @@
 """Reading a star for a report: the days it covers, and the names behind the fact's keys."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,3 +34,9 @@ def latest_event_date(star: Store) -> date | None:
     recent = star.require(AUDIT_EVENTS, F.col(DAY) >= last_folder if last_folder else None)
     _, latest = value_range(recent, "event_timestamp")
     return latest and latest.date()
+
+
+def latest_events(star: Store, period: timedelta) -> DataFrame:
+    """The events of all days that the period before the latest event touches."""
+    last = latest_event_date(star) or date.today()
+    return events_between(star, last - period, last)

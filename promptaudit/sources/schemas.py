@@ -1,7 +1,7 @@
 """The declared layout of every input table. Nothing is ever inferred from files."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +40,10 @@ class Table:
         kept = {column: self.columns[column] for column in (*self.key, *columns)}
         return Table(name, kept, self.key, sorted_by=self.sorted_by)
 
+    def only(self, *columns: str) -> "Table":
+        """This table, read with no columns but its key and the given ones."""
+        return replace(self, columns=self.narrowed(self.name, *columns).columns)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns by name, in its order and with its types."""
         return rows.selectExpr(

@@ -85,6 +85,18 @@ class Store:
             rows = rows.filter(~F.expr(table.deleted_when))
         return rows.select(*table.columns)
 
+    def read_loads(self, table: Table, first: int, last: int) -> DataFrame:
+        """The rows that those loads appended, without a look at older subfolders.
+
+        Plain rows count as those of load 0.
+        """
+        numbers = {part: int(part.partition("=")[2][:8] or 0) for part in self.parts(table)}
+        parts = [part for part, number in numbers.items() if number >= first]
+        if not parts:
+            return table.empty(self.spark)
+        load = F.col(LOAD_NO) if first else F.zeroifnull(LOAD_NO)
+        return self._scan(table, parts, load.between(first, last)).select(*table.columns)
+
     def last_day(self, table: Table) -> date | None:
         """The latest day that has a folder in the table, found without opening a file."""
         patterns = (f"{self.folder}/{part}/{DAY}=[0-9]*" for part in self.parts(table))

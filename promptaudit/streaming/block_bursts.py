@@ -50,7 +50,8 @@ def start_block_bursts(
     spark: SparkSession, feed_dir: str, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep `block_runs` current; `current_bursts` reads the long ones."""
-    return follow_tables(spark, feed_dir, [AUDIT_EVENTS], out_dir, _merge_batch, every)
+    events = AUDIT_EVENTS.only(*MERGED_BLOCKS.columns, "routing_decision")
+    return follow_tables(spark, feed_dir, [events], out_dir, _merge_batch, every)
 
 
 def _merge_batch(store: Store, batch: DataFrame) -> None:

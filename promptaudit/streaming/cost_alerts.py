@@ -54,7 +54,8 @@ def start_cost_outliers(
     An event that is delivered after higher ids were judged is set against all events so far, counts
     for all later ones, and is listed in `out_of_order_events`.
     """
-    return follow_tables(spark, feed_dir, [AUDIT_EVENTS], out_dir, _flag_batch, every)
+    events = AUDIT_EVENTS.only(*JUDGED_EVENTS.columns)
+    return follow_tables(spark, feed_dir, [events], out_dir, _flag_batch, every)
 
 
 def _flag_batch(store: Store, batch: DataFrame) -> None:

@@ -36,7 +36,8 @@ def start_daily_usage(
     spark: SparkSession, feed_dir: str, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep `usage_summary` current. A late event corrects its day; a repeated one counts once."""
-    return follow_tables(spark, feed_dir, [AUDIT_EVENTS], out_dir, _count_batch, every)
+    events = AUDIT_EVENTS.only(*COUNTED_EVENTS.columns)
+    return follow_tables(spark, feed_dir, [events], out_dir, _count_batch, every)
 
 
 def _count_batch(store: Store, batch: DataFrame) -> None:

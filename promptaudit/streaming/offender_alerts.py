@@ -45,7 +45,8 @@ def start_repeat_offenders(
     departments are looked up in `star_dir`.
     """
     count_batch = partial(_count_batch, star_dir=star_dir)
-    return follow_tables(spark, feed_dir, [AUDIT_EVENTS], out_dir, count_batch, every)
+    events = AUDIT_EVENTS.only(*COUNTED_BLOCKS.columns, "routing_decision")
+    return follow_tables(spark, feed_dir, [events], out_dir, count_batch, every)
 
 
 def _count_batch(store: Store, batch: DataFrame, star_dir: str) -> None:

@@ -63,10 +63,8 @@ def start_reply_matching(
 ) -> StreamingQuery:
     """Keep `request_outcomes` current. A reply that is delivered late corrects its row."""
     without_texts = [
-        PROMPT_REQUESTS.narrowed(PROMPT_REQUESTS.name, "received_at"),
-        MODEL_REPLIES.narrowed(
-            MODEL_REPLIES.name, "request_id", "replied_at", "input_tokens", "output_tokens"
-        ),
+        PROMPT_REQUESTS.only("received_at"),
+        MODEL_REPLIES.only("request_id", "replied_at", "input_tokens", "output_tokens"),
     ]
     return follow_tables(spark, feed_dir, without_texts, out_dir, _match_batch, every)
 

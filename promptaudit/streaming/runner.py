@@ -60,11 +60,10 @@ def follow_tables(
 
     def from_loads(store: Store, commits: DataFrame, done: Mapping[str, Any]) -> None:
         feed = Store(store.spark, feed_dir)
-        taken, last = store.marks.get(feed.follower_mark), commits.agg(F.max(LOAD_NO)).first()[0]
-        load = F.col(LOAD_NO)
-        where = F.zeroifnull(load) <= last if taken is None else load.between(taken + 1, last)
-        new = {table: feed.read(table, where) for table in tables}
-        done = {**done, feed.follower_mark: max(last, taken or 0)}
+        taken = store.marks.get(feed.follower_mark, -1)
+        last = max(taken, commits.agg(F.max(LOAD_NO)).first()[0])
+        new = {table: feed.read_loads(table, taken + 1, last) for table in tables}
+        done = {**done, feed.follower_mark: last}
         _apply_in_slices(store, new, apply_batch, done)
 
     feed = Store(spark, feed_dir)

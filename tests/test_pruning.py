@@ -12,6 +12,7 @@ import pytest
 
 from promptaudit.intake.request_log import AWAITING_REPLY, run_intake
 from promptaudit.operators import ranges
+from promptaudit.plans.report_library import run_reports
 from promptaudit.reports import blocks, periods, spend
 from promptaudit.sources import files
 from promptaudit.sources.schemas import (
@@ -59,6 +60,7 @@ def test_reports_on_a_period_open_no_file_of_another_day(spark, as_if_huge, tmp_
         read_table(spark, star_dir, AUDIT_EVENTS).collect()
 
     assert blocks.query_repeat_offenders(spark, star_dir).collect() == [("u1", "Legal", 4)]
+    assert run_reports(spark, star_dir, out_dir, ["repeat_offenders_7d"]).first().row_count == 1
     statements = spend.publish_chargeback(spark, star_dir, out_dir, month="2026-03")
     assert statements.first().total_events == 5
     for last_date in (None, date(2026, 3, 15), None):
