@@ -18,7 +18,7 @@ from promptaudit.sources.schemas import REQUEST_LOGS
 from promptaudit.sources.scratch import materialize
 from promptaudit.sources.store import read_table
 
-TOPICS = 12
+TOPICS = 32
 TOP_WORDS = 8
 # A word is shown only if this many users wrote it, which keeps names out of the report.
 MIN_WORD_USERS = 2

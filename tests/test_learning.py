@@ -201,6 +201,21 @@ def test_topics_separate_tasks_and_show_no_personal_data(spark):
     assert found[0].prompt_share == pytest.approx(10 / 22)
 
 
+def test_topics_follow_the_stated_use_cases_and_count_every_blocked_prompt(spark, sample_dir):
+    found = topics.query_blocked_prompt_topics(spark, sample_dir).collect()
+    actions = Counter(row["log_action"] for row in stored_rows(sample_dir, REQUEST_LOGS))
+    assert sum(row.prompt_count for row in found) == actions["BLOCKED"]
+    assert sum(row.prompt_share * row.top_use_case_share for row in found) > 0.75
+
+
+def test_analysts_confirm_flagged_days_far_more_often_than_others(spark, sample_dir):
+    flagged = {row[:2] for row in unusual_days.query_unusual_user_days(spark, sample_dir).collect()}
+    reviews = spark.read.parquet(f"{sample_dir}/user_day_reviews.parquet").collect()
+    cases = Counter(((row.user_id, row.event_date) in flagged, row.is_unusual) for row in reviews)
+    assert cases[True, True] / cases[True, False] > 8 * cases[False, True] / cases[False, False]
+    assert cases[True, True] > 0.4 * (cases[True, True] + cases[False, True])
+
+
 def test_a_new_users_first_night_of_blocks_is_ranked(spark):
     routine = [event(n, NOON + timedelta(days=n // 4), user_id=n % 2) for n in range(80)]
     night = NOON + timedelta(days=30, hours=-9)
