@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from promptaudit.llm.html_tokens import HEADINGS, PROSE_TAGS, Element, Token, Zone
@@ -9,6 +10,9 @@ from promptaudit.llm.html_tokens import HEADINGS, PROSE_TAGS, Element, Token, Zo
 # Text in records that repeat on a page, such as comments and teasers, counts this much.
 RECORD_WEIGHT = 0.1
 
+# The regions of the headline and of the text after it count this much.
+HEADLINE_WEIGHT = 4
+
 # Of look-alike elements, one without a heading needs this share of the fullest one's text.
 SIBLING_SHARE = 0.25
 
@@ -74,10 +78,13 @@ def main_blocks(tokens: Sequence[Token], template: Template) -> list[str]:
     if not weights:
         # If a site's pages are all the same, their article is part of the template.
         return main_blocks(tokens, {}) if template else []
-    titled = {t.element.region for t in tokens if t.element.name == "h1" and t.element.in_article}
+    running = [token.element for token in tokens if token.text and _is_running_text(token)]
+    titled = {own.region for own in running if own.name == "h1" and own.in_article}
+    at_headline = {own.region for pair in pairwise(running) if pair[0].name == "h1" for own in pair}
 
     def rank(region: int) -> tuple[bool, float]:
-        return region in titled, template[region].weight if region in template else weights[region]
+        weight = template[region].weight if region in template else weights[region]
+        return region in titled, weight * HEADLINE_WEIGHT ** (region in at_headline)
 
     region = max(weights, key=rank)
     headline: list[Token] = []
@@ -86,7 +93,9 @@ def main_blocks(tokens: Sequence[Token], template: Template) -> list[str]:
     for token in tokens:
         if token.role in (region, ~region):
             inside = token.role == region
-            instances.append([])
+            # Elements of one name mean the same. Nameless ones may only look alike.
+            if not token.element.is_named:
+                instances.append([])
         elif token.text and token.role not in template and _is_running_text(token):
             if inside:
                 instances[-1].append(token)
@@ -102,7 +111,8 @@ def _fuller_instances(instances: list[list[Token]], region: int) -> list[Token]:
     """The blocks of those elements of a repeated region that are likely parts of the article."""
     own = [[block for block in blocks if block.element.region == region] for blocks in instances]
     sizes = [sum(len(block.text) for block in blocks) for blocks in own]
-    least = SIBLING_SHARE * max(sizes)
+    are_paragraphs = all(len(blocks) <= 1 for blocks in own)
+    least = 0 if are_paragraphs else SIBLING_SHARE * max(sizes)
     return [
         block
         for blocks, direct, size in zip(instances, own, sizes)

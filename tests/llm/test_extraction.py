@@ -79,8 +79,10 @@ def test_classes_that_change_order_or_cross_another_are_no_template(spark):
         ("<article><p>A</p><form>no</form><section class='comments'><p>no no no", ["A"]),
         ("<div class=has-sidebar><p>A<ul><li><a href=/>no</a></ul><p hidden>no</div>", ["A"]),
         ("<nav>no</nav><article></article><footer>no</footer>", []),
-        ("<div><p>no</div><div><p>Long enough<div class=x>no</div></div>", ["Long enough"]),
-        ("<section><p>Long enough</section><section><h2>B</h2></section>", ["Long enough", "B"]),
+        ("<div><p>x</div><div><p>First<div class=x>no</div><p>Second</div>", ["First", "Second"]),
+        ("<section><p>First<p>Second</section><section><h2>C</h2>", ["First", "Second", "C"]),
+        ("<main><div>A paragraph</div><div>B</div></main>", ["A paragraph", "B"]),
+        ("<h1>A</h1><div class=x><p>Short</div><div class=y><p>Much longer</div>", ["A", "Short"]),
         ("<table><tr><td><p>no<td><p>Long enough<br> <br>B</table>no", ["Long enough", "B"]),
         pytest.param("<div>" * 20_000 + "deep" + "</span></ul>" * 20_000, ["deep"], id="deep"),
     ],
