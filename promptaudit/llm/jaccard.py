@@ -42,9 +42,6 @@ THRESHOLD = 0.8
 ORDERS = 3
 TILE_SETS = 100
 
-# A set takes one place in a tile, and one more for each so many shingles.
-_SHINGLES_PER_PLACE = 10_000
-
 # Step 1 counts this many times as many shingles as a prefix holds.
 _PROBED_PREFIXES = 1.5
 
