@@ -127,7 +127,7 @@ def unusual_user_days(
     strongest = F.greatest(
         *(F.struct(excess[name].alias("value"), F.lit(name).alias("name")) for name in signals)
     )
-    unusual = materialize(
+    unusual = (
         days.withColumns(surpluses)
         .select(
             "user_id",

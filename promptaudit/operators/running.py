@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from promptaudit.sources.scratch import materialize_measured
+
 SLICE_ROWS_SETTING = "spark.promptaudit.minSliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 SLICES_PER_PARTITION = 4
@@ -33,17 +35,19 @@ def with_running(
     totals: Mapping[str, Total],
     per: str | None = None,
     backwards: bool = False,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add a column for each of `totals`, aggregated over the rows strictly before each row.
 
     Rows are ordered by the `order` columns, from the end if `backwards`, and start over for each
     value of `per`. The first row gets nulls. The order must have no ties and no nulls. `rows` is
-    read more than once, so materialize it unless it is a cheap scan.
+    read more than once, so materialize it unless it is a cheap scan. A known `row_count` saves
+    one of the passes.
     """
     keys = [per] if per else []
     direction = F.desc if backwards else F.asc
     positions = rows.select(*keys, *order)
-    points = _split_points(positions)
+    points = _split_points(positions, positions.count() if row_count is None else row_count)
     sliced = _with_slice(rows, points, positions.schema).select(
         "*", *(value.alias(name) for name, (_, value) in totals.items()), F.lit(False).alias(_SEED)
     )
@@ -68,15 +72,15 @@ def with_running(
 def with_serial(
     rows: DataFrame, order: Sequence[str], name: str, after: Column | int = 0
 ) -> DataFrame:
-    """Number the rows in `order`, without gaps, starting at `after` plus one."""
-    counted = with_running(rows, order, {name: (F.sum, F.lit(1))})
+    """Number the rows in `order`, without gaps, from `after` plus one. They are computed once."""
+    rows, (row_count,) = materialize_measured(rows, F.count("*"))
+    counted = with_running(rows, order, {name: (F.sum, F.lit(1))}, row_count=row_count)
     return counted.withColumn(name, F.zeroifnull(name) + after + 1)
 
 
-def _split_points(positions: DataFrame) -> list[str]:
+def _split_points(positions: DataFrame, row_count: int) -> list[str]:
     """The positions that start a slice, ascending and as JSON: about MAX_SLICES at most."""
     spark = positions.sparkSession
-    row_count = positions.count()
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(math.ceil(row_count / slice_rows), SLICES_PER_PARTITION * partitions, MAX_SLICES)

@@ -12,7 +12,7 @@ from promptaudit.operators.lookup import as_lookup
 from promptaudit.operators.running import with_running, with_serial
 from promptaudit.rawlog.rows import usable_rows
 from promptaudit.sources.schemas import AUDIT_EVENTS, DEPARTMENTS, REQUEST_LOGS, USERS
-from promptaudit.sources.scratch import materialize
+from promptaudit.sources.scratch import materialize, materialize_measured
 from promptaudit.sources.store import read_table
 
 # The raw log names neither cost centers nor roles; these stand in for them.
@@ -30,7 +30,7 @@ def first_sightings(rows: DataFrame) -> DataFrame:
 def new_departments(sightings: DataFrame, known: DataFrame) -> DataFrame:
     """Dimension rows for the names that `known` lacks, numbered in code point order."""
     names = sightings.select("department_name").distinct()
-    unseen = materialize(names.join(known, "department_name", "left_anti"))
+    unseen = names.join(known, "department_name", "left_anti")
     after = _highest(known, "department_id")
     number = (F.col("department_id") + COST_CENTER_BASE).cast("string")
     return with_serial(unseen, ["department_name"], "department_id", after).select(
@@ -45,7 +45,7 @@ def new_users(sightings: DataFrame, known: DataFrame, department_keys: DataFrame
     homes = sightings.groupBy("username").agg(
         F.min_by("department_name", "first_id").alias("department_name")
     )
-    unseen = materialize(homes.join(known, "username", "left_anti"))
+    unseen = homes.join(known, "username", "left_anti")
     return (
         with_serial(unseen, ["username"], "user_id", _highest(known, "user_id"))
         .join(department_keys, "department_name")
@@ -70,8 +70,10 @@ def new_events(rows: DataFrame, user_keys: DataFrame, department_keys: DataFrame
 def new_findings(rows: DataFrame, after_id: int = 0) -> DataFrame:
     """One finding per logged label, numbered by event and then by place in the label text."""
     labelled = rows.select("event_id", pii.logged_labels(F.col("label_text")).alias("labels"))
-    flagged = materialize(labelled.filter(F.array_size("labels") > 0))
-    counted = with_running(flagged, ["event_id"], {"earlier": (F.sum, F.array_size("labels"))})
+    has_labels = F.array_size("labels") > 0
+    flagged, (row_count,) = materialize_measured(labelled.filter(has_labels), F.count("*"))
+    earlier = {"earlier": (F.sum, F.array_size("labels"))}
+    counted = with_running(flagged, ["event_id"], earlier, row_count=row_count)
     number = F.zeroifnull("earlier") + F.col("place") + after_id + 1
     return counted.select("*", F.posexplode("labels").alias("place", "pii_type")).select(
         number.alias("pii_event_id"),
