@@ -1,6 +1,8 @@
 """Jobs that follow a feed or another job lose no row, however rows are cut into batches."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
 
@@ -126,6 +128,21 @@ def test_the_live_flow_keeps_early_replies_and_resumes_in_any_stage(spark, tmp_p
     assert read_table(spark, f"{out}/usage", USAGE_SUMMARY).first().total_requests == 2
 
 
+def test_the_stages_of_the_live_flow_run_side_by_side_until_one_is_stopped(spark, tmp_path):
+    feed, out = write_tables(tmp_path / "feed", LATE_REPLY[0]), str(tmp_path / "out")
+    with ThreadPoolExecutor() as pool:
+        flow = pool.submit(live_flow.run_live_flow, spark, feed, out, every="1 second")
+        for _ in range(120):
+            time.sleep(1)
+            days = Store(spark, f"{out}/usage").read(USAGE_SUMMARY).collect()
+            if days or flow.done():
+                break
+        for query in spark.streams.active[:1]:
+            query.stop()
+        flow.result()
+    assert [day.total_requests for day in days] == [2] and not spark.streams.active
+
+
 def test_a_row_that_the_stream_rejected_is_not_rejected_again(spark, tmp_path):
     log = write_tables(tmp_path / "log", {REQUEST_LOGS: [log_row(1), log_row(3, user_id=None)]})
     star = str(tmp_path / "star")
