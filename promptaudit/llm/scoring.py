@@ -2,7 +2,8 @@
 
 Both models see a text as its words, with A to Z lower-cased, followed by an end mark. Their log
 probabilities are therefore comparable. A null or wordless text is just the end mark. A repeated
-training row is learned as often as it occurs, and a row whose `is_training` is null is not learned.
+training row is learned as often as it occurs, and a row whose `is_training` is null not at all.
+Results have one row per `doc_id` and `digest`; `corpus.join_facts` adds them to the documents.
 """
 
 import math
@@ -25,13 +26,13 @@ CONTEXT_BYTES = 4
 SMOOTHING = 0.1
 
 
-def with_code_length(
+def code_lengths(
     documents: DataFrame,
     is_training: Column,
     depth: int = CONTEXT_BYTES,
     head_keys: int = HEAD_KEYS,
 ) -> DataFrame:
-    """Add `score`, the log10 probability under context-tree weighting, and `bits_per_byte`.
+    """Per document, its log10 probability `score` under the weighted tree, and `bits_per_byte`.
 
     The bytes are those of the words joined by single spaces, and the end mark counts as one.
     Contexts reach `depth` bytes back. Without training rows every byte costs eight bits.
@@ -49,24 +50,23 @@ def with_code_length(
         counts = save(count_keys(documents, is_training, grams))
         model = save(context_tree.gram_code_lengths(counts, depth, save))
         totals = materialize(sum_by_document(documents, grams, model, ["bits"], head_keys))
-    scores = totals.select(
+    return totals.select(
         *KEY,
         (-math.log10(2) * F.col("bits")).alias("score"),
         (F.col("bits") / F.col("n_keys")).alias("bits_per_byte"),
     )
-    return join_facts(documents, scores)
 
 
-def with_unigram_score(
+def unigram_scores(
     documents: DataFrame,
     is_training: Column,
     smoothing: float = SMOOTHING,
     head_keys: int = HEAD_KEYS,
 ) -> DataFrame:
-    """Add the baseline `base_score`: the log10 probability of the tokens, taken one by one.
+    """Per document, the baseline `base_score`: the log10 probability of its tokens one by one.
 
     Every count is raised by `smoothing`, and all unknown words count as one more kind of token.
-    Also adds `n_tokens`, `n_known` (those seen in training) and `train_tokens`, the size of the
+    Also gives `n_tokens`, `n_known` (those seen in training) and `train_tokens`, the size of the
     training text. Words are told apart by 64-bit hashes.
     """
 
@@ -84,14 +84,13 @@ def with_unigram_score(
         totals = materialize(
             sum_by_document(documents, tokens, model, ["base_score", "known"], head_keys)
         )
-    scores = totals.select(
+    return totals.select(
         *KEY,
         F.col("n_keys").alias("n_tokens"),
         F.round("known").cast("bigint").alias("n_known"),
         F.lit(size).cast("bigint").alias("train_tokens"),
         "base_score",
     )
-    return join_facts(documents, scores)
 
 
 def query_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,4 +99,5 @@ def query_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "text", in_fold(10, 0).alias("held_out")
     )
     is_training = ~F.col("held_out")
-    return with_code_length(with_unigram_score(documents, is_training), is_training).drop("text")
+    scores = unigram_scores(documents, is_training), code_lengths(documents, is_training)
+    return join_facts(documents, *scores).drop("text")

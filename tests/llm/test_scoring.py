@@ -8,7 +8,8 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
-from promptaudit.llm.scoring import query_text_scores, with_code_length, with_unigram_score
+from promptaudit.llm.corpus import join_facts
+from promptaudit.llm.scoring import code_lengths, query_text_scores, unigram_scores
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import (
@@ -18,10 +19,18 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
-TRAINING = [(1, "The cat\tsat"), (2, " the café sat\n"), (2, " the café sat\n"), (2, "cat"), (3, None)]
+TRAINING = [(1, "The cat\tsat"), *[(2, " the café sat\n")] * 2, (2, "cat"), (3, None)]
 HELD_OUT = [(10, "the cat"), (11, "THE dog É"), (12, ""), (None, "sat"), (None, "\0")]
 
 
+def with_code_length(rows, *arguments, **options):
+    return join_facts(rows, code_lengths(rows, *arguments, **options))
+
+
+def with_unigram_score(rows, *arguments, **options):
+    return join_facts(rows, unigram_scores(rows, *arguments, **options))
+
+
 def odd_documents(spark):
     return with_clashing_columns(documents(spark, TRAINING + HELD_OUT), "score", "n_tokens")
 
