@@ -40,6 +40,13 @@ def _blocks(batch: pa.RecordBatch, block_bytes: int) -> Iterator[pa.RecordBatch]
         yield batch
 
 
+def _task_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _blocks(batch, block_bytes)
+    # A worker outlives its task, and would sit on Arrow's spare memory while the JVM needs it.
+    pa.default_memory_pool().release_unused()
+
+
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by `key`, so that no group lies in two of them."""
     waiting: list[pa.RecordBatch] = []
@@ -69,9 +76,8 @@ def per_row(function: Callable[..., Columns], ddl: str, *inputs: Column) -> Colu
 
     @F.arrow_udf(returned)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for block in _blocks(pa.RecordBatch.from_struct_array(batch), BLOCK_BYTES):
-                yield _as_batch(function(*block.columns), schema).to_struct_array()
+        for block in _task_blocks(map(pa.RecordBatch.from_struct_array, batches), BLOCK_BYTES):
+            yield _as_batch(function(*block.columns), schema).to_struct_array()
 
     return compute(F.struct(*(column.alias(f"input_{i}") for i, column in enumerate(inputs))))
 
@@ -92,7 +98,7 @@ def map_blocks(
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (block for batch in batches for block in _blocks(batch, block_bytes))
+        blocks = _task_blocks(batches, block_bytes)
         for block in _whole_groups(blocks, together) if together else blocks:
             yield _as_batch(function(block), schema)
 
