@@ -9,7 +9,9 @@ Vectors are compared by a sum of hashes, so every step is a partial aggregate ov
 pages, and no task ever holds a host.
 """
 
+import json
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -68,7 +70,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
         return {"page_id": block["page_id"], "url": block["url"], "text": texts, "n_chars": lengths}
 
     ddl = "page_id bigint, url string, text string, n_chars bigint"
-    return map_blocks(_with_host(pages).join(templates, "host", "left"), extract, ddl)
+    return map_blocks(_with_templates(_with_host(pages), templates, "left"), extract, ddl)
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -85,8 +87,11 @@ def _count_tokens(block: pa.RecordBatch) -> Columns:
     rows = []
     for page, html in enumerate(block["html"].to_pylist()):
         seen: dict[int, list[int]] = {}
-        for place, token in enumerate(tokenize(html)):
-            seen.setdefault(token.role, [page, token.role, bool(token.text), place, 0])[-1] += 1
+        for place, (role, _, text, _) in enumerate(tokenize(html)):
+            if role in seen:
+                seen[role][-1] += 1
+            else:
+                seen[role] = [page, role, bool(text), place, 1]
         rows += seen.values()
     columns = _columns(rows, "row", "role", "is_text", "place", "times")
     return columns | carried(block, ["host", "page"], columns["row"])
@@ -131,13 +136,19 @@ def _by_host(members: DataFrame) -> DataFrame:
     return as_lookup(members.groupBy("host").agg(template))
 
 
+def _with_templates(pages: DataFrame, templates: DataFrame, how: str) -> DataFrame:
+    """Templates travel as JSON, so that a worker decodes each once and not for every page."""
+    return pages.join(templates.withColumn("template", F.to_json("template")), "host", how)
+
+
+@lru_cache(maxsize=256)
+def _decoded(template: str | None) -> Template:
+    return {fields.pop("role"): Member(**fields) for fields in json.loads(template or "[]")}
+
+
 def _tokens_and_templates(block: pa.RecordBatch) -> Iterator[tuple[list[Token], Template]]:
-    templates: dict[str | None, Template] = {}
-    for row, (host, html) in enumerate(zip(block["host"].to_pylist(), block["html"].to_pylist())):
-        if host not in templates:
-            members = block["template"][row].as_py() or []
-            templates[host] = {fields.pop("role"): Member(**fields) for fields in members}
-        yield tokenize(html), templates[host]
+    pages, templates = block["html"].to_pylist(), block["template"].to_pylist()
+    return zip(map(tokenize, pages), map(_decoded, templates))
 
 
 def _try_out(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -154,7 +165,7 @@ def _try_out(pages: DataFrame, templates: DataFrame) -> DataFrame:
 
     ddl = "host string, role bigint, broken bigint, weight bigint"
     return (
-        map_blocks(pages.select("host", "html").join(templates, "host"), lay_over, ddl)
+        map_blocks(_with_templates(pages.select("host", "html"), templates, "inner"), lay_over, ddl)
         .groupBy("host", "role")
         .agg(F.sum("broken").alias("broken"), F.sum("weight").alias("weight"))
     )

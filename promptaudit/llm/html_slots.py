@@ -1,11 +1,11 @@
 """Laying a site's template over one page, and choosing the article among the remaining slots."""
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
-from promptaudit.llm.html_tokens import HEADINGS, PROSE_TAGS, Element, Token, Zone
+from promptaudit.llm.html_tokens import PROSE_TAGS, Element, Token
 
 # Text in records that repeat on a page, such as comments and teasers, counts this much.
 RECORD_WEIGHT = 0.1
@@ -35,7 +35,7 @@ class Overlay(NamedTuple):
     """The classes that the page has out of order or crossed, and its running text by region."""
 
     broken: set[int]
-    weights: Counter[int]
+    weights: dict[int, float]
 
 
 def overlay(tokens: Sequence[Token], template: Template) -> Overlay:
@@ -45,27 +45,28 @@ def overlay(tokens: Sequence[Token], template: Template) -> Overlay:
     occurrence ends before the class around it goes on.
     """
     broken: set[int] = set()
-    weights: Counter[int] = Counter()
-    unfinished: list[Member] = []
+    weights: dict[int, float] = defaultdict(float)
+    # The latest token of each unfinished class, the innermost last.
+    unfinished: dict[int, Member] = {}
     for token in tokens:
         member = template.get(token.role)
         if member is None:
-            if token.text and _is_running_text(token):
-                in_record = any(outer.is_record for outer in unfinished)
+            if token.is_running:
+                in_record = any([outer.is_record for outer in unfinished.values()])
                 weights[token.element.region] += len(token.text) * RECORD_WEIGHT**in_record
             continue
-        previous = -1
-        while any(outer.class_id == member.class_id for outer in unfinished):
-            inner = unfinished.pop()
-            if inner.class_id == member.class_id:
+        class_id, previous = member.class_id, -1
+        while class_id in unfinished:
+            inner_id, inner = unfinished.popitem()
+            if inner_id == class_id:
                 previous = inner.index
             else:
-                broken.add(inner.class_id)
+                broken.add(inner_id)
         if member.index != previous + 1:
-            broken.add(member.class_id)
+            broken.add(class_id)
         if member.index < member.size - 1:
-            unfinished.append(member)
-    return Overlay(broken | {member.class_id for member in unfinished}, weights)
+            unfinished[class_id] = member
+    return Overlay(broken | unfinished.keys(), weights)
 
 
 def main_blocks(tokens: Sequence[Token], template: Template) -> list[str]:
@@ -75,11 +76,11 @@ def main_blocks(tokens: Sequence[Token], template: Template) -> list[str]:
     advert. An `article` element with a headline goes before all other regions.
     """
     weights = overlay(tokens, template).weights
-    if not weights:
-        # If a site's pages are all the same, their article is part of the template.
-        return main_blocks(tokens, {}) if template else []
-    running = [token.element for token in tokens if token.text and _is_running_text(token)]
+    running = [token.element for token in tokens if token.is_running]
     titled = {own.region for own in running if own.name == "h1" and own.in_article}
+    if not weights or titled and titled.isdisjoint(weights):
+        # If a site's pages all show the same article, it has become part of the template.
+        return main_blocks(tokens, {}) if template else []
     at_headline = {own.region for pair in pairwise(running) if pair[0].name == "h1" for own in pair}
 
     def rank(region: int) -> tuple[bool, float]:
@@ -89,14 +90,14 @@ def main_blocks(tokens: Sequence[Token], template: Template) -> list[str]:
     region = max(weights, key=rank)
     headline: list[Token] = []
     instances: list[list[Token]] = [[]]
-    inside = region == 0
+    inside, edges = region == 0, {region, ~region}
     for token in tokens:
-        if token.role in (region, ~region):
+        if token.role in edges:
             inside = token.role == region
             # Elements of one name mean the same. Nameless ones may only look alike.
             if not token.element.is_named:
                 instances.append([])
-        elif token.text and token.role not in template and _is_running_text(token):
+        elif token.is_running and token.role not in template:
             if inside:
                 instances[-1].append(token)
             elif token.element.name == "h1" and not any(instances):
@@ -130,11 +131,3 @@ def _without_insets(blocks: list[Token], region: int) -> list[Token]:
     kept = [block for block in blocks if not is_box(block.element)]
     in_paragraphs = sum(len(block.text) for block in blocks if block.element.name == "p")
     return kept if 2 * in_paragraphs > sum(len(block.text) for block in blocks) else blocks
-
-
-def _is_running_text(block: Token) -> bool:
-    """Whether a block may be part of an article: it is no furniture and no entry of a link list."""
-    name, zone = block.element.name, block.element.zone
-    if name in HEADINGS:
-        return zone <= Zone.HEADER
-    return zone == Zone.CONTENT and (name == "p" or 2 * block.link_chars <= len(block.text))

@@ -4,11 +4,12 @@ A token's *role* is a hash of the token and of the path of elements that leads t
 same tag or text in two places of a layout counts as two tokens. Malformed markup never raises.
 """
 
+import math
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -24,6 +25,7 @@ PROSE_TAGS = HEADINGS | frozenset(
 LAYOUT_TAGS = frozenset("html body main article section div header hgroup center details".split())
 FURNITURE_TAGS = frozenset("nav menu aside footer form fieldset dialog button label select".split())
 _BLOCK_TAGS = PROSE_TAGS | LAYOUT_TAGS | FURNITURE_TAGS
+_END_TAGS = frozenset(f"/{name}" for name in _BLOCK_TAGS)
 
 # Words by which sites name the parts around an article, in class, id and role attributes.
 FURNITURE_WORDS = frozenset(
@@ -80,14 +82,29 @@ class Element:
     in_article: bool
     is_named: bool = False
 
+    @cached_property
+    def start_tag(self) -> "Token":
+        return Token(self.role, self)
+
+    @cached_property
+    def end_tag(self) -> "Token":
+        return Token(~self.role, self)
+
+    @cached_property
+    def link_allowance(self) -> float:
+        """The share of links that running text may have here; negative if there can be none."""
+        if self.zone > (Zone.HEADER if self.name in HEADINGS else Zone.CONTENT):
+            return -1.0
+        return math.inf if self.name == "p" or self.name in HEADINGS else 0.5
+
 
 class Token(NamedTuple):
-    """A start tag has its element's role, an end tag the complement, a block also a `text`."""
+    """A tag, or a block of `text`, which `is_running` unless it is furniture or in a link list."""
 
     role: int
     element: Element
     text: str = ""
-    link_chars: int = 0
+    is_running: bool = False
 
 
 _ROOT = Element("", 0, Zone.CONTENT, 0, False)
@@ -117,60 +134,63 @@ class _Reader:
     def __init__(self):
         self.tokens: list[Token] = []
         self._open = [_ROOT]
-        self._open_names: Counter[str] = Counter()
+        self._open_names: dict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
         self._in_link = self._after_break = False
         self._link_chars = 0
 
     def text(self, raw: str) -> None:
-        self._pieces.append(unescape(raw))
-        self._after_break &= raw.isspace()
+        self._pieces.append(unescape(raw) if "&" in raw else raw)
+        if self._after_break:
+            self._after_break = raw.isspace()
         if self._in_link:
             self._link_chars += len(raw.strip())
 
-    def tag(self, name: str, attributes: str) -> None:
-        if name in _BLOCK_TAGS:
-            self._start(name, attributes)
-        elif name in ("a", "/a"):
-            self._in_link = name == "a" and "href" in attributes.lower()
-        elif name[0] == "/" and self._open_names[name[1:]]:
-            while self._close() != name[1:]:
-                pass
-        elif name in ("hr", "/p") or name == "br" and self._after_break:
+    def start(self, name: str, attributes: str) -> None:
+        if self._pieces:
+            self._end_block()
+        while self._open[-1].name == "p" or self._open[-1].name in _IMPLIED_ENDS.get(name, ()):
+            self.end(self._open[-1].name)
+        element = _child(self._open[-1], name, attributes)
+        self._open.append(element)
+        self._open_names[name] += 1
+        self.tokens.append(element.start_tag)
+
+    def end(self, name: str) -> None:
+        """Close the innermost element of that name, if there is one, and all inside it."""
+        if self._pieces:
+            self._end_block()
+        self._in_link = False
+        before = self._open_names[name]
+        while before and self._open_names[name] == before:
+            element = self._open.pop()
+            self._open_names[element.name] -= 1
+            self.tokens.append(element.end_tag)
+
+    def inline(self, name: str, attributes: str) -> None:
+        if name in ("a", "/a"):
+            self._in_link = "href" in attributes.lower()
+        elif name == "hr" or name == "br" and self._after_break:
             self._end_block()
         elif name == "br":
             self._pieces.append(" ")
             self._after_break = True
 
     def finish(self) -> list[Token]:
-        while len(self._open) > 1:
-            self._close()
         self._end_block()
+        while len(self._open) > 1:
+            self.end(self._open[-1].name)
         return self.tokens
 
-    def _start(self, name: str, attributes: str) -> None:
-        self._end_block()
-        while self._open[-1].name == "p" or self._open[-1].name in _IMPLIED_ENDS.get(name, ()):
-            self._close()
-        element = _child(self._open[-1], name, attributes)
-        self._open.append(element)
-        self._open_names[name] += 1
-        self.tokens.append(Token(element.role, element))
-
-    def _close(self) -> str:
-        self._end_block()
-        element = self._open.pop()
-        self._open_names[element.name] -= 1
-        self._in_link = False
-        self.tokens.append(Token(~element.role, element))
-        return element.name
-
     def _end_block(self) -> None:
-        if self._pieces:
-            text, element = " ".join("".join(self._pieces).split()), self._open[-1]
-            if text:
-                self.tokens.append(Token(_role(element, text), element, text, self._link_chars))
-            self._pieces, self._link_chars = [], 0
+        text, element = "".join(self._pieces).strip(), self._open[-1]
+        # All white space but the plain space counts as unprintable.
+        if "  " in text or not text.isprintable():
+            text = " ".join(text.split())
+        if text:
+            is_running = self._link_chars <= element.link_allowance * len(text)
+            self.tokens.append(Token(_role(element, text), element, text, is_running))
+        self._pieces, self._link_chars = [], 0
 
 
 def tokenize(html: str) -> list[Token]:
@@ -183,8 +203,13 @@ def tokenize(html: str) -> list[Token]:
     parts = _MARKUP.split(html)
     reader.text(parts[0])
     for name, attributes, following in zip(parts[2::4], parts[3::4], parts[4::4]):
-        if name:
-            reader.tag(name.lower(), attributes)
+        name = name and name.lower()
+        if name in _BLOCK_TAGS:
+            reader.start(name, attributes)
+        elif name in _END_TAGS:
+            reader.end(name[1:])
+        elif name:
+            reader.inline(name, attributes)
         if following:
             reader.text(following)
     return reader.finish()
