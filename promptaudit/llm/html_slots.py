@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
-from promptaudit.llm.html_tokens import PROSE_TAGS, Element, Token
+from promptaudit.llm.html_tokens import LAYOUT_TAGS, PARAGRAPH_CHARS, PROSE_TAGS, Element, Token
 
 # Text in records that repeat on a page, such as comments and teasers, counts this much.
 RECORD_WEIGHT = 0.1
@@ -81,16 +81,17 @@ def main_blocks(tokens: Sequence[Token], template: Template) -> list[str]:
     if not weights or titled and titled.isdisjoint(weights):
         # If a site's pages all show the same article, it has become part of the template.
         return main_blocks(tokens, {}) if template else []
-    at_headline = {own.region for pair in pairwise(running) if pair[0].name == "h1" for own in pair}
+    body = [own for own in running if own.name == "h1" or not own.in_lead]
+    at_headline = {own.region for pair in pairwise(body) if pair[0].name == "h1" for own in pair}
 
     def rank(region: int) -> tuple[bool, float]:
         weight = template[region].weight if region in template else weights[region]
         return region in titled, weight * HEADLINE_WEIGHT ** (region in at_headline)
 
     region = max(weights, key=rank)
-    headline: list[Token] = []
+    before: list[Token] = []
     instances: list[list[Token]] = [[]]
-    inside, edges = region == 0, {region, ~region}
+    inside, has_begun, edges = region == 0, False, {region, ~region}
     for token in tokens:
         if token.role in edges:
             inside = token.role == region
@@ -100,28 +101,65 @@ def main_blocks(tokens: Sequence[Token], template: Template) -> list[str]:
         elif token.is_running and token.role not in template:
             if inside:
                 instances[-1].append(token)
-            elif token.element.name == "h1" and not any(instances):
-                headline = [token]
-    blocks = _without_insets(_fuller_instances(instances, region), region)
-    if any(block.element.name == "h1" for block in blocks):
-        headline = []
-    return [block.text for block in headline + blocks]
+                has_begun = True
+            elif not has_begun:
+                before.append(token)
+    blocks = _without_comments(_fuller_instances(instances, region), template, region)
+    opening = [] if _has_headline(blocks) else _opening(before)
+    return [block.text for block in opening + _without_insets(blocks, region)]
+
+
+def _has_headline(blocks: list[Token]) -> bool:
+    return any(block.element.name == "h1" for block in blocks)
+
+
+def _opening(before: list[Token]) -> list[Token]:
+    """The headline and the lead, among the slots that precede the article's body."""
+    headlines = [at for at, block in enumerate(before) if block.element.name == "h1"]
+    if not headlines:
+        return [block for block in before[-1:] if block.element.name == "h2"]
+    headline, *rest = before[headlines[-1] :]
+    return [headline, *(block for block in rest if block.element.in_lead)]
 
 
 def _fuller_instances(instances: list[list[Token]], region: int) -> list[Token]:
-    """The blocks of those elements of a repeated region that are likely parts of the article."""
+    """The blocks of those elements of a repeated region that are likely parts of the article.
+
+    It starts with the element that holds the headline. It also ends there if that element is an
+    `article`, or is the fullest and no mere `section`.
+    """
     own = [[block for block in blocks if block.element.region == region] for blocks in instances]
     sizes = [sum(len(block.text) for block in blocks) for blocks in own]
     are_paragraphs = all(len(blocks) <= 1 for blocks in own)
     least = 0 if are_paragraphs else SIBLING_SHARE * max(sizes)
+    titled = [at for at, blocks in enumerate(own) if len(blocks) > 1 and _has_headline(blocks)]
+    first = titled[0] if len(titled) == 1 else 0
+    if len(titled) == 1:
+        headline = next(block.element for block in own[first] if block.element.name == "h1")
+        if headline.in_article or sizes[first] == max(sizes) and headline.parent.name != "section":
+            return instances[first]
     return [
         block
-        for blocks, direct, size in zip(instances, own, sizes)
+        for blocks, direct, size in zip(instances[first:], own[first:], sizes[first:])
         if size >= least or any(block.element.name in ("h1", "h2") for block in direct)
         for block in blocks
     ]
 
 
+def _without_comments(blocks: list[Token], template: Template, region: int) -> list[Token]:
+    """Records of the template that follow all paragraphs and open with a byline are comments."""
+    has_paragraph = False
+    for at, (byline, block) in enumerate(pairwise(blocks)):
+        has_paragraph = has_paragraph or byline.element.name == "p"
+        is_byline = byline.element.name in LAYOUT_TAGS and len(byline.text) < PARAGRAPH_CHARS
+        if has_paragraph and is_byline and block.element.name == "p":
+            record = block.element.parent.role
+            if record != region and record in template and template[record].is_record:
+                inside = [record in other.element.lineage() for other in blocks]
+                return blocks[:at] if all(inside[at:]) and not any(inside[:at]) else blocks
+    return blocks
+
+
 def _without_insets(blocks: list[Token], region: int) -> list[Token]:
     """In an article of paragraphs, bare text in a named box is a byline, advert or the like."""
 

@@ -7,7 +7,8 @@ same tag or text in two places of a layout counts as two tokens. Malformed marku
 import math
 import re
 from collections import defaultdict
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from enum import IntEnum
 from functools import cached_property, lru_cache
 from html import unescape
@@ -34,6 +35,13 @@ FURNITURE_WORDS = frozenset(
     "notice popup promo related replies share sidebar social sponsor sponsored subscribe".split()
 )
 
+# Words by which they name the article itself, and the paragraph that introduces it.
+CONTENT_WORDS = frozenset("article content entry post story".split())
+LEAD_WORDS = frozenset("abstract intro lead lede standfirst".split())
+
+# A paragraph is at least this long, and a byline or a tagline shorter.
+PARAGRAPH_CHARS = 80
+
 # Which open elements a start tag ends without an end tag; any block also ends a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -58,6 +66,8 @@ _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)
 _HIDDEN = re.compile(r"""(?:^|["'])\s+hidden\b|display\s*:\s*none""", re.IGNORECASE)
 _STATE_NAME = re.compile(r"\b(?:has|with|no|tag|category)-\S+|\d+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Eight significant digits already lie beyond the last code point.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Zone(IntEnum):
@@ -79,8 +89,18 @@ class Element:
     role: int
     zone: Zone
     region: int
-    in_article: bool
+    in_article: bool = False
+    in_content: bool = False
+    in_lead: bool = False
     is_named: bool = False
+    parent: "Element | None" = field(default=None, repr=False)
+
+    def lineage(self) -> Iterator[int]:
+        """The roles of this element and of those around it, from the inside out."""
+        element = self
+        while element:
+            yield element.role
+            element = element.parent
 
     @cached_property
     def start_tag(self) -> "Token":
@@ -107,7 +127,7 @@ class Token(NamedTuple):
     is_running: bool = False
 
 
-_ROOT = Element("", 0, Zone.CONTENT, 0, False)
+_ROOT = Element("", 0, Zone.CONTENT, 0)
 
 
 def _role(parent: Element, spelling: str) -> int:
@@ -115,24 +135,40 @@ def _role(parent: Element, spelling: str) -> int:
 
 
 @lru_cache(maxsize=1 << 14)
-def _child(parent: Element, name: str, attributes: str) -> Element:
+def _child(parent: Element, name: str, attributes: str, wrappers: frozenset[int]) -> Element:
     naming = "" if name in ("html", "body") else " ".join(_NAMING.findall(attributes))
     words = [word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub(" ", naming))]
+    role = _role(parent, " ".join([f"<{name}", *words]))
+    in_content = parent.in_content or name == "main" or not CONTENT_WORDS.isdisjoint([name, *words])
+    # An article inside another is a comment on it, or a teaser.
+    is_beside = not FURNITURE_WORDS.isdisjoint(words) or name == "article" and parent.in_article
     zone = Zone.CONTENT if name == "main" else parent.zone
-    if name in FURNITURE_TAGS or FURNITURE_WORDS.intersection(words) or _HIDDEN.search(attributes):
+    if role in wrappers and (name == "form" or is_beside and name in LAYOUT_TAGS):
+        zone = Zone.FURNITURE if _HIDDEN.search(attributes) else zone
+    elif name in FURNITURE_TAGS or is_beside or _HIDDEN.search(attributes):
         zone = Zone.FURNITURE
     elif name == "header" or "header" in words:
-        zone = max(zone, Zone.HEADER if parent.in_article else Zone.FURNITURE)
-    role = _role(parent, " ".join([f"<{name}", *words]))
+        zone = max(zone, Zone.HEADER if in_content else Zone.FURNITURE)
     region = parent.region
     if not parent.in_article:
         region = role if name not in PROSE_TAGS else parent.role if parent.name == "td" else region
-    return Element(name, role, zone, region, parent.in_article or name == "article", bool(naming))
+    in_article = parent.in_article or name == "article"
+    in_lead = parent.in_lead or not LEAD_WORDS.isdisjoint(words)
+    return Element(name, role, zone, region, in_article, in_content, in_lead, bool(naming), parent)
+
+
+def _decoded(raw: str) -> str:
+    try:
+        return unescape(raw)
+    except ValueError:
+        # Python refuses to read a number of thousands of digits.
+        return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw))
 
 
 class _Reader:
-    def __init__(self):
+    def __init__(self, wrappers: frozenset[int]):
         self.tokens: list[Token] = []
+        self._wrappers = wrappers
         self._open = [_ROOT]
         self._open_names: dict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
@@ -140,7 +176,7 @@ class _Reader:
         self._link_chars = 0
 
     def text(self, raw: str) -> None:
-        self._pieces.append(unescape(raw) if "&" in raw else raw)
+        self._pieces.append(_decoded(raw) if "&" in raw else raw)
         if self._after_break:
             self._after_break = raw.isspace()
         if self._in_link:
@@ -151,7 +187,7 @@ class _Reader:
             self._end_block()
         while self._open[-1].name == "p" or self._open[-1].name in _IMPLIED_ENDS.get(name, ()):
             self.end(self._open[-1].name)
-        element = _child(self._open[-1], name, attributes)
+        element = _child(self._open[-1], name, attributes, self._wrappers)
         self._open.append(element)
         self._open_names[name] += 1
         self.tokens.append(element.start_tag)
@@ -199,7 +235,32 @@ def tokenize(html: str) -> list[Token]:
     In text, character references are decoded and white space is one space, never at either end.
     One `br` is a space, and two in a row end a block.
     """
-    reader = _Reader()
+    tokens = _read(html, frozenset())
+    wrappers = _wrappers(tokens)
+    return _read(html, wrappers) if wrappers else tokens
+
+
+def _wrappers(tokens: list[Token]) -> frozenset[int]:
+    """On a page that seems to be all furniture, the elements around a headline and its text.
+
+    Some sites put the whole page in a form, or name its layout after the sidebar that it has.
+    """
+    wrappers: set[int] = set()
+    headline = None
+    for _, element, text, is_running in tokens:
+        if element.name == "h1" and text:
+            headline = element
+        elif element.name == "p" and len(text) >= PARAGRAPH_CHARS:
+            if is_running:
+                return frozenset()
+            if headline:
+                wrappers |= set(headline.lineage()).intersection(element.lineage())
+            headline = None
+    return frozenset(wrappers)
+
+
+def _read(html: str, wrappers: frozenset[int]) -> list[Token]:
+    reader = _Reader(wrappers)
     parts = _MARKUP.split(html)
     reader.text(parts[0])
     for name, attributes, following in zip(parts[2::4], parts[3::4], parts[4::4]):

@@ -13,6 +13,7 @@ from promptaudit.llm.html_slots import main_blocks
 from promptaudit.llm.html_tokens import tokenize
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import prose, sample_rows, table, with_clashing_columns
+from tests.llm.layouts import LAYOUTS, laid_out_page
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -56,6 +57,13 @@ def test_the_template_alone_tells_the_article_from_notices_adverts_and_comments(
     assert all(main_blocks(tokenize(html), {}) != blocks for html, blocks in site)
 
 
+def test_sites_of_many_layouts_yield_exactly_their_articles(spark):
+    sites = {f"//{name}.test/{n}": laid_out_page(name, n) for name in LAYOUTS for n in range(20)}
+    pages = table(spark, PAGES, [(n, url, sites[url][0]) for n, url in enumerate(sites)])
+    found = {row.url: row.text.split("\n\n") for row in extract(pages).collect()}
+    assert found == {url: blocks for url, (_, blocks) in sites.items()}
+
+
 def test_classes_that_change_order_or_cross_another_are_no_template(spark):
     def page(number):
         pair = ["<h2></h2>", "<h3></h3>"][:: 1 if number % 4 else -1] if number % 2 == 0 else []
@@ -84,6 +92,9 @@ def test_classes_that_change_order_or_cross_another_are_no_template(spark):
         ("<main><div>A paragraph</div><div>B</div></main>", ["A paragraph", "B"]),
         ("<h1>A</h1><div class=x><p>Short</div><div class=y><p>Much longer</div>", ["A", "Short"]),
         ("<table><tr><td><p>no<td><p>Long enough<br> <br>B</table>no", ["Long enough", "B"]),
+        (f"<div class=masthead><h1>Site</h1><p>Motto</div><footer><p>{'no ' * 40}", []),
+        (f"<aside><h1>Elsewhere</h1><p>{'no ' * 40}</aside>", []),
+        pytest.param(f"&#{'1' * 5000};&#{'0' * 5000}65;", ["\ufffdA"], id="long references"),
         pytest.param("<div>" * 20_000 + "deep" + "</span></ul>" * 20_000, ["deep"], id="deep"),
     ],
 )
