@@ -19,6 +19,7 @@ from promptaudit.llm.corpus import or_empty
 from promptaudit.llm.expressions import with_fields
 from promptaudit.llm.tokens import LosslessEncoder, vocabulary_file
 from promptaudit.operators.lookup import as_lookup
+from promptaudit.sources.scratch import materialize
 
 PART_TURNS = 512
 
@@ -46,11 +47,14 @@ def format_conversations(
 
     Reads `conv_id`, `turn`, `role` and `text`. The mask covers the assistant's texts, and with
     `learn_to_stop` also the id that ends each. A conversation is one row, unless its turn numbers
-    cross a multiple of `part_turns`; its parts then concatenate to the same ids and mask.
+    cross a multiple of `part_turns` or it has more rows than that; its parts then concatenate to
+    the same ids and mask. No part holds more than `part_turns` rows, whatever their numbers.
 
     A null text or role is empty, and null turns come last. Rows with the same turn are all kept,
     ordered by role and text. Rows with a null `conv_id` form one conversation.
     """
+    if part_turns < 1:
+        raise ValueError("part_turns must be at least 1")
     shared = turns.sparkSession.sparkContext.broadcast(template)
 
     def assemble(conversations: pa.Array, begins: pa.Array) -> Columns:
@@ -69,7 +73,8 @@ def format_conversations(
         F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
-    ).withColumn("part", F.expr(f"turn div {part_turns:d}"))
+    )
+    rows = _in_parts(rows, part_turns)
     divided = (
         rows.groupBy(F.col("conv_id").alias("divided_id"))
         .agg(F.min("part").alias("first_part"), F.max("part").alias("last_part"))
@@ -87,6 +92,25 @@ def format_conversations(
     return parts.select("conv_id", "part", is_whole.alias("is_whole"), assembled)
 
 
+def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Add a `part` that rises with the turns of a conversation and holds `part_turns` at most.
+
+    Turn numbers alone settle that unless they repeat. A conversation in which they repeat too often
+    is numbered anew by a sort over many tasks, with a salt that spreads even identical rows.
+    """
+    part = F.expr(f"turn div {part_turns:d}")
+    sizes = rows.groupBy(F.col("conv_id").alias("crowded_id"), part).count()
+    crowded = as_lookup(sizes.filter(F.col("count") > part_turns).select("crowded_id"))
+    if not crowded.isEmpty():
+        is_crowded = F.col("conv_id").eqNullSafe(F.col("crowded_id"))
+        serial = F.monotonically_increasing_id()
+        salted = materialize(rows.join(crowded, is_crowded, "left_semi").withColumn("salt", serial))
+        ordered = salted.orderBy("conv_id", "turn", "role", "text", "salt").drop("salt")
+        renumbered = materialize(ordered.withColumn("turn", serial))
+        rows = rows.join(crowded, is_crowded, "left_anti").unionByName(renumbered)
+    return rows.withColumn("part", part)
+
+
 def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     """Add the `turns` and the `loss_text`, decoded from `input_ids` and `loss_mask` alone."""
     shared = formatted.sparkSession.sparkContext.broadcast(template)

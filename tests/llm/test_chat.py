@@ -81,6 +81,20 @@ def test_odd_rows(spark, template):
     assert_same_rows(found.select(found.columns[:5]), map(digests, expected, expected.values()))
 
 
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_rows_that_share_a_turn_number_are_divided_too(spark, as_if_huge, template, conv_id):
+    tied = [("assistant", "again")] * 300 + [("user", f"take {n:03d}") for n in range(300)]
+    rows = [(conv_id, 6, "system", "end"), *((conv_id, 5, *turn) for turn in reversed(tied))]
+    turns = table(spark, TURNS, [*rows, (conv_id, 4, "user", "start"), (2, 0, "user", "Hi")])
+    formatted = chat.format_conversations(turns, template, part_turns=16)
+    parts = chat.read_back(formatted, template).collect()
+    assert max(len(part.turns) for part in parts) == 16
+    assert sum(part.formatted.startswith("<s>") for part in parts) == 2
+    expected = {conv_id: [("user", "start"), *tied, ("system", "end")], 2: [("user", "Hi")]}
+    found = chat.conversation_digests(formatted, template)
+    assert_same_rows(found.select(found.columns[:5]), map(digests, expected, expected.values()))
+
+
 def test_an_empty_table_gives_no_rows(spark, template):
     formatted = chat.format_conversations(table(spark, TURNS, []), template)
     assert chat.conversation_digests(formatted, template).collect() == []
