@@ -17,7 +17,12 @@ from promptaudit.llm.blocks import Columns, map_blocks, per_row
 from promptaudit.llm.corpus import or_empty, read_corpus_table
 from promptaudit.llm.expressions import with_fields
 from promptaudit.llm.ordinal import OrdinalModel, fit_ordinal
-from promptaudit.llm.word_features import LENGTH_FEATURES, feature_lists, find_features
+from promptaudit.llm.word_features import (
+    LENGTH_FEATURES,
+    STEM_LETTERS,
+    feature_lists,
+    find_features,
+)
 from promptaudit.llm.words import shingle_sets
 from promptaudit.llm.workspace import workspace
 from promptaudit.operators.lookup import as_lookup
@@ -26,6 +31,9 @@ SAMPLE_ROWS = 20_000
 MAX_CUES = 2_000
 LASSO = 0.1
 
+# The log-likelihood ratio that a feature unrelated to the labels reaches once in a thousand times.
+MIN_EVIDENCE = 5.4
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -123,7 +131,11 @@ def _sample(documents: DataFrame, labels: DataFrame, grade: str, sample_rows: in
 
 
 def _select_cues(sample: DataFrame, max_cues: int) -> list[str]:
-    """The features whose documents are most surely more often toxic than documents in general."""
+    """The features whose documents are most surely more often toxic than documents in general.
+
+    Of a word and its stems that occur in just the same documents, only the longest is a cue. The
+    others would split its weight, and lend their part to harmless words that start alike.
+    """
     is_toxic = F.col("grade") > 0
     usual = sample.agg(F.avg(is_toxic.cast("int"))).first()[0]
     if usual in (None, 0, 1):
@@ -132,11 +144,13 @@ def _select_cues(sample: DataFrame, max_cues: int) -> list[str]:
     def count(block: pa.RecordBatch) -> Columns:
         names, text, found = find_features(block["text"])
         toxic = block["grade"].to_numpy()[text] > 0
+        marks = block["draw"].to_numpy()[text] & 0xFFFFFFFF
         present = np.flatnonzero(np.bincount(found))
         return {
             "feature": names.take(present),
             "toxic": np.bincount(found[toxic], minlength=len(names))[present],
             "harmless": np.bincount(found[~toxic], minlength=len(names))[present],
+            "holders": np.bincount(found, marks)[present].astype(np.int64),
         }
 
     toxic, harmless = F.col("toxic"), F.col("harmless")
@@ -144,13 +158,16 @@ def _select_cues(sample: DataFrame, max_cues: int) -> list[str]:
     def surprise(observed: Column, share: float) -> Column:
         return F.zeroifnull(observed * F.log(observed / (share * (toxic + harmless))))
 
+    evidence = surprise(toxic, usual) + surprise(harmless, 1 - usual)
     ranked = (
-        map_blocks(sample, count, "feature string, toxic bigint, harmless bigint")
+        map_blocks(sample, count, "feature string, toxic bigint, harmless bigint, holders bigint")
         .filter(~F.col("feature").isin(*LENGTH_FEATURES))
         .groupBy("feature")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(harmless).alias("harmless"))
-        .filter((toxic > 1) & (toxic > usual * (toxic + harmless)))
-        .orderBy(F.desc(surprise(toxic, usual) + surprise(harmless, 1 - usual)), "feature")
+        .agg(*(F.sum(name).alias(name) for name in ("toxic", "harmless", "holders")))
+        .filter((toxic > 1) & (toxic > usual * (toxic + harmless)) & (evidence > MIN_EVIDENCE))
+        .groupBy(F.substring("feature", 1, min(STEM_LETTERS)), "toxic", "harmless", "holders")
+        .agg(F.max_by("feature", F.struct(F.length("feature"), "feature")).alias("feature"))
+        .orderBy(F.desc(evidence), "feature")
     )
     return [row.feature for row in ranked.limit(max_cues).collect()]
 

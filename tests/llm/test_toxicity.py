@@ -67,6 +67,16 @@ def test_given_grades_and_odd_rows(spark):
     assert_extras_untouched(kept, "toxic")
 
 
+def test_a_harmless_word_that_starts_like_an_insult_is_no_cue(spark):
+    texts = {n: prose(n, 30) + " disgusting" * (n % 5 == 0) for n in range(100)}
+    labels = table(spark, "doc_id bigint, toxic int", [(n, int(n % 5 == 0)) for n in texts])
+    model = train_toxicity_model(documents(spark, texts), labels)
+    assert [cue for cue in model.cues if cue.startswith("dis")] == ["disgusting"]
+    rows = with_toxicity(documents(spark, {1: "A disguise", 2: "A mask", 3: "Disgusting"}), model)
+    alike, unlike, insult = rows.orderBy("doc_id").collect()
+    assert alike.p_toxic == unlike.p_toxic < 0.1 and insult.toxic
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity_model(documents(spark, []), table(spark, "doc_id bigint, toxic int", []))
     assert with_toxicity(documents(spark, {1: "a"}), model).collect() == [(1, "a", False, 0, 0, 0)]
