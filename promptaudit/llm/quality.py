@@ -1,5 +1,6 @@
 """Line-first cleaning: remove the lines that fail a rule, then reject texts that lose too much."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -66,8 +67,13 @@ _RESULT_DDL = """
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits for lines, and then those for whole texts."""
+    """The phrases and limits for lines, and then the limits for whole texts.
 
+    Phrases are plain text and match in any case. Extend the English defaults for other languages.
+    """
+
+    menu_entries: Sequence[str] = MENU_ENTRIES
+    notice_phrases: Sequence[str] = NOTICE_PHRASES
     min_paragraph_words: int = 20
     max_marks_per_word: float = 0.5
     max_words_per_menu_entry: int = 4
@@ -138,6 +144,12 @@ def _matches(lines: pa.Array, pattern: str) -> np.ndarray:
     return found.to_numpy(zero_copy_only=False)
 
 
+def _any_phrase(phrases: Sequence[str]) -> str:
+    """A pattern for any of the phrases, taken literally. Without phrases it matches nothing."""
+    literals = ("".join(rf"\x{{{ord(char):x}}}" for char in phrase) for phrase in phrases if phrase)
+    return "|".join(literals) or r"[^\s\S]"
+
+
 def _count_ascii(strings: pa.Array, characters: str) -> np.ndarray:
     data, bounds = bytes_of(strings)
     wanted = np.isin(np.arange(256), list(characters.encode()))
@@ -157,12 +169,13 @@ def _fails_navigation(lines: pa.Array, words: Words, rules: QualityRules) -> np.
     separators = pc.count_substring_regex(lines, MENU_SEPARATOR).to_numpy()
     entry_words = (np.diff(words.bounds) - separators) / (separators + 1)
     is_menu = (separators >= 2) & (entry_words <= rules.max_words_per_menu_entry)
-    return is_menu | _matches(lines, rf"^\PL*({'|'.join(MENU_ENTRIES)})\PL*$")
+    return is_menu | _matches(lines, rf"^\PL*({_any_phrase(rules.menu_entries)})\PL*$")
 
 
 def _fails_boilerplate(lines: pa.Array, words: Words, rules: QualityRules) -> np.ndarray:
     counts = np.diff(words.bounds)
-    is_notice = (counts <= rules.max_notice_words) & _matches(lines, "|".join(NOTICE_PHRASES))
+    has_phrase = _matches(lines, _any_phrase(rules.notice_phrases))
+    is_notice = has_phrase & (counts <= rules.max_notice_words)
     stutters = sums(~run_starts(words.ids, owners(words.bounds)), words.bounds)
     return is_notice | (stutters > rules.max_stutter_share * counts)
 

@@ -2,7 +2,7 @@
 
 import random
 
-from promptaudit.llm.quality import query_quality_verdicts, with_quality
+from promptaudit.llm.quality import QualityRules, query_quality_verdicts, with_quality
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import (
@@ -49,6 +49,15 @@ def test_each_kind_of_bad_line_goes_and_the_prose_stays(spark):
         assert row.kept and row[f"n_{rule}_lines"] == len(lines)
 
 
+def test_phrases_can_be_replaced_and_are_taken_literally(spark):
+    lines = ["Read more...", "ZURÜCK.", "Alle Rechte (c) vorbehalten.", "Alle Rechte c bleiben."]
+    given = documents(spark, {1: "\n".join(lines)})
+    german = QualityRules(menu_entries=["zurück"], notice_phrases=["rechte (c)"])
+    assert with_quality(given, german).first().clean_text.splitlines() == [lines[0], lines[3]]
+    none = QualityRules(menu_entries=[], notice_phrases=[""])
+    assert with_quality(given, none).first().clean_text.splitlines() == lines
+
+
 def test_odd_rows_and_the_limit_of_loss(spark):
     half_lost = f"{prose(1, 15)}.\n{prose(2, 15)}x"
     cases = [
