@@ -25,6 +25,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Spark's default is a task for each day folder, which costs more than listing that folder.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -33,7 +36,10 @@ def build_session(
     builder = SparkSession.builder.appName("promptaudit")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -40,16 +40,19 @@ def new_departments(sightings: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def new_users(sightings: DataFrame, known: DataFrame, department_keys: DataFrame) -> DataFrame:
-    """Likewise for users, each at home in the department of their lowest log id."""
+def numbered_users(sightings: DataFrame, known: DataFrame) -> DataFrame:
+    """The users that `known` lacks, numbered likewise, with the department of their lowest id."""
     homes = sightings.groupBy("username").agg(
         F.min_by("department_name", "first_id").alias("department_name")
     )
     unseen = homes.join(known, "username", "left_anti")
-    return (
-        with_serial(unseen, ["username"], "user_id", _highest(known, "user_id"))
-        .join(department_keys, "department_name")
-        .select("user_id", "username", "department_id", F.lit(UNKNOWN_ROLE).alias("user_role"))
+    return with_serial(unseen, ["username"], "user_id", _highest(known, "user_id"))
+
+
+def new_users(numbered: DataFrame, department_keys: DataFrame) -> DataFrame:
+    """Dimension rows for `numbered_users`, each at home in the department that they came with."""
+    return numbered.join(department_keys, "department_name").select(
+        "user_id", "username", "department_id", F.lit(UNKNOWN_ROLE).alias("user_role")
     )
 
 
@@ -100,7 +103,8 @@ def _fresh_users(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The user dimension of a star built from these rows alone, and its department keys."""
     spark, sightings = rows.sparkSession, first_sightings(rows)
     department_keys = keys_of_departments(new_departments(sightings, DEPARTMENTS.empty(spark)))
-    return new_users(sightings, USERS.empty(spark), department_keys), department_keys
+    numbered = numbered_users(sightings, USERS.empty(spark))
+    return new_users(numbered, department_keys), department_keys
 
 
 def query_build_departments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,29 +93,40 @@ def replace_star(star: Store, export: DataFrame, own_export: bool = False) -> Da
             return mark_duplicates(lines, table, table.id_column if own_export else "line_id")
 
         checked = run_together(star.spark, [partial(check_alone, table) for table in STAR_TABLES])
-        judged = []
+        stored, judged = {}, {}
         for table, lines in zip(STAR_TABLES, checked):
-            lines = mark_orphans(lines, {parent: star.read(parent) for parent in PARENTS[table]})
-            star.append(table, accepted(lines))
-            row_id = F.col(table.id_column).alias("row_id")
-            judged.append(lines.select(*LINE_ORIGIN, "outcome", row_id))
-        outcomes = publish(union_all(judged), f"{folder}/outcomes")
-
-        account = (
-            outcomes.fillna({"outcome": LOADED})
-            .groupBy("target_table", "outcome")
-            .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
-        )
-        records = rejected(outcomes).join(export.select("line_id", "line_text"), "line_id")
-        stored_account, _ = run_together(
+            lines = mark_orphans(lines, {parent: stored[parent] for parent in PARENTS[table]})
+            verdicts = lines.select(*LINE_ORIGIN, "outcome", F.col(table.id_column).alias("row_id"))
+            stored[table], judged[table] = run_together(
+                star.spark,
+                [
+                    partial(star.append, table, accepted(lines)),
+                    partial(publish, verdicts, f"{folder}/{table.name}-outcomes"),
+                ],
+            )
+        outcomes = union_all(judged.values())
+        account, _ = run_together(
             star.spark,
             [
-                partial(star.replace, LINE_ACCOUNT, account),
-                partial(star.replace, REJECTED_RECORDS, records),
+                lambda: star.replace(LINE_ACCOUNT, _line_account(outcomes)),
+                lambda: star.replace(REJECTED_RECORDS, _rejected_records(outcomes, export)),
             ],
         )
     star.commit()
-    return stored_account
+    return account
+
+
+def _line_account(outcomes: DataFrame) -> DataFrame:
+    return (
+        outcomes.fillna({"outcome": LOADED})
+        .groupBy("target_table", "outcome")
+        .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
+    )
+
+
+def _rejected_records(outcomes: DataFrame, export: DataFrame) -> DataFrame:
+    """Rejected lines are usually few, and then fetch their texts without a shuffle of all texts."""
+    return export.select("line_id", "line_text").join(as_lookup(rejected(outcomes)), "line_id")
 
 
 def load_star_csv(spark: SparkSession, export_dir: str, star_dir: str) -> DataFrame:

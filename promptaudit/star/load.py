@@ -44,9 +44,15 @@ def _stored(parsed: DataFrame) -> tuple[DataFrame, int | None]:
 def add_dimensions(star: Store, rows: DataFrame) -> DataFrame:
     """Append the unseen departments and users of usable rows. Returns the rows as events."""
     sightings = build.first_sightings(rows)
-    star.append(DEPARTMENTS, build.new_departments(sightings, star.read(DEPARTMENTS)))
-    department_keys = build.keys_of_departments(star.read(DEPARTMENTS))
-    star.append(USERS, build.new_users(sightings, star.read(USERS), department_keys))
+
+    def add_departments() -> DataFrame:
+        star.append(DEPARTMENTS, build.new_departments(sightings, star.read(DEPARTMENTS)))
+        return build.keys_of_departments(star.read(DEPARTMENTS))
+
+    department_keys, numbered = run_together(
+        star.spark, [add_departments, lambda: build.numbered_users(sightings, star.read(USERS))]
+    )
+    star.append(USERS, build.new_users(numbered, department_keys))
     return build.new_events(rows, build.keys_of_users(star.read(USERS)), department_keys)
 
 

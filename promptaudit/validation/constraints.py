@@ -1,6 +1,6 @@
 """The constraints that a database would enforce on the star, checked before a load commits."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptaudit.operators.frames import union_all
@@ -31,27 +31,23 @@ def constraint_violations(star: Store) -> DataFrame:
         .groupBy("column", "id", "name")
         .agg(*(F.count_if(F.col("table") == n).alias(t.name) for n, t in enumerate(STAR_TABLES)))
     )
-    is_null = F.isnull("id") & F.isnull("name")
-
-    def check(table: Table, rule: str, column: str, breaks: Column) -> Column:
-        rows = F.when((F.col("column") == _COLUMNS.index(column)) & breaks, F.col(table.name))
-        return F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(rule).alias("rule"),
-            F.lit(column).alias("column_name"),
-            F.zeroifnull(F.sum(rows)).alias("violations"),
-        )
+    is_null = "(id is null and name is null)"
+
+    def check(table: Table, rule: str, column: str, breaks: str) -> str:
+        rows = f"if(`column` = {_COLUMNS.index(column)} and {breaks}, {table.name}, 0)"
+        names = f"'{table.name}' as table_name, '{rule}' as rule, '{column}' as column_name"
+        return f"struct({names}, coalesce(sum({rows}), 0) as violations)"
 
     checks = []
     for table in STAR_TABLES:
-        repeated = ~is_null & (F.col(table.name) > 1)
+        repeated = f"not {is_null} and {table.name} > 1"
         checks += [check(table, "not_null", name, is_null) for name in required_columns(table)]
         checks += [check(table, "unique", name, repeated) for name in unique_columns(table)]
         checks += [
-            check(table, "foreign_key", parent.id_column, ~is_null & (F.col(parent.name) == 0))
+            check(table, "foreign_key", parent.id_column, f"not {is_null} and {parent.name} = 0")
             for parent in PARENTS[table]
         ]
-    return values.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
+    return values.selectExpr(f"array({', '.join(checks)}) as checks").select(F.inline("checks"))
 
 
 def verify_star(star: Store) -> None:
