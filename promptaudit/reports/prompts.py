@@ -7,6 +7,7 @@ from promptaudit.functions.events import blocked_count, is_blocked, sums
 from promptaudit.functions.money import exact_product, ratio
 from promptaudit.functions.text import replace_all, unicode_regex
 from promptaudit.sources.schemas import REQUEST_LOGS
+from promptaudit.sources.scratch import materialize
 from promptaudit.sources.store import read_table
 
 OPENING_WORDS = 4
@@ -72,7 +73,7 @@ def frequent_prompts(log: DataFrame, min_share: float = FREQUENT_SHARE) -> DataF
     """The prompts that make up at least `min_share` of all: scripts, or answers worth caching.
 
     A fixed-size sketch over prompt hashes names the candidates and cannot miss a frequent one. A
-    second pass counts just those, so the long tail of one-off prompts is never shuffled.
+    second pass counts each of those and all others as one, so the long tail is never shuffled.
     """
     prompts = log.filter(F.isnotnull("original_input")).select(
         "original_input", F.xxhash64("original_input").alias("digest")
@@ -82,13 +83,12 @@ def frequent_prompts(log: DataFrame, min_share: float = FREQUENT_SHARE) -> DataF
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sketched = prompts.coalesce(max(partitions, spark.sparkContext.defaultParallelism))
     candidates = sketched.freqItems(["digest"], min_share / 2).collect()[0][0]
-    prompt_count = prompts.agg(F.count("*")).scalar()
-    return (
-        prompts.filter(F.col("digest").isin(candidates))
-        .groupBy("original_input")
-        .agg(F.count("*").alias("request_count"))
-        .filter(ratio(F.col("request_count"), prompt_count) >= min_share)
+    candidate = F.when(F.col("digest").isin(candidates), F.col("original_input"))
+    counts = materialize(
+        prompts.groupBy(candidate.alias("original_input")).agg(F.count("*").alias("request_count"))
     )
+    share = ratio(F.col("request_count"), counts.agg(F.sum("request_count")).scalar())
+    return counts.filter(F.isnotnull("original_input") & (share >= min_share))
 
 
 def query_repeated_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
