@@ -1,10 +1,10 @@
 """Live usage figures: exact ones by day, and ones by hour that close after a day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from promptaudit.functions.events import blocked_count, is_cleared
+from promptaudit.functions.events import blocked_count, is_cleared, sums
 from promptaudit.functions.times import as_instant, as_wall_clock
 from promptaudit.reports.usage import in_cents
 from promptaudit.sources.following import record_unseen
@@ -12,13 +12,16 @@ from promptaudit.sources.schemas import AUDIT_EVENTS, Table
 from promptaudit.sources.store import Store
 from promptaudit.star.usage_summary import USAGE_SUMMARY, add_to_summary
 from promptaudit.streaming.replay import replay
-from promptaudit.streaming.runner import follow_tables, keep_aggregate, read_feed
+from promptaudit.streaming.runner import follow_tables, is_job_output, keep_aggregate, read_feed
 
 HOURLY_LATENESS = "24 hours"
 
 COUNTED_EVENTS = AUDIT_EVENTS.narrowed(
     "counted_events", "event_timestamp", "prompt_tokens", "response_tokens", "cost_usd"
 )
+COUNTED_DECISIONS = AUDIT_EVENTS.narrowed(
+    "counted_decisions", "event_timestamp", "routing_decision"
+)
 HOURLY_DECISIONS = Table(
     "hourly_decisions",
     {
@@ -51,23 +54,45 @@ def start_hourly_decisions(
 
     The watermark closes an hour a day after it ended, so the state is about 25 rows for good.
     Events that come later than that are not counted here, but are in the daily summary. A batch is
-    reduced to hourly counts as it is read, so it needs no size limit. The feed must be plain files.
+    reduced to hourly counts as it is read, so it needs no size limit.
+
+    A star that a job loads is followed load by load instead. Its rows have no order of arrival
+    for a watermark to go by, so no hour is closed and each event counts once, however late.
     """
+    if is_job_output(spark, feed_dir, [AUDIT_EVENTS]):
+        events = AUDIT_EVENTS.only(*COUNTED_DECISIONS.columns)
+        return follow_tables(spark, feed_dir, [events], out_dir, _add_to_hours, every)
     hours = (
         read_feed(spark, feed_dir, AUDIT_EVENTS)
         .select(as_instant(F.col("event_timestamp")).alias("instant"), "routing_decision")
         .withWatermark("instant", HOURLY_LATENESS)
         .groupBy(F.window("instant", "1 hour"))
-        .agg(
-            F.count("*").alias("total_requests"),
-            blocked_count(),
-            F.count_if(is_cleared()).alias("cleared_count"),
-        )
+        .agg(*_decision_counts())
         .withColumn("hour_start", as_wall_clock(F.col("window.start")))
     )
     return keep_aggregate(hours, out_dir, HOURLY_DECISIONS, every)
 
 
+def _decision_counts() -> list[Column]:
+    cleared_count = F.count_if(is_cleared()).alias("cleared_count")
+    return [F.count("*").alias("total_requests"), blocked_count(), cleared_count]
+
+
+def _add_to_hours(store: Store, batch: DataFrame) -> None:
+    """Add each unseen event to its hour. Only the hours that change are written."""
+    time = F.col("event_timestamp")
+    hour = F.timestamp_add("hour", F.hour(time), time.cast("date").cast("timestamp_ntz"))
+    events = record_unseen(store, COUNTED_DECISIONS, batch).filter(time.isNotNull())
+    added = events.groupBy(hour.alias("hour_start")).agg(*_decision_counts())
+    hours = (
+        added.withColumn("changed", F.lit(True))
+        .unionByName(store.read(HOURLY_DECISIONS), allowMissingColumns=True)
+        .groupBy("hour_start")
+        .agg(*sums(*added.columns[1:]), F.bool_or("changed").alias("changed"))
+    )
+    store.upsert(HOURLY_DECISIONS, hours.filter("changed"))
+
+
 def query_stream_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the events as a stream and return the daily usage that it leaves."""
     out_dir = replay(spark, data_dir, start_daily_usage, AUDIT_EVENTS)

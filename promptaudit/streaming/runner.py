@@ -41,6 +41,12 @@ def read_feed(spark: SparkSession, feed_dir: str, table: Table) -> DataFrame:
     return spark.readStream.schema(table.ddl).parquet(location)
 
 
+def is_job_output(spark: SparkSession, feed_dir: str, tables: Sequence[Table]) -> bool:
+    """Whether the feed's tables grow by committed loads, as opposed to by plain files."""
+    feed = Store(spark, feed_dir)
+    return feed.load_no > 1 and all(feed.has_loads(t) or not feed.parts(t) for t in tables)
+
+
 def follow_tables(
     spark: SparkSession,
     feed_dir: str,
@@ -66,8 +72,7 @@ def follow_tables(
         done = {**done, feed.follower_mark: last}
         _apply_in_slices(store, new, apply_batch, done)
 
-    feed = Store(spark, feed_dir)
-    if feed.load_no > 1 and all(feed.has_loads(t) or not feed.parts(t) for t in tables):
+    if is_job_output(spark, feed_dir, tables):
         return _start(_commit_numbers(spark, feed_dir), out_dir, from_loads, every)
     tagged = [read_feed(spark, feed_dir, t).select(F.struct("*").alias(t.name)) for t in tables]
     return _start(union_all(tagged, fill_missing=True), out_dir, from_files, every)

@@ -3,7 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
@@ -205,6 +205,21 @@ def test_a_size_limit_closes_no_hour_early(spark, tmp_path):
     assert read_table(spark, out, live_usage.HOURLY_DECISIONS).count() == 4
 
 
+def test_hourly_counts_follow_a_loaded_star(spark, as_if_huge, tmp_path):
+    log, star, out = folders(tmp_path, "log star out")
+    # The first hour does not exist in the session's time zone.
+    first = [
+        log_row(1, log_timestamp="2026-03-08 02:30:00", log_action="BLOCKED"),
+        log_row(2, log_timestamp="2026-03-20 00:00:00", log_action="CLEARED"),
+    ]
+    late = [log_row(3, log_timestamp="2026-03-08 02:59:59", log_action="CLEARED")]
+    for rows, load in ((first, load_star), (late, load_star_increment), ([], load_star)):
+        load(spark, write_tables(log, {REQUEST_LOGS: rows}), star)
+        live_usage.start_hourly_decisions(spark, star, out).awaitTermination()
+    expected = [(datetime(2026, 3, 8, 2), 2, 1, 1), (datetime(2026, 3, 20), 1, 0, 1)]
+    assert_same_rows(read_table(spark, out, live_usage.HOURLY_DECISIONS), expected)
+
+
 def test_a_stop_between_slices_loses_and_repeats_nothing(spark, sample_dir, shuffled_dir, tmp_path):
     start = partial(cost_alerts.start_cost_outliers, spark, shuffled_dir, str(tmp_path))
     with settings(spark, {BATCH_BYTES_SETTING: "100000"}), stopped_at_commit(2):
