@@ -6,6 +6,7 @@ and not the size of its partition.
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -13,7 +14,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +24,23 @@ BLOCK_BYTES = 2 << 20
 # Output columns by name, each an Arrow array, a numpy array or a list.
 Columns = Mapping[str, Any]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def block_sized_batches(spark: SparkSession) -> Iterator[None]:
+    """Make the enclosed actions send their rows to Python about one block at a time.
+
+    Spark's own batches hold tens of megabytes of text, of which the JVM keeps several copies
+    outside its heap, and the Python worker some more.
+    """
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, BLOCK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
 
 def _let_workers_import_the_package() -> None:
     """Add the package's folder to the workers' search path, so that a plain checkout runs too."""

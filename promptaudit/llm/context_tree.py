@@ -9,6 +9,9 @@ all depths, each with the posterior weight that the context ends there.
 A *gram* packs `depth` context bytes and the predicted byte into an integer, the latest byte
 lowest. A *node* has the same layout with its lowest byte a 1 followed by the bits already decided,
 so a node's parent is the node without its highest byte.
+
+All joins are merge joins. Spark would judge a side by its compressed files, where a gram takes
+a few bytes, and build a broadcast on the driver in which it takes hundreds, as eight decisions.
 """
 
 import math
@@ -52,8 +55,9 @@ def gram_code_lengths(counts: DataFrame, depth: int, save: Save) -> DataFrame:
         }
     )
     chance = F.when(F.col("bit") == 1, F.col("p_one")).otherwise(F.col("p_zero"))
+    mixed = _mix_downwards(_weigh_upwards(decisions, depth, save))
     return (
-        decisions.join(_mix_downwards(_weigh_upwards(decisions, depth, save)), "node")
+        decisions.join(mixed.hint("merge"), "node")
         .groupBy("key", "seen")
         .agg(F.sum(-F.log2(chance)).alias("bits"))
     )
@@ -95,7 +99,7 @@ def _mix_downwards(levels: list[DataFrame]) -> DataFrame:
         if depth == 0:
             above = level.withColumns({"p_zero": F.lit(0), "p_one": F.lit(0), "rest": F.lit(1)})
         else:
-            parents = mixed.withColumnRenamed("node", "parent")
+            parents = mixed.withColumnRenamed("node", "parent").hint("merge")
             above = level.withColumn("parent", _ancestor(depth - 1)).join(parents, "parent")
         weight = F.col("rest") * F.col("stop") / (F.col("zeros") + F.col("ones") + 1)
         mixed = above.select(

@@ -91,7 +91,9 @@ def sum_by_document(
         return (F.sum(part) / F.sum("copies")).alias(name)
 
     n_keys = F.max("n_keys").alias("n_keys")
-    return parts.join(tail, "key", "left").groupBy(*KEY).agg(n_keys, *map(total, scores))
+    # Judged by its compressed files, a large tail could pass for small and be broadcast too.
+    joined = parts.join(tail.hint("merge"), "key", "left")
+    return joined.groupBy(*KEY).agg(n_keys, *map(total, scores))
 
 
 def _head_threshold(table: DataFrame, head_keys: int) -> int:

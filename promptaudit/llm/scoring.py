@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from promptaudit.llm import context_tree
 from promptaudit.llm.arrays import as_lists, bytes_of
+from promptaudit.llm.blocks import block_sized_batches
 from promptaudit.llm.corpus import KEY, in_fold, join_facts, read_corpus_table
 from promptaudit.llm.key_scores import HEAD_KEYS, count_keys, sum_by_document
 from promptaudit.llm.words import split_words, word_lists
@@ -46,7 +47,8 @@ def code_lengths(
         spaced = pc.binary_join(as_lists(words, bounds), pa.scalar(" ", words.type))
         return context_tree.grams_of(*bytes_of(spaced), depth)
 
-    with workspace(documents.sparkSession, "context-tree") as save:
+    spark = documents.sparkSession
+    with block_sized_batches(spark), workspace(spark, "context-tree") as save:
         counts = save(count_keys(documents, is_training, grams))
         model = save(context_tree.gram_code_lengths(counts, depth, save))
         totals = materialize(sum_by_document(documents, grams, model, ["bits"], head_keys))
@@ -76,7 +78,8 @@ def unigram_scores(
         return with_ends, words.bounds + np.arange(len(words.bounds))
 
     is_known = F.col("trained") > 0
-    with workspace(documents.sparkSession, "unigrams") as save:
+    spark = documents.sparkSession
+    with block_sized_batches(spark), workspace(spark, "unigrams") as save:
         counts = save(count_keys(documents, is_training, tokens))
         size, kinds = counts.agg(F.zeroifnull(F.sum("trained")), F.count_if(is_known)).first()
         chance = (F.col("trained") + smoothing) / (size + smoothing * (kinds + 1))

@@ -8,8 +8,14 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
+from promptaudit.llm.arrays import bytes_of
+from promptaudit.llm.blocks import BLOCK_BYTES
+from promptaudit.llm.context_tree import gram_code_lengths, grams_of
 from promptaudit.llm.corpus import join_facts
+from promptaudit.llm.key_scores import count_keys, sum_by_document
 from promptaudit.llm.scoring import code_lengths, query_text_scores, unigram_scores
+from promptaudit.llm.workspace import workspace
+from tests.building import settings
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import (
@@ -22,6 +28,8 @@ from tests.llm.corpus import (
 TRAINING = [(1, "The cat\tsat"), *[(2, " the café sat\n")] * 2, (2, "cat"), (3, None)]
 HELD_OUT = [(10, "the cat"), (11, "THE dog É"), (12, ""), (None, "sat"), (None, "\0")]
 
+BROADCAST_SMALL_FILES = {"spark.sql.autoBroadcastJoinThreshold": "10m"}
+
 
 def with_code_length(rows, *arguments, **options):
     return join_facts(rows, code_lengths(rows, *arguments, **options))
@@ -54,6 +62,43 @@ def test_unigram_scores_do_not_depend_on_what_is_broadcast(spark, head_keys):
     assert_same_rows(rows, [(*row, *score(row[1])) for row in TRAINING + HELD_OUT])
 
 
+def test_the_tree_is_not_broadcast_however_small_its_files_are(spark, capsys):
+    with settings(spark, BROADCAST_SMALL_FILES), workspace(spark, "tree") as save:
+        counts = save(spark.range(1000).selectExpr("id as key", "1L as seen", "0L as trained"))
+        model = gram_code_lengths(counts, 2, save)
+        assert [row.bits for row in model.collect()] == pytest.approx([8] * 1000)
+        model.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_rare_keys_are_not_broadcast_however_small_their_files_are(spark, capsys):
+    def grams(texts):
+        return grams_of(*bytes_of(texts), 0)
+
+    rows = documents(spark, {1: "aaab", 2: "ac"})
+    with settings(spark, BROADCAST_SMALL_FILES), workspace(spark, "keys") as save:
+        counts = save(count_keys(rows, F.lit(True), grams))
+        totals = sum_by_document(rows, grams, counts, ["trained"], head_keys=1)
+        assert {row.doc_id: row.trained for row in totals.collect()} == {1: 15, 2: 7}
+        totals.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("scores", [unigram_scores, code_lengths])
+def test_texts_reach_python_about_one_block_at_a_time(spark, scores):
+    def refuse_large(batches):
+        for batch in batches:
+            if batch.nbytes > 2 * BLOCK_BYTES:
+                raise ValueError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    rows = spark.range(0, 100, 1, 1).selectExpr("id as doc_id", "repeat('word ', 12000) as text")
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with settings(spark, {setting: "64m"}):
+        assert scores(rows.mapInArrow(refuse_large, rows.schema), F.lit(True)).count() == 100
+        assert spark.conf.get(setting) == "64m"
+
+
 def test_the_sample_has_exact_base_scores_and_compresses_held_out_text(spark, sample_dir):
     texts = sample_texts(sample_dir)
     held_out = {doc_id for doc_id in texts if crc32(str(doc_id).encode()) % 10 == 0}
