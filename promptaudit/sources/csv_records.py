Build CSV records once in star_csv_restore, without sorting all lines

Symptom: star_csv_restore passed over all stored lines of the export 18 times, and shuffled all their text just to number them.
Evidence: The running count over all lines was counted, sampled, seeded and sorted (101 MB of shuffle and the task with the most memory); each of the six readers of the records then joined the multi-line ones anew.
Fix: Lines are numbered from the sizes of their file blocks. Only lines that open or close a quoted cell go through the running count, and multi-line records are joined once and stored. Every job that reads unchecked CSV files shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1225 -> 862 s, shuffle 2.32 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.39 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 4940 -> 3241 s, shuffle 20.17 -> 13.61 GB, spill 0.69 -> 0.00 GB, read 23.62 -> 20.09 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 1 GB of input CPU 1106 -> 801 s, shuffle 2.34 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.38 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 638 -> 268 MB.

@@ -1,61 +1,96 @@
 """Joining the physical lines of CSV files into records, where a quoted cell holds line breaks.
 
-Files are split among tasks at any line feed, so no task knows whether it starts inside a cell. A
-running count of the lines that open or close such a cell tells it.
+Files are split among tasks at any line feed, so no task knows whether it starts inside a cell. The
+lines that open or close such a cell tell it: within a file they pair up into spans. Only the lines
+of those spans are brought together; all others are numbered where they lie.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promptaudit.operators.lookup import as_lookup
 from promptaudit.operators.running import with_running
-from promptaudit.sources.csv_lines import CELL, QUOTED_TEXT
-from promptaudit.sources.scratch import materialize
+from promptaudit.sources.csv_lines import CELL, LINE_ORIGIN, QUOTED_TEXT
+from promptaudit.sources.scratch import materialize, materialize_measured
 
 # A quote that stays open for longer is taken for a mistake, and its lines are judged one by one.
 MAX_RECORD_BYTES = 64 << 20
+# A line is compared only with the spans that touch its bucket of this many lines.
+BUCKET_LINES = 64
 
 
 def join_records(lines: DataFrame, order: list[str]) -> DataFrame:
     """Turn lines into records that have the `line_id` and `line_no` of their first line.
 
-    `lines` has `target_table`, `file_name`, the `order` within a file, and each `line_text` without
-    its line feed. A carriage return counts as part of the line end only at the end of a record.
+    `lines` has `target_table`, `file_name`, each `line_text` without its line feed, and two columns
+    for the `order` within a file: a block, and a position that rises by one from line to line of
+    that block. A carriage return counts as part of the line end only at the end of a record.
     """
-    marked = materialize(lines.withColumn("flips", _flips_quoting(F.col("line_text")).cast("int")))
-    totals = {"line_id": (F.sum, F.lit(1)), "flipped": (F.sum, F.col("flips"))}
-    counted = materialize(with_running(marked, ["file_name", *order], totals).fillna(0, [*totals]))
-    starts = counted.groupBy("file_name").agg(F.min(F.struct(*totals)).alias("start"))
-    flipped = F.col("flipped") - F.col("start.flipped")
-    placed = counted.join(as_lookup(starts), "file_name").withColumns(
-        {
-            "line_id": F.col("line_id") + 1,
-            "line_no": F.col("line_id") - F.col("start.line_id") + 1,
-            "span": F.when((flipped % 2 == 1) | (F.col("flips") == 1), F.shiftright(flipped, 1)),
-        }
-    )
+    marked = materialize(lines.withColumn("flips", _flips_quoting(F.col("line_text"))))
+    numbered = _number_lines(marked, *order)
+    spans = as_lookup(_quoted_spans(numbered.filter("flips")))
+    placed = numbered.select(*LINE_ORIGIN, "line_text")
+    in_span = [
+        _bucket("line_id") == F.col("bucket"),
+        F.col("line_id").between(F.col("first_id"), F.col("last_id")),
+    ]
 
-    span = ["file_name", "span"]
-    closed = as_lookup(
-        placed.dropna(subset="span")
-        .groupBy(*span)
-        .agg(F.sum("flips").alias("flips"), F.sum(F.octet_length("line_text") + 1).alias("bytes"))
-        .filter((F.col("flips") == 2) & (F.col("bytes") <= MAX_RECORD_BYTES))
+    quoted = materialize(placed.join(spans, in_span).select(*placed.columns, "first_id"))
+    too_long = as_lookup(
+        quoted.groupBy("first_id")
+        .agg(F.sum(F.octet_length("line_text") + 1).alias("bytes"))
+        .filter(F.col("bytes") > MAX_RECORD_BYTES)
     )
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    joined = (
-        placed.join(closed, span, "left_semi")
-        .groupBy("target_table", *span)
+    joined = materialize(
+        quoted.join(too_long, "first_id", "left_anti")
+        .groupBy("target_table", "file_name", F.col("first_id").alias("line_id"))
         .agg(
-            F.min("line_id").alias("line_id"),
             F.min("line_no").alias("line_no"),
             F.array_join(in_order["line_text"], "\n").alias("line_text"),
         )
     )
-    records = placed.join(closed, span, "left_anti").select(*joined.columns).union(joined)
+    closed = as_lookup(spans.join(too_long, "first_id", "left_anti"))
+    records = placed.join(closed, in_span, "left_anti").unionByName(joined)
     return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
 
 
+def _number_lines(lines: DataFrame, block: str, position: str) -> DataFrame:
+    """Add `line_id`, counted over all files, and `line_no`, from the sizes of earlier blocks."""
+    place = ["file_name", block]
+    sizes = lines.groupBy(*place).agg(F.min(position).alias("start"), F.count("*").alias("size"))
+    sizes, (row_count,) = materialize_measured(sizes, F.count("*"))
+    counted = with_running(sizes, place, {"before": (F.sum, F.col("size"))}, row_count=row_count)
+    in_earlier_files = F.min("before").over(Window.partitionBy("file_name"))
+    offsets = counted.fillna(0, ["before"]).withColumn("before_file", in_earlier_files)
+    return (
+        lines.join(as_lookup(offsets.drop("size")), place)
+        .withColumn("line_id", F.col(position) - F.col("start") + F.col("before") + 1)
+        .withColumn("line_no", F.col("line_id") - F.col("before_file"))
+    )
+
+
+def _quoted_spans(flips: DataFrame) -> DataFrame:
+    """The `first_id` and `last_id` of each span, once for each `bucket` that it touches.
+
+    Every second flipping line of a file closes the span that the one before it opened.
+    """
+    flips, (row_count,) = materialize_measured(flips.select("file_name", "line_id"), F.count("*"))
+    totals = {"flipped": (F.sum, F.lit(1)), "first_id": (F.max, F.col("line_id"))}
+    return (
+        with_running(flips, ["line_id"], totals, per="file_name", row_count=row_count)
+        .filter(F.col("flipped") % 2 == 1)
+        .select("first_id", F.col("line_id").alias("last_id"))
+        # Each line takes a byte at least.
+        .filter(F.col("last_id") - F.col("first_id") < MAX_RECORD_BYTES)
+        .withColumn("bucket", F.explode(F.sequence(_bucket("first_id"), _bucket("last_id"))))
+    )
+
+
+def _bucket(line_id: str) -> Column:
+    return F.call_function("div", F.col(line_id), F.lit(BUCKET_LINES))
+
+
 def _flips_quoting(line: Column) -> Column:
     """Whether the line is the first or last of a longer record. A stray quote makes it neither."""
     opens = rf'(?:{CELL},)*+"{QUOTED_TEXT}'

@@ -6,7 +6,9 @@ from unittest import mock
 
 import pytest
 
-from promptaudit.sources.csv_files import read_csv
+from promptaudit.operators.running import with_running
+from promptaudit.sources import csv_records
+from promptaudit.sources.csv_files import read_csv, read_csv_lines
 from promptaudit.sources.csv_lines import INCOMPLETE_FILES, REJECTED_LINES
 from promptaudit.sources.schemas import (
     AUDIT_EVENTS,
@@ -191,3 +193,39 @@ def test_orphans_null_keys_and_repeated_lines_are_all_accounted_for(spark, tmp_p
         (21, "pii_events", "p", 2, "orphan", 5, "same id"),
     ]
     assert_same_rows(read_table(spark, star_dir, REJECTED_RECORDS), refused)
+
+
+def test_records_are_joined_once_and_without_sorting_all_lines(spark, tmp_path, capsys):
+    lines = [f"{n},u{n},1,Clerk" for n in range(100)]
+    Path(tmp_path, "users.csv").write_text("\n".join([*lines, '100,"two\nlines",1,Clerk']))
+    with mock.patch.object(csv_records, "with_running", wraps=with_running) as running:
+        records = read_csv_lines(spark, str(tmp_path))
+    assert sum(call.args[0].count() for call in running.call_args_list) < 10
+    records.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert records.count() == 101
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_records_keep_their_numbers_across_files_and_blocks(spark, request, tmp_path, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    # The broken quoting is made up for the test. With its line end, `longest` has 400 bytes.
+    longest, too_long = '1,"' + "ab\n" * 131 + 'yz"', ['2,"', "x" * 393, 'y"']
+    files = {
+        "a": ["head", "", '3,"a\r\n\nb"', '4,"c\nd","e\nf"', longest, "5,x", '6,"open', "7,y"],
+        "b": [],
+        "c": ['"he\nad"', *too_long, "8,z", "8,z", "", '9,"g\nh"'],
+    }
+    Path(tmp_path, "users").mkdir()
+    expected, line_id = [], 1
+    for name, texts in files.items():
+        Path(tmp_path, "users", f"{name}.csv").write_text("".join(f"{text}\n" for text in texts))
+        first_id = line_id
+        for text in texts:
+            expected.append((line_id, line_id - first_id + 1, text))
+            line_id += text.count("\n") + 1
+    with mock.patch.object(csv_records, "MAX_RECORD_BYTES", 400):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+            records = read_csv_lines(spark, str(tmp_path))
+    assert_same_rows(records.select("line_id", "line_no", "line_text"), expected)
