@@ -8,10 +8,9 @@ rows reach the window.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from promptaudit.functions.events import sums
 from promptaudit.functions.times import interval, slot
 
 
@@ -28,7 +27,7 @@ def slot_spans(
 
 def number_spans(spans: DataFrame, per: str, gap: timedelta) -> DataFrame:
     """Add `span_no`, from 1 per key, shared by spans that overlap or lie at most `gap` apart."""
-    in_order = Window.partitionBy(per).orderBy("started_at", "ended_at")
+    in_order = _in_order(per)
     reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("started_at") <= reach + interval(gap)
     return spans.withColumn("span_no", F.when(continues, 0).otherwise(1)).withColumn(
@@ -37,14 +36,37 @@ def number_spans(spans: DataFrame, per: str, gap: timedelta) -> DataFrame:
 
 
 def merge_spans(spans: DataFrame, per: str, gap: timedelta) -> DataFrame:
-    """Merge the spans that share a `span_no`, summing their measures."""
+    """Merge the spans that share a `span_no`, summing their measures: integers or decimals.
+
+    Numbering has sorted the spans, so a sum is what a running total gains from the end of one
+    merged span to the end of the next. Grouping would hold a task's results in memory twice.
+    """
     measures = [name for name in spans.columns if name not in (per, "started_at", "ended_at")]
-    return (
-        number_spans(spans, per, gap)
-        .groupBy(per, "span_no")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            *sums(*measures),
-        )
+    in_order = _in_order(per)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = number_spans(spans, per, gap).withColumns(
+        {
+            "is_end": ~F.lead("span_no").over(in_order).eqNullSafe(F.col("span_no")),
+            "first_start": F.first("started_at").over(so_far),
+            "next_start": F.lead("started_at").over(in_order),
+            "reach": F.max("ended_at").over(so_far),
+            **{f"{name}_sum": F.sum(name).over(so_far) for name in measures},
+            **{f"{name}_filled": F.count(name).over(so_far) for name in measures},
+        }
     )
+
+    def gain(total: str) -> Column:
+        return F.col(total) - F.zeroifnull(F.lag(total).over(in_order))
+
+    return running.filter("is_end").select(
+        per,
+        "span_no",
+        F.coalesce(F.lag("next_start").over(in_order), "first_start").alias("started_at"),
+        F.col("reach").alias("ended_at"),
+        # A sum of nothing but nulls is null.
+        *(F.when(gain(f"{name}_filled") > 0, gain(f"{name}_sum")).alias(name) for name in measures),
+    )
+
+
+def _in_order(per: str) -> WindowSpec:
+    return Window.partitionBy(per).orderBy("started_at", "ended_at")

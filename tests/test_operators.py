@@ -113,3 +113,9 @@ def test_the_start_of_the_offender_period_reaches_the_files(spark, sample_dir, c
 def test_the_audit_sample_is_trimmed_before_and_after_its_shuffle(spark, sample_dir, capsys):
     plan = physical_plan(operations.query_audit_sample(spark, sample_dir), capsys)
     assert len(re.findall(r"\d\) WindowGroupLimit", plan)) == 2
+
+
+def test_sessions_are_merged_in_the_sort_that_numbers_them(spark, sample_dir, capsys):
+    plan = physical_plan(users.query_user_sessions(spark, sample_dir), capsys)
+    steps = re.findall(r"\d\) (Sort|Exchange|\w+Aggregate)\b", plan)
+    assert steps[steps.index("Sort") :] == ["Sort"]

@@ -63,6 +63,22 @@ def test_only_a_pause_of_more_than_half_an_hour_ends_a_session(spark):
     assert sorted(sessions.collect()) == [(1, 2), (2, 1)]
 
 
+def test_sessions_keep_events_with_nulls_and_repeated_events(spark):
+    rows = [
+        event(1, cost_usd=None),
+        event(2, None, cost="1.5"),
+        event(3, decision=None, cost="2.5", user_id=None),
+        event(4, cost_usd=None, user_id=None),
+        *[event(5, decision="BLOCKED", cost="0.75", user_id=2)] * 2,
+    ]
+    assert set(users.user_sessions(frame(spark, AUDIT_EVENTS, rows)).collect()) == {
+        (1, 1, None, None, 1, 0, 1.5),
+        (1, 2, NOON, NOON, 1, 0, None),
+        (None, 1, NOON, NOON, 2, 0, 2.5),
+        (2, 1, NOON, NOON, 2, 2, 1.5),
+    }
+
+
 @pytest.fixture
 def three_departments(spark):
     """Departments 1, 2 and 3 have 1 of 4, 2 of 2 and 1 of 2 requests blocked."""
