@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,6)"
 MONEY_TOTAL = "decimal(28,6)"
+MONEY_FRACTION = "decimal(6,6)"
 
 
 @dataclass(frozen=True)

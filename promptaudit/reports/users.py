@@ -13,9 +13,11 @@ from promptaudit.functions.events import (
     blocked_count,
     is_blocked,
     is_cleared,
+    sums,
     total_cost,
     total_events,
 )
+from promptaudit.functions.money import MONEY_FRACTION
 from promptaudit.functions.times import in_seconds, interval
 from promptaudit.operators.frames import as_doubles
 from promptaudit.operators.running import with_running
@@ -57,11 +59,19 @@ def user_risk_profile(users: DataFrame, events: DataFrame, findings: DataFrame)
 
 
 def user_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each user's working sessions: a pause of more than `gap` starts a new one."""
-    measures = [total_events(), blocked_count(), total_cost()]
-    slots = slot_spans(events, "user_id", "event_timestamp", gap, measures)
+    """Each user's working sessions: a pause of more than `gap` starts a new one.
+
+    A sum of full costs has over 18 digits, which Spark shuffles as a 24-byte field. Whole dollars
+    and their fractions are therefore summed apart, just as exactly, in 8 bytes each.
+    """
+    dollars = F.col("cost_usd").cast("bigint")
+    fraction = (F.col("cost_usd") - dollars).cast(MONEY_FRACTION)
+    split = events.withColumns({"cost_usd": fraction, "dollars": dollars})
+    measures = [total_events(), blocked_count(), total_cost(), *sums("dollars")]
+    slots = slot_spans(split, "user_id", "event_timestamp", gap, measures)
     sessions = merge_spans(slots, "user_id", gap).withColumnRenamed("span_no", "session_no")
-    return as_doubles(sessions, "total_cost")
+    sessions = sessions.withColumn("total_cost", F.col("total_cost") + F.col("dollars"))
+    return as_doubles(sessions.drop("dollars"), "total_cost")
 
 
 def cleared_after_block(events: DataFrame, within: timedelta = RETRY_PERIOD) -> DataFrame:

@@ -1,6 +1,7 @@
 """The standard reports on cases worked out by hand, right at their thresholds."""
 
 from datetime import datetime, timedelta
+from unittest import mock
 
 import pytest
 
@@ -63,6 +64,29 @@ def test_only_a_pause_of_more_than_half_an_hour_ends_a_session(spark):
     assert sorted(sessions.collect()) == [(1, 2), (2, 1)]
 
 
+def test_a_busy_user_reaches_the_session_window_as_one_narrow_row_per_slot(spark):
+    rows = [event(n, NOON + timedelta(seconds=n)) for n in range(3600)]
+    with mock.patch.object(users, "merge_spans", wraps=users.merge_spans) as merge:
+        users.user_sessions(frame(spark, AUDIT_EVENTS, rows))
+    slots = merge.call_args.args[0]
+    assert slots.count() == 2
+    assert all(getattr(field.dataType, "precision", 0) <= 18 for field in slots.schema)
+
+
+def test_session_costs_are_exact_for_refunds_carries_and_the_largest_amounts(spark):
+    costs = {
+        1: ["0.1", "0.2"],
+        2: ["1.999999", "0.999999", "0.000002"],
+        3: ["-1.25", "-0.000001", "2"],
+        4: ["999999999999.999999"] * 20,
+        5: ["999999999999.999999", "-999999999999.999998"],
+    }
+    rows = [event(1, cost=cost, user_id=key) for key in costs for cost in costs[key]]
+    sessions = users.user_sessions(frame(spark, AUDIT_EVENTS, rows))
+    totals = dict(sessions.select("user_id", "total_cost").collect())
+    assert totals == {1: 0.3, 2: 3.0, 3: 0.749999, 4: 19999999999999.99998, 5: 0.000001}
+
+
 def test_sessions_keep_events_with_nulls_and_repeated_events(spark):
     rows = [
         event(1, cost_usd=None),
